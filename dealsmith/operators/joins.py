@@ -1,0 +1,25 @@
+"""Join helpers for dimension lookups (taxonomy, labels) against large fact tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated size of a side that is broadcast explicitly.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame's optimised plan, without running it."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return BROADCAST_LIMIT_BYTES + 1
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is within ``limit_bytes``.
+
+    Above the limit the side is left to the planner, which falls back to a shuffled join.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
