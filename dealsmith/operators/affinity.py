@@ -145,35 +145,39 @@ def late_event_audit(interactions: DataFrame, delay_seconds: int = 30) -> DataFr
     )
 
 
+def dense_ids(df: DataFrame, column: str, id_col: str) -> DataFrame:
+    """Give each distinct value of ``column`` a dense integer id, without collecting the values.
+
+    ``zipWithIndex`` numbers the rows partition by partition; only per-partition counts reach
+    the driver.
+    """
+    values = df.select(column).distinct()
+    indexed = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
+    return df.sparkSession.createDataFrame(indexed, f"{column} string, {id_col} int")
+
+
 def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8, seed: int = 7) -> DataFrame:
     """Categories each user has not engaged with yet, from implicit-feedback ALS on affinity.
 
     The model is trained on the affinity scores; recommendations exclude every category the user
     already has a score for.  Output: user_name, rank, category, score.
     """
-    from pyspark.ml.feature import StringIndexer
     from pyspark.ml.recommendation import ALS
 
     scores = affinity_scores(interactions)
-    users = StringIndexer(inputCol="user_name", outputCol="u", handleInvalid="skip").fit(scores)
-    cats = StringIndexer(inputCol="category", outputCol="c", handleInvalid="skip").fit(scores)
-    indexed = cats.transform(users.transform(scores)).select(
-        F.col("u").cast("int").alias("u"), F.col("c").cast("int").alias("c"), "score", *PAIR
-    )
+    user_ids = dense_ids(scores, "user_name", "u")
+    cat_ids = dense_ids(scores, "category", "c")
+    indexed = scores.join(user_ids, "user_name").join(F.broadcast(cat_ids), "category").select("u", "c", "score")
     als = ALS(
         userCol="u", itemCol="c", ratingCol="score", implicitPrefs=True, rank=rank,
         maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop",
     )
     model = als.fit(indexed)
-    n_items = len(cats.labels)
-    recs = model.recommendForAllUsers(min(n_items, k + 64)).select("u", F.explode("recommendations").alias("r"))
+    recs = model.recommendForAllUsers(k + 64).select("u", F.explode("recommendations").alias("r"))
     recs = recs.select("u", F.col("r.c").alias("c"), F.col("r.rating").alias("score"))
     fresh = recs.join(indexed.select("u", "c"), ["u", "c"], "left_anti")
-    user_names = indexed.select("u", "user_name").distinct()
-    cat_names = indexed.select("c", "category").distinct()
     ranked = top_n_per_partition(fresh, ["u"], [("score", "desc"), ("c", "asc")], k)
     return (
-        ranked.join(user_names, "u").join(F.broadcast(cat_names), "c")
+        ranked.join(user_ids, "u").join(F.broadcast(cat_ids), "c")
         .select("user_name", "rank", "category", "score")
     )
-

@@ -53,9 +53,22 @@ def messages(msgs: DataFrame) -> DataFrame:
     return parse_subscriptions(msgs).where("is_object")
 
 
-def timed_messages(msgs: DataFrame, distinct_values: bool = True) -> DataFrame:
-    """Messages with a valid event time; identical values (redeliveries) once when asked."""
+def timed_messages(
+    msgs: DataFrame,
+    distinct_values: bool = True,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Messages with a valid event time; identical values (redeliveries) once when asked.
+
+    ``since`` < event time < ``until`` narrows the messages first.  Identical values share their
+    event time, so narrowing before de-duplication changes nothing but the work.
+    """
     parsed = messages(msgs).where(F.col("event_time").isNotNull())
+    if since is not None:
+        parsed = parsed.where(F.col("event_time") > F.lit(since).cast("timestamp"))
+    if until is not None:
+        parsed = parsed.where(F.col("event_time") < F.lit(until).cast("timestamp"))
     return parsed.dropDuplicates(["value"]) if distinct_values else parsed
 
 
@@ -67,9 +80,19 @@ def explode_subscriptions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def subscription_events(msgs: DataFrame) -> DataFrame:
+def subscription_events(msgs: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
     """Purchase events: one row per slug of each distinct, validly timed message."""
-    return explode_subscriptions(timed_messages(msgs)).select("msg_id", "pos", "category", "event_time")
+    return explode_subscriptions(timed_messages(msgs, True, since, until)).select(
+        "msg_id", "pos", "category", "event_time"
+    )
+
+
+def recent_span(as_of: datetime, seconds: int, window_seconds: int = 0) -> tuple[datetime, datetime]:
+    """Event-time bounds (exclusive) that hold every event of ``(as_of - seconds, as_of]``,
+    widened by one window length when whole windows starting in that span are counted."""
+    from datetime import timedelta
+
+    return as_of - timedelta(seconds=seconds), as_of + timedelta(seconds=window_seconds, microseconds=1)
 
 
 def trending_counts(events: DataFrame, window: str = TREND_WINDOW, time_col: str = "event_time") -> DataFrame:
@@ -187,7 +210,8 @@ def purchase_feed(
     n: int = 15,
 ) -> DataFrame:
     """The latest unexpired purchases: name, display time and a message naming the categories."""
-    parsed = messages(msgs).where(F.col("name").isNotNull() & F.col("event_time").isNotNull())
+    since, until = recent_span(as_of, ttl_seconds)
+    parsed = timed_messages(msgs, False, since, until).where(F.col("name").isNotNull())
     latest = latest_per_key(
         parsed.select("msg_id", "arrived_at", "name", "event_time", "subscribed_to"),
         ["name", "event_time"],

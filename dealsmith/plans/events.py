@@ -30,21 +30,33 @@ def _interactions(spark: SparkSession, base: str) -> DataFrame:
 # --- subscriptions, batch ------------------------------------------------------------------
 
 
-def trend_rows(spark: SparkSession, base: str, window: str = subs.TREND_WINDOW) -> DataFrame:
-    """Trend counts per window start and slug over the whole topic."""
-    return subs.trending_counts(subs.subscription_events(_msgs(spark, base)), window)
+TREND_WINDOW_SECONDS = 3
+
+
+def trend_rows(
+    spark: SparkSession, base: str, as_of: datetime | None = None, ttl_seconds: int = subs.TREND_TTL_SECONDS
+) -> DataFrame:
+    """Trend counts per 3-second window start and slug; with ``as_of``, only the windows that
+    can start in ``(as_of - ttl, as_of]`` are computed."""
+    since = until = None
+    if as_of is not None:
+        since, until = subs.recent_span(as_of, ttl_seconds, TREND_WINDOW_SECONDS)
+    events = subs.subscription_events(_msgs(spark, base), since, until)
+    return subs.trending_counts(events, f"{TREND_WINDOW_SECONDS} seconds")
 
 
 def retain_recent(spark: SparkSession, base: str, as_of: datetime = AS_OF, ttl_seconds: int = subs.TREND_TTL_SECONDS) -> DataFrame:
-    return subs.retain_recent(trend_rows(spark, base), as_of, ttl_seconds).select("ts", "category", "count")
+    trends = trend_rows(spark, base, as_of, ttl_seconds)
+    return subs.retain_recent(trends, as_of, ttl_seconds).select("ts", "category", "count")
 
 
 def trending_now(spark: SparkSession, base: str, as_of: datetime = AS_OF, ttl_seconds: int = subs.TREND_TTL_SECONDS) -> DataFrame:
-    return subs.trending_now(trend_rows(spark, base), _labels(spark, base), as_of, ttl_seconds)
+    return subs.trending_now(trend_rows(spark, base, as_of, ttl_seconds), _labels(spark, base), as_of, ttl_seconds)
 
 
 def most_purchased(spark: SparkSession, base: str, as_of: datetime = AS_OF, span_seconds: int = subs.RECOMMEND_SPAN_SECONDS) -> DataFrame:
-    events = subs.subscription_events(_msgs(spark, base))
+    since, until = subs.recent_span(as_of, span_seconds)
+    events = subs.subscription_events(_msgs(spark, base), since, until)
     return subs.most_purchased(events, _labels(spark, base), as_of, span_seconds)
 
 
@@ -127,8 +139,7 @@ def user_category_index(spark: SparkSession, base: str, reverse_dir: str | None
     interactions = _interactions(spark, base)
     reverse = affinity.category_user_index(interactions)
     (
-        reverse.repartition("category")
-        .sortWithinPartitions("category", "user_name")
+        reverse.sortWithinPartitions("category", "user_name")
         .write.mode("errorifexists")
         .partitionBy("category")
         .parquet(reverse_dir or work_dir(spark, "users-by-category"))

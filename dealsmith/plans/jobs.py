@@ -22,8 +22,10 @@ log = logging.getLogger(__name__)
 
 
 def _clustered_write(df: DataFrame, path: str, keys: list[str], order: list) -> str:
-    """Write a serving table clustered by its key: shuffled on the key, sorted inside files."""
-    df.repartition(*keys).sortWithinPartitions(*keys, *order).write.mode("errorifexists").parquet(path)
+    """Write a serving table clustered by its key and order: range-partitioned on the full sort
+    key, so files hold disjoint sorted ranges and a hot key value spans several files."""
+    sort_key = [*keys, *order]
+    df.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -94,7 +96,7 @@ def page_ingest_job(spark: SparkSession, base: str, out_dir: str | None = None)
     for row in pages.page_skips(landed).collect():
         log.info("pages skipped as %s: %d", row["cause"], row["count"])
     flat = pages.flatten_deals(pages.unwrap_api_pages(landed))
-    files.write_json_lines(flat.repartition("category"), f"{root}/deals", partition_by=["category"])
+    files.write_json_lines(flat.sortWithinPartitions("category"), f"{root}/deals", partition_by=["category"])
     return flat
 
 
