@@ -53,9 +53,18 @@ def score_from_marks(first_favourite: Column, last_purchase: Column) -> Column:
     )
 
 
-def affinity_scores(interactions: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """One row per (user, category) with any used event: its final affinity level."""
-    events = used_interactions(interactions) if deduplicate else interactions
+def affinity_scores(interactions: DataFrame, deduplicate: bool = False) -> DataFrame:
+    """One row per (user, category) with any used event: its final affinity level.
+
+    Copies of an event share its user, category, action and time, and the score uses only the
+    first favourite and the last purchase, so repeated rows cannot change it; no shuffle on
+    event_id is needed unless ``deduplicate`` asks for one.
+    """
+    events = (
+        used_interactions(interactions)
+        if deduplicate
+        else interactions.where(F.col("category").isNotNull() & F.col("action").isin(*ACTIONS))
+    )
     marks = _pair_marks(events, PAIR)
     return marks.select(
         *PAIR, (score_from_marks(F.col("first_favourite"), F.col("last_purchase")) / F.lit(10.0)).alias("score")

@@ -23,9 +23,14 @@ def distinct_deals(df: DataFrame) -> DataFrame:
 
 
 def unique_counts(flat: DataFrame) -> DataFrame:
-    """Complete, distinct records per category (text as given, '' included)."""
-    clean = distinct_deals(drop_incomplete(flat))
-    return clean.groupBy("category").agg(F.count(F.lit(1)).alias("unique_rows"))
+    """Complete, distinct records per category (text as given, '' included).
+
+    Rows are told apart by 128-bit fingerprints, so only the category and 16 bytes per row are
+    shuffled instead of whole records.
+    """
+    clean = drop_incomplete(flat)
+    prints = clean.select("category", row_fingerprint(flat.columns).alias("_fp")).distinct()
+    return prints.groupBy("category").agg(F.count(F.lit(1)).alias("unique_rows"))
 
 
 def unique_merchant_rows(flat: DataFrame) -> DataFrame:
@@ -34,9 +39,15 @@ def unique_merchant_rows(flat: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 96-bit fingerprint of a row, with null markers so that nulls never shift values."""
+    """A 128-bit fingerprint of a row: two independently salted 64-bit hashes.
+
+    Null markers are hashed too, so a null never lets neighbouring values shift into each
+    other's place.  Two different rows share a fingerprint with odds of about 1e-19 at 10^10 rows.
+    """
     parts = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
-    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
+    return F.struct(
+        F.xxhash64(F.lit("row-a"), *parts).alias("h1"), F.xxhash64(F.lit("row-b"), *parts).alias("h2")
+    )
 
 
 def profile_dataset(df: DataFrame, key: str = "id", sample_size: int = 5) -> DataFrame:
@@ -94,7 +105,7 @@ def deal_quality_report(flat: DataFrame, nodes: DataFrame) -> DataFrame:
     """Rows hit by each cleaning rule, over all records (duplicates included).
 
     One pass computes the per-row rules; ``duplicate_rows`` is rows minus distinct rows, counted
-    on row fingerprints so that only 12 bytes per row are shuffled.
+    on 128-bit row fingerprints so that only 16 bytes per row are shuffled.
     """
     known = child_slugs(nodes).withColumnRenamed("slug", "_known_slug").withColumn("_known", F.lit(True))
     tagged = flat.join(broadcast_if_small(known), flat["sub_category"] == F.col("_known_slug"), "left")
