@@ -101,9 +101,14 @@ QUALITY_RULES = (
 )
 
 
-def deal_quality_report(flat: DataFrame, nodes: DataFrame) -> DataFrame:
+TOTAL_RULE = "_total_rows"
+
+
+def deal_quality_report(flat: DataFrame, nodes: DataFrame, with_total: bool = False) -> DataFrame:
     """Rows hit by each cleaning rule, over all records (duplicates included).
 
+    ``with_total`` adds a row with the total row count under ``TOTAL_RULE``.
+
     One pass computes the per-row rules; ``duplicate_rows`` is rows minus distinct rows, counted
     on 128-bit row fingerprints so that only 16 bytes per row are shuffled.
     """
@@ -140,8 +145,10 @@ def deal_quality_report(flat: DataFrame, nodes: DataFrame) -> DataFrame:
         *[F.max(c).alias(c) for c in ["_rows", "_distinct", *rules]]
     )
     totals = totals.withColumn("duplicate_rows", F.col("_rows") - F.col("_distinct"))
-    stack = ", ".join(f"'{r}', cast(`{r}` as bigint)" for r in QUALITY_RULES)
-    return totals.selectExpr(f"stack({len(QUALITY_RULES)}, {stack}) as (rule, rows)").withColumn(
+    totals = totals.withColumn(TOTAL_RULE, F.col("_rows"))
+    rules_out = [*QUALITY_RULES, TOTAL_RULE] if with_total else list(QUALITY_RULES)
+    stack = ", ".join(f"'{r}', cast(`{r}` as bigint)" for r in rules_out)
+    return totals.selectExpr(f"stack({len(rules_out)}, {stack}) as (rule, rows)").withColumn(
         "rows", F.coalesce(F.col("rows"), F.lit(0).cast("bigint"))
     )
 

@@ -92,12 +92,21 @@ def deal_id_sets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deal_quality_report(spark: SparkSession, base: str, max_share: float | None = 0.5, fail: bool = False) -> DataFrame:
-    """Rows hit by each cleaning rule; rules over ``max_share`` are flagged (or fail the run)."""
+    """Rows hit by each cleaning rule; rules over ``max_share`` are flagged (or fail the run).
+
+    With a threshold the report is computed once (one job): its few rule counts are checked and
+    returned as they are.
+    """
     flat = _flat(spark, base)
-    report = cat.deal_quality_report(flat, _nodes(spark, base))
-    if max_share is not None:
-        cat.check_quality(report, flat.count(), max_share, fail=fail)
-    return report
+    report = cat.deal_quality_report(flat, _nodes(spark, base), with_total=max_share is not None)
+    if max_share is None:
+        return report
+    rows = report.collect()
+    total = next(r["rows"] for r in rows if r["rule"] == cat.TOTAL_RULE)
+    counts = [r for r in rows if r["rule"] != cat.TOTAL_RULE]
+    checked = spark.createDataFrame(counts, report.schema)
+    cat.check_quality(checked, total, max_share, fail=fail)
+    return checked
 
 
 def content_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -253,14 +262,13 @@ def read_search_export(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "search_hits").select("hit_id", "index_name", "message")
 
 
-def decode_mixed_records(spark: SparkSession, base: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Decode archive lines; write the quarantined ones with their reason; one row per line."""
-    from dealsmith.functions.records import decode_records
+def decode_mixed_records(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Decode archive lines once into a table whose ``decoded=false`` folder is the quarantine
+    (each line with its reason); returns one row per line."""
+    from dealsmith.functions.records import decode_to_table
 
     lines = read_table(spark, base, "archive_lines")
-    decoded = decode_records(lines, "line")
-    quarantine = decoded.where(~F.col("decoded")).select("line_id", "landed_on", "area", "line", "reason")
-    quarantine.write.mode("errorifexists").parquet(quarantine_dir or work_dir(spark, "archive-quarantine"))
+    decoded = decode_to_table(lines, "line", out_dir or work_dir(spark, "archive-decoded"))
     return decoded.select(
         "line_id",
         "decoded",

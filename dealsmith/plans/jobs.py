@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsmith.config import tune, work_dir
-from dealsmith.functions.records import decode_records
+from dealsmith.functions.records import decode_to_table
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators import cleaning, taxonomy
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
@@ -40,13 +40,13 @@ def clean_catalogue(records: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def catalogue_batch_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Nightly batch: decode the raw archive, assign parents, strip HTML, apply defaults, keep the
-    latest version per deal, then write the catalogue and its serving tables."""
+    latest version per deal, then write the catalogue and its serving tables.
+
+    The decoded archive is written once; its ``decoded=false`` folder is the quarantine.
+    """
     tune(spark)
     root = out_dir or work_dir(spark, "catalogue")
-    decoded = decode_records(read_table(spark, base, "archive_lines"), "line")
-    decoded.where(~F.col("decoded")).select("line_id", "landed_on", "area", "line", "reason").write.mode(
-        "errorifexists"
-    ).parquet(f"{root}/quarantine")
+    decoded = decode_to_table(read_table(spark, base, "archive_lines"), "line", f"{root}/decoded")
     records = decoded.where("decoded").select("record.*")
     catalogue = clean_catalogue(records, read_table(spark, base, "category_nodes"))
     catalogue.write.mode("errorifexists").parquet(f"{root}/deals")
@@ -102,13 +102,11 @@ def page_ingest_job(spark: SparkSession, base: str, out_dir: str | None = None)
 
 def search_export_purify_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Re-clean a search export: decode each hit, strip HTML from the two text fields, apply no
-    defaults, quarantine undecodable hits and republish every record as a JSON message."""
+    defaults, quarantine undecodable hits (the ``decoded=false`` folder of the decoded table) and
+    republish every record as a JSON message."""
     tune(spark)
     root = out_dir or work_dir(spark, "search-purify")
-    hits = decode_records(read_table(spark, base, "search_hits"), "message")
-    hits.where(~F.col("decoded")).select("hit_id", "index_name", "message", "reason").write.mode(
-        "errorifexists"
-    ).parquet(f"{root}/quarantine")
+    hits = decode_to_table(read_table(spark, base, "search_hits"), "message", f"{root}/decoded")
     records = hits.where("decoded").select("hit_id", "index_name", "record.*")
     purified = cleaning.strip_deal_html(records).select("hit_id", "index_name", *FLAT_DEAL_COLUMNS)
     purified.write.mode("errorifexists").parquet(f"{root}/records")
