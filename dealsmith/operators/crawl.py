@@ -18,10 +18,17 @@ def incremental_deals(state: DataFrame, crawl: DataFrame, group: str = "sub_cate
     """Crawl rows whose id was never seen, or that are newer than their category's mark.
 
     Each category has its own mark; a category without one keeps all its rows.  A null or
-    unparsable time is older than any mark.
+    unparsable time is older than any mark.  Only state ids that occur in the crawl are
+    de-duplicated, with the crawl's ids broadcast when they are few.
     """
     marks = category_marks(state, group).withColumnRenamed(group, "_mark_group")
-    seen = state.select(F.col("id").alias("_seen_id")).distinct().withColumn("_seen", F.lit(True))
+    crawl_ids = broadcast_if_small(crawl.select(F.col("id").alias("_crawl_id")).distinct())
+    seen = (
+        state.select(F.col("id").alias("_seen_id"))
+        .join(crawl_ids, F.col("_seen_id") == F.col("_crawl_id"), "left_semi")
+        .distinct()
+        .withColumn("_seen", F.lit(True))
+    )
     staged = crawl.withColumn("_updated", parse_iso("updated_at"))
     staged = staged.join(broadcast_if_small(marks), staged[group].eqNullSafe(F.col("_mark_group")), "left")
     staged = staged.join(seen, staged["id"] == F.col("_seen_id"), "left")

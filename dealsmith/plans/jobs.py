@@ -12,6 +12,7 @@ from dealsmith.config import tune, work_dir
 from dealsmith.functions.records import decode_to_table
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators import cleaning, taxonomy
+from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
@@ -115,12 +116,24 @@ def search_export_purify_job(spark: SparkSession, base: str, out_dir: str | None
     return out
 
 
+CATALOGUE_COLUMNS = ["id", "updated_at", "price", "discount_percentage", "number_sold", "title"]
+
+
 def merge_catalogue(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each deal id's latest version over the existing catalogue and a new batch of records."""
-    cols = ["id", "updated_at", "price", "discount_percentage", "number_sold", "title"]
-    union = existing.select(*cols).unionByName(batch.select(*cols))
-    staged = union.withColumn("updated_ts", parse_iso("updated_at"))
-    return latest_per_key(staged, ["id"], DEAL_VERSION_ORDER).drop("updated_ts")
+    """Each deal id's latest version over the existing catalogue and a new batch of records.
+
+    Only ids present in the batch are resolved again: the batch's ids (broadcast when small)
+    split the catalogue into untouched rows, which pass through without a shuffle, and rows to
+    merge with the batch.
+    """
+    current = existing.select(*CATALOGUE_COLUMNS)
+    incoming = batch.select(*CATALOGUE_COLUMNS)
+    touched_ids = broadcast_if_small(incoming.select("id").distinct())
+    untouched = current.join(touched_ids, current["id"].eqNullSafe(touched_ids["id"]), "left_anti")
+    touched = current.join(touched_ids, current["id"].eqNullSafe(touched_ids["id"]), "left_semi")
+    staged = touched.unionByName(incoming).withColumn("updated_ts", parse_iso("updated_at"))
+    merged = latest_per_key(staged, ["id"], DEAL_VERSION_ORDER).drop("updated_ts")
+    return untouched.unionByName(merged)
 
 
 def upsert_catalogue(spark: SparkSession, root: str, batch: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from dealsmith.functions.times import to_compact
 from dealsmith.sources.streams import read_event_stream, read_file_stream
 from dealsmith.streaming.runner import (
     batch_writer,
+    ensure_dir,
     read_batches,
     read_sink,
     resolve_latest,
@@ -50,9 +51,25 @@ def _stored_schema(spark: SparkSession, path: str) -> StructType:
 # --- subscription topic -------------------------------------------------------------------
 
 
+# Where stream jobs read from: landed files by default, or a topic (``fmt="kafka"``, with the
+# bootstrap servers as the source and connector options in ``SOURCE_OPTIONS``).
+SOURCE_FORMAT = {"format": "parquet"}
+SOURCE_OPTIONS: dict = {}
+
+
+def use_topic_source(fmt: str = "kafka", **options) -> None:
+    """Read every stream job's input from a topic instead of landed files."""
+    SOURCE_FORMAT["format"] = fmt
+    SOURCE_OPTIONS.clear()
+    SOURCE_OPTIONS.update(options)
+
+
 def subscription_source(spark: SparkSession, path: str) -> DataFrame:
-    """The subscription topic (landed as files) from its start, as text messages."""
-    return read_event_stream(spark, path)
+    """The subscription topic from its start, as text messages (landed files or a topic)."""
+    fmt = SOURCE_FORMAT["format"]
+    if fmt == "kafka":
+        return read_event_stream(spark, path, fmt="kafka", options=SOURCE_OPTIONS)
+    return read_event_stream(spark, path, fmt=fmt)
 
 
 def read_event_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
@@ -218,6 +235,33 @@ def sliding_top_categories_job(
     return ranked.select("window_start", "rank", "category", "count")
 
 
+def start_subscription_stream(
+    spark: SparkSession, path: str, work: str, interval: str = "3 seconds", lateness: str = ALLOWED_LATENESS
+) -> list:
+    """Start the live job on a processing-time trigger; returns its running queries.
+
+    Four queries share ``work``: the purchase log, parse failures, the distinct message table and
+    the 3-second trend counts that read it as a stream.  Each has its own checkpoint, so a
+    restart resumes every one of them where it stopped.
+    """
+    tune(spark)
+    common = {"available_now": False, "processing_time": interval}
+    log_stream = purchase_log_stream(subscription_source(spark, path))
+    rejects = parsed_stream(subscription_source(spark, path)).where(~F.col("is_object")).select("msg_id", "value")
+    distinct = distinct_timed_messages_stream(subscription_source(spark, path), lateness)
+    queries = [
+        run_stream(log_stream, f"{work}/checkpoint-log", handler=batch_writer(f"{work}/purchase_log"), **common),
+        run_stream(rejects, f"{work}/checkpoint-rejects", sink=f"{work}/rejects", **common),
+        run_stream(distinct, f"{work}/trends/checkpoint-distinct", sink=f"{work}/trends/distinct", **common),
+    ]
+    staged = ensure_dir(spark, f"{work}/trends/distinct")
+    counts = windowed_counts_stream(read_file_stream(spark, staged, distinct.schema), "3 seconds", lateness=lateness)
+    queries.append(
+        run_stream(counts, f"{work}/trends/checkpoint-counts", handler=batch_writer(f"{work}/trends/counts"), output_mode="update", **common)
+    )
+    return queries
+
+
 def subscription_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     """The live job: the purchase log and 3-second trend counts, each with its own checkpoint."""
     tune(spark)
@@ -256,7 +300,17 @@ def archive_stream_job(spark: SparkSession, path: str, work: str | None = None)
 # --- interaction stream -------------------------------------------------------------------
 
 
+INTERACTION_SCHEMA = "event_id bigint, user_name string, category string, action string, ts timestamp, ingested_at timestamp"
+
+
 def interaction_source(spark: SparkSession, path: str) -> DataFrame:
+    """The interaction stream: landed files, or JSON messages of a topic (``use_topic_source``)."""
+    if SOURCE_FORMAT["format"] == "kafka":
+        raw = read_event_stream(
+            spark, path, fmt="kafka", topic=SOURCE_OPTIONS.get("interactions_topic", "interactions"),
+            options={k: v for k, v in SOURCE_OPTIONS.items() if k != "interactions_topic"},
+        )
+        return raw.select(F.from_json("value", INTERACTION_SCHEMA).alias("e")).select("e.*")
     return read_file_stream(spark, path, _stored_schema(spark, path))
 
 

@@ -20,6 +20,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def ensure_dir(spark: SparkSession, path: str) -> str:
+    """Create a folder (and its parents) if it is missing, on whatever file system holds it."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
+
+
 def run_stream(
     stream: DataFrame,
     checkpoint: str,

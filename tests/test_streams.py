@@ -112,3 +112,39 @@ def test_archive_keeps_every_message_verbatim(spark, base_dir, msg_parts):
     for area in ("history", "cached"):
         got = out.where(F.col("area") == area).select("msg_id", "value")
         assert as_bag(spark_rows(got)) == as_bag(spark_rows(msgs.select("msg_id", "value")))
+
+
+def test_live_job_keeps_up_and_equals_batch(spark, base_dir, msg_parts):
+    import time
+
+    from dealsmith.streaming.runner import read_batches, resolve_latest
+
+    landing = tempfile.mkdtemp(prefix="topic-")
+    work = tempfile.mkdtemp(prefix="live-")
+    land(spark, msg_parts[:1], landing)
+    queries = live.start_subscription_stream(spark, landing, work, interval="1 second")
+    try:
+        def settle():
+            deadline = time.time() + 120
+            while time.time() < deadline:
+                time.sleep(3)
+                if all(not q.status["isDataAvailable"] and not q.status["isTriggerActive"] for q in queries):
+                    for q in queries:
+                        q.processAllAvailable()
+                    return
+            raise AssertionError("live job did not settle")
+
+        settle()
+        land(spark, msg_parts[1:], landing)
+        settle()
+        durations = [p["batchDuration"] for q in queries for p in q.recentProgress if p["numInputRows"] > 0]
+        assert durations and max(durations) < 30000
+    finally:
+        for q in queries:
+            q.stop()
+    schema = "window_start timestamp, category string, count bigint"
+    from pyspark.sql.types import _parse_datatype_string
+
+    counts = resolve_latest(read_batches(spark, f"{work}/trends/counts", _parse_datatype_string(schema)), ["window_start", "category"])
+    batch = subs.trending_counts(subs.subscription_events(spark.read.parquet(f"{base_dir}/subscription_msgs.parquet")))
+    assert as_bag(spark_rows(counts)) == as_bag(spark_rows(batch.select("ts", "category", "count")))
