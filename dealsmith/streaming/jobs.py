@@ -8,10 +8,13 @@ where it stopped, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -217,6 +220,15 @@ def trending_counts_job(
     )
 
 
+def final_watermark(query) -> datetime | None:
+    """The event-time watermark the query's last micro-batch ran with (None before any)."""
+    progress = query.lastProgress
+    mark = (progress or {}).get("eventTime", {}).get("watermark")
+    if not mark:
+        return None
+    return datetime.strptime(mark[:19], "%Y-%m-%dT%H:%M:%S")
+
+
 def sliding_top_categories_job(
     spark: SparkSession,
     path: str,
@@ -225,14 +237,40 @@ def sliding_top_categories_job(
     k: int = 20,
     work: str | None = None,
 ) -> DataFrame:
-    """Purchases per category over trailing 30-second windows every 3 seconds, top ``k`` each."""
+    """Purchases per category over trailing 30-second windows every 3 seconds, top ``k`` each.
+
+    The stream runs in append mode: a window is emitted once, when the watermark closes it, and
+    is ranked inside ``foreachBatch`` (append mode delivers a closed window with all its
+    categories together).  A bounded run ends before its last windows close; those are exactly
+    the windows ending after the final watermark, and are ranked by the same rule in batch from
+    the distinct message table, so the result covers every window exactly once.
+    """
     tune(spark)
     root = _work(spark, "sliding-top", work)
-    counts = windowed_counts_stream(_distinct_messages(spark, path, root), length, slide)
-    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update")
-    rows = resolve_latest(read_batches(spark, f"{root}/counts", counts.schema), ["window_start", "category"])
-    ranked = top_n_per_partition(rows, ["window_start"], [("count", "desc"), ("category", "asc")], k)
-    return ranked.select("window_start", "rank", "category", "count")
+    distinct = _distinct_messages(spark, path, root)
+    counts = windowed_counts_stream(distinct, length, slide)
+    order = [("count", "desc"), ("category", "asc")]
+    write_ranked = batch_writer(f"{root}/closed")
+
+    def rank_closed(batch: DataFrame, batch_id: int) -> None:
+        write_ranked(top_n_per_partition(batch, ["window_start"], order, k), batch_id)
+
+    query = run_stream(counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append")
+    ranked_schema = StructType(list(counts.schema.fields) + [StructField("rank", IntegerType())])
+    closed = read_batches(spark, f"{root}/closed", ranked_schema).drop("batch_id")
+    mark = final_watermark(query)
+    seconds = int(length.split()[0])
+    tail_events = spark.read.parquet(f"{root}/distinct").select(
+        "event_time", F.explode("subscribed_to").alias("category")
+    )
+    tail = tail_events.groupBy(F.window("event_time", length, slide).alias("w"), "category").agg(
+        F.count(F.lit(1)).alias("count")
+    ).select(F.col("w.start").alias("window_start"), "category", "count")
+    if mark is not None:
+        tail = tail.where(F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS") > F.lit(mark).cast("timestamp"))
+    open_windows = top_n_per_partition(tail, ["window_start"], order, k)
+    cols = ["window_start", "rank", "category", "count"]
+    return closed.select(*cols).unionByName(open_windows.select(*cols))
 
 
 def start_subscription_stream(
