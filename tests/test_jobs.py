@@ -155,3 +155,53 @@ def test_deal_alerts_digest(spark, base_dir):
     for r in rows:
         assert 1 <= len(r["deal_ids"]) <= 5 and r["new_deals"] >= len(r["deal_ids"])
     assert alerts.select("name", "category").distinct().count() == len(rows)
+
+
+def test_text_archive_reader_round_trip(spark, base_dir):
+    from dealsmith.sources.files import read_deal_lines
+
+    lines = spark.read.parquet(f"{base_dir}/archive_lines.parquet")
+    # Text files split records on line breaks, so only single-line records can round-trip.
+    single = lines.where(~F.col("line").rlike("[\\r\\n]"))
+    out = tempfile.mkdtemp(prefix="archive-") + "/a"
+    single.select("area", "landed_on", F.col("line").alias("value")).write.partitionBy("area", "landed_on").text(out)
+    back = read_deal_lines(spark, out)
+    assert as_bag(spark_rows(back.select("line", "area"))) == as_bag(spark_rows(single.select("line", "area")))
+    assert back.where(F.col("area") == "history").count() == single.where(F.col("area") == "history").count()
+
+
+def test_search_export_reader_round_trip(spark, base_dir):
+    from dealsmith.sources.files import read_search_export
+
+    hits = spark.read.parquet(f"{base_dir}/search_hits.parquet")
+    out = tempfile.mkdtemp(prefix="export-") + "/e"
+    hits.write.option("ignoreNullFields", "false").json(out)
+    back = read_search_export(spark, out)
+    assert as_bag(spark_rows(back)) == as_bag(spark_rows(hits))
+
+
+def test_recommendations_beat_random_on_held_out_pairs(spark, base_dir):
+    from dealsmith.operators.affinity import affinity_scores, category_recommendations
+
+    interactions = spark.read.parquet(f"{base_dir}/interactions.parquet")
+    pairs = affinity_scores(interactions).select("user_name", "category")
+    held = pairs.sample(fraction=0.2, seed=11)
+    train = interactions.join(held, ["user_name", "category"], "left_anti")
+    recs = category_recommendations(train, k=5)
+    rows = recs.collect()
+    per_user = {}
+    for r in rows:
+        per_user.setdefault(r["user_name"], []).append(r)
+    assert all(len(v) <= 5 for v in per_user.values())
+    engaged = {(r["user_name"], r["category"]) for r in affinity_scores(train).select("user_name", "category").collect()}
+    assert not any((r["user_name"], r["category"]) in engaged for r in rows)
+    held_pairs = {(r["user_name"], r["category"]) for r in held.collect()}
+    hits = sum((r["user_name"], r["category"]) in held_pairs for r in rows)
+    n_categories = interactions.where("category is not null").select("category").distinct().count()
+    random_hits = 0.0
+    for user, recs_for_user in per_user.items():
+        unseen = n_categories - sum(1 for u, _ in engaged if u == user)
+        held_for_user = sum(1 for u, _ in held_pairs if u == user)
+        if unseen > 0:
+            random_hits += len(recs_for_user) * held_for_user / unseen
+    assert hits > random_hits
