@@ -17,7 +17,8 @@ from dealsmith.operators.versions import top_n_per_partition
 
 ACTIONS = ("view", "favourite", "purchase")
 PAIR = ["user_name", "category"]
-GRAINS = {"minute": "1 minute", "hour": "1 hour"}
+# Tally grains, finest first: each is a UTC-aligned unit of ``date_trunc``.
+GRAINS = ("minute", "hour")
 
 # Levels in tenths, so sums stay exact: 0.1, 0.5 and 1.0.
 LEVEL_ANY, LEVEL_FAVOURITE, LEVEL_PURCHASE = 1, 5, 10
@@ -71,13 +72,14 @@ def affinity_scores(interactions: DataFrame, deduplicate: bool = False) -> DataF
     )
 
 
-def affinity_tally(interactions: DataFrame, grains: dict[str, str] = GRAINS) -> DataFrame:
+def affinity_tally(interactions: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:
     """Interactions and total affinity per category and window, by minute and by hour.
 
     A user's level in a window is the level after their last event in it, history before the
     window included; it is 1.0 once the pair's first purchase after its first favourite has
-    happened, 0.5 once the first favourite has, else 0.1.  Only per-pair and per-window
-    aggregates are shuffled.
+    happened, 0.5 once the first favourite has, else 0.1.  Events are aggregated once per
+    (pair, finest window); coarser windows roll those rows up, and a single join attaches the
+    per-pair marks.  Only aggregates are shuffled after the de-duplication.
     """
     events = used_interactions(interactions).select("event_id", *PAIR, "action", "ts")
     firsts = events.where(F.col("action") == "favourite").groupBy(*PAIR).agg(
@@ -90,27 +92,26 @@ def affinity_tally(interactions: DataFrame, grains: dict[str, str] = GRAINS) ->
         .agg(F.min(event_key()).alias("promoted_at"))
     )
     marks = firsts.join(promoted, PAIR, "left")
-    parts = []
-    for grain, length in grains.items():
-        per_window = events.groupBy(F.window("ts", length).start.alias("window_start"), *PAIR).agg(
-            F.max(event_key()).alias("last_event"), F.count(F.lit(1)).alias("n")
-        )
-        leveled = per_window.join(marks, PAIR, "left").withColumn(
-            "level",
-            F.when(F.col("promoted_at").isNotNull() & (F.col("promoted_at") <= F.col("last_event")), F.lit(LEVEL_PURCHASE))
-            .when(F.col("first_favourite").isNotNull() & (F.col("first_favourite") <= F.col("last_event")), F.lit(LEVEL_FAVOURITE))
-            .otherwise(F.lit(LEVEL_ANY)),
-        )
-        parts.append(
-            leveled.groupBy("window_start", "category").agg(
-                F.sum("n").cast("bigint").alias("interactions"),
-                (F.sum("level") / F.lit(10.0)).alias("affinity"),
-            ).withColumn("grain", F.lit(grain))
+    finest, *coarser = grains
+    base = events.groupBy(F.date_trunc(finest, "ts").alias("window_start"), *PAIR).agg(
+        F.max(event_key()).alias("last_event"), F.count(F.lit(1)).alias("n")
+    )
+    windows = base.withColumn("grain", F.lit(finest))
+    for grain in coarser:
+        rolled = base.groupBy(F.date_trunc(grain, "window_start").alias("window_start"), *PAIR).agg(
+            F.max("last_event").alias("last_event"), F.sum("n").alias("n")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("window_start", "grain", "category", "interactions", "affinity")
+        windows = windows.unionByName(rolled.withColumn("grain", F.lit(grain)))
+    leveled = windows.join(marks, PAIR, "left").withColumn(
+        "level",
+        F.when(F.col("promoted_at").isNotNull() & (F.col("promoted_at") <= F.col("last_event")), F.lit(LEVEL_PURCHASE))
+        .when(F.col("first_favourite").isNotNull() & (F.col("first_favourite") <= F.col("last_event")), F.lit(LEVEL_FAVOURITE))
+        .otherwise(F.lit(LEVEL_ANY)),
+    )
+    return leveled.groupBy("window_start", "grain", "category").agg(
+        F.sum("n").cast("bigint").alias("interactions"),
+        (F.sum("level") / F.lit(10.0)).alias("affinity"),
+    ).select("window_start", "grain", "category", "interactions", "affinity")
 
 
 def user_category_index(interactions: DataFrame) -> DataFrame:
