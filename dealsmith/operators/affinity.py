@@ -156,14 +156,24 @@ def late_event_audit(interactions: DataFrame, delay_seconds: int = 30) -> DataFr
 
 
 def dense_ids(df: DataFrame, column: str, id_col: str) -> DataFrame:
-    """Give each distinct value of ``column`` a dense integer id, without collecting the values.
+    """Give each distinct value of ``column`` a dense integer id (0, 1, ...), on the JVM.
 
-    ``zipWithIndex`` numbers the rows partition by partition; only per-partition counts reach
-    the driver.
+    The distinct values are checkpointed with their partition id, so both passes see the same
+    layout; rows are numbered within their partition and shifted by the sizes of the partitions
+    before it.  Only one row per partition is gathered to compute those offsets.
     """
-    values = df.select(column).distinct()
-    indexed = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return df.sparkSession.createDataFrame(indexed, f"{column} string, {id_col} int")
+    staged = df.select(column).distinct().withColumn("_part", F.spark_partition_id()).checkpoint()
+    numbered = staged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - F.lit(1)
+    )
+    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        column, (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col)
+    )
 
 
 def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8, seed: int = 7) -> DataFrame:
@@ -174,10 +184,17 @@ def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8,
     """
     from pyspark.ml.recommendation import ALS
 
-    scores = affinity_scores(interactions)
+    from dealsmith.config import checkpoint_root
+
+    checkpoint_root(interactions.sparkSession)
+    # Scores and their indexed form feed several jobs (ids, training, exclusion); checkpointing
+    # them to the shared folder computes each once and cuts the lineage.
+    scores = affinity_scores(interactions).checkpoint()
     user_ids = dense_ids(scores, "user_name", "u")
     cat_ids = dense_ids(scores, "category", "c")
-    indexed = scores.join(user_ids, "user_name").join(F.broadcast(cat_ids), "category").select("u", "c", "score")
+    indexed = (
+        scores.join(user_ids, "user_name").join(F.broadcast(cat_ids), "category").select("u", "c", "score").checkpoint()
+    )
     als = ALS(
         userCol="u", itemCol="c", ratingCol="score", implicitPrefs=True, rank=rank,
         maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop",

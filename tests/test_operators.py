@@ -209,3 +209,10 @@ def test_zero_missing_keeps_types(spark):
     row = search.zero_missing(df, "price", "number_sold").select("price", "number_sold").collect()[0]
     assert row["price"] == 0.0 and row["number_sold"] == 0
     assert F is not None
+
+
+def test_dense_ids_are_a_permutation(spark):
+    df = spark.createDataFrame([(f"u{i % 37}",) for i in range(500)], "user_name string").repartition(7)
+    ids = affinity.dense_ids(df, "user_name", "u").collect()
+    assert sorted(r["u"] for r in ids) == list(range(37))
+    assert len({r["user_name"] for r in ids}) == 37
