@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealsmith.functions.times import uuid_time
 from dealsmith.operators.versions import top_k

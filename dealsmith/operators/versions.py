@@ -87,3 +87,27 @@ def current_deals(flat: DataFrame, columns: Sequence[str] | None = None) -> Data
     staged = flat.select(*needed).withColumn("updated_ts", parse_iso("updated_at"))
     latest = latest_per_key(staged, ["id"], DEAL_VERSION_ORDER)
     return latest.select(*wanted)
+
+
+def price_changes(flat: DataFrame) -> DataFrame:
+    """Every change of a deal's price between consecutive versions.
+
+    Versions with a parsable ``updated_at`` and a price are taken in time order; of several
+    versions with the same time the one the version rule prefers (the lower price) stands for it.
+    Output: id, changed_at, old_price, new_price and change, the relative move (null from 0).
+    """
+    timed = flat.select("id", parse_iso("updated_at").alias("changed_at"), "price").where(
+        F.col("changed_at").isNotNull() & F.col("price").isNotNull()
+    )
+    per_time = timed.groupBy("id", "changed_at").agg(F.min("price").alias("new_price"))
+    w = Window.partitionBy("id").orderBy("changed_at")
+    moves = per_time.withColumn("old_price", F.lag("new_price").over(w)).where(
+        F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price"))
+    )
+    return moves.select(
+        "id",
+        "changed_at",
+        "old_price",
+        "new_price",
+        F.when(F.col("old_price") != 0, (F.col("new_price") - F.col("old_price")) / F.col("old_price")).alias("change"),
+    )

@@ -291,3 +291,10 @@ def merge_deal_sources(spark: SparkSession, base: str) -> DataFrame:
     hits = decode_records(read_table(spark, base, "search_hits"), "message").where("decoded")
     hits = hits.select(F.col("index_name").alias("source"), "record.*")
     return merge([flat, archive, hits]).select("source", "id", "title", "price", "updated_at")
+
+
+def price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Price moves between consecutive versions of every deal."""
+    from dealsmith.operators.versions import price_changes as changes
+
+    return changes(_flat(spark, base))
