@@ -29,22 +29,22 @@ def parse_subscriptions(msgs: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``is_object``, ``name``, ``subscribed_to`` and ``event_time`` parsed from the message.
 
     A value counts as a message when it is a JSON object; ``event_time`` is its compact
-    ``yyyyMMddHHmmss`` timestamp (number or digit string, UTC) or null when invalid.
+    ``yyyyMMddHHmmss`` timestamp (number or digit string, UTC) or null when invalid.  The JSON is
+    parsed once into a column that every field reads.
     """
     text = F.col(value_col).cast("string")
-    fields = F.from_json(text, _FIELDS)
     trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    is_object = F.coalesce(
-        fields.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)
+    staged = msgs.withColumn("_fields", F.from_json(text, _FIELDS)).withColumn(
+        "_object",
+        F.coalesce(F.col("_fields").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)),
     )
-    return msgs.withColumn("_fields", fields).select(
+    fields = F.col("_fields")
+    return staged.select(
         *[F.col(c) for c in msgs.columns],
-        is_object.alias("is_object"),
-        F.when(is_object, F.col("_fields")["name"]).alias("name"),
-        F.when(
-            is_object, F.from_json(F.col("_fields")["subscribed_to"], "array<string>")
-        ).alias("subscribed_to"),
-        F.when(is_object, parse_compact(F.col("_fields")["timestamp"])).alias("event_time"),
+        F.col("_object").alias("is_object"),
+        F.when(F.col("_object"), fields["name"]).alias("name"),
+        F.when(F.col("_object"), F.from_json(fields["subscribed_to"], "array<string>")).alias("subscribed_to"),
+        F.when(F.col("_object"), parse_compact(fields["timestamp"])).alias("event_time"),
     )
 
 
