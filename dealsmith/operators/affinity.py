@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.versions import top_n_per_partition
 
 ACTIONS = ("view", "favourite", "purchase")
@@ -171,6 +172,7 @@ def dense_ids(df: DataFrame, column: str, id_col: str) -> DataFrame:
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
+    # One row per partition: the broadcast is bounded by the partition count.
     return numbered.join(F.broadcast(offsets), "_part").select(
         column, (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col)
     )
@@ -193,7 +195,10 @@ def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8,
     user_ids = dense_ids(scores, "user_name", "u")
     cat_ids = dense_ids(scores, "category", "c")
     indexed = (
-        scores.join(user_ids, "user_name").join(F.broadcast(cat_ids), "category").select("u", "c", "score").checkpoint()
+        scores.join(user_ids, "user_name")
+        .join(broadcast_if_small(cat_ids), "category")
+        .select("u", "c", "score")
+        .checkpoint()
     )
     als = ALS(
         userCol="u", itemCol="c", ratingCol="score", implicitPrefs=True, rank=rank,
@@ -205,6 +210,6 @@ def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8,
     fresh = recs.join(indexed.select("u", "c"), ["u", "c"], "left_anti")
     ranked = top_n_per_partition(fresh, ["u"], [("score", "desc"), ("c", "asc")], k)
     return (
-        ranked.join(user_ids, "u").join(F.broadcast(cat_ids), "c")
+        ranked.join(user_ids, "u").join(broadcast_if_small(cat_ids), "c")
         .select("user_name", "rank", "category", "score")
     )
