@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators.versions import latest_per_key
-from dealsmith.schemas import API_DEAL, API_ENTRY, API_PAGE, FLAT_DEAL_COLUMNS
+from dealsmith.operators.cleaning import blank_merchant_fields
+from dealsmith.schemas import API_DEAL, API_ENTRY, API_PAGE, FLAT_DEAL_COLUMNS, MERCHANT_TEXT_COLUMNS
 
 
 def page_deals(pages: DataFrame, body_col: str = "body") -> DataFrame:
@@ -48,11 +49,6 @@ def page_skips(pages: DataFrame, body_col: str = "body") -> DataFrame:
     return staged.select(cause.alias("cause")).where(F.col("cause").isNotNull()).groupBy("cause").count()
 
 
-def _merchant_text(field: str) -> Column:
-    v = F.col(f"deal.merchant.{field}")
-    return F.when(v.isNull() | (v == ""), F.lit("")).otherwise(v)
-
-
 def _coordinate_text(field: str) -> Column:
     v = F.col(f"deal.merchant.{field}")
     return F.when(v.isNull() | (v == 0), F.lit("")).otherwise(v.cast("string"))
@@ -82,17 +78,19 @@ def flatten_deals(entries: DataFrame) -> DataFrame:
         "created_at": F.col(f"{d}.created_at"),
         "updated_at": F.col(f"{d}.updated_at"),
         "merchant_id": F.col(f"{d}.merchant.id"),
-        "merchant_name": _merchant_text("name"),
-        "merchant_address": _merchant_text("address"),
-        "merchant_locality": _merchant_text("locality"),
-        "merchant_region": _merchant_text("region"),
-        "merchant_postal_code": _merchant_text("postal_code"),
-        "merchant_country": _merchant_text("country"),
+        "merchant_name": F.col(f"{d}.merchant.name"),
+        "merchant_address": F.col(f"{d}.merchant.address"),
+        "merchant_locality": F.col(f"{d}.merchant.locality"),
+        "merchant_region": F.col(f"{d}.merchant.region"),
+        "merchant_postal_code": F.col(f"{d}.merchant.postal_code"),
+        "merchant_country": F.col(f"{d}.merchant.country"),
         "merchant_latitude": _coordinate_text("latitude"),
         "merchant_longitude": _coordinate_text("longitude"),
-        "merchant_phone_number": _merchant_text("phone_number"),
+        "merchant_phone_number": F.col(f"{d}.merchant.phone_number"),
     }
-    return entries.select(*[cols[c].alias(c) for c in FLAT_DEAL_COLUMNS])
+    flat = entries.select(*[cols[c].alias(c) for c in FLAT_DEAL_COLUMNS])
+    text_fields = [c for c in MERCHANT_TEXT_COLUMNS if c not in ("merchant_latitude", "merchant_longitude")]
+    return blank_merchant_fields(flat, text_fields)
 
 
 MERCHANT_DIRECTORY_FIELDS = [
