@@ -7,6 +7,10 @@ defaults, and returns a lazy DataFrame (jobs with side outputs write them first)
 from importlib import resources
 
 
+# Queries whose SQL states the exact values that the query estimates within a stated error.
+ESTIMATED = ("approx_distinct_subscribers",)
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL (DuckDB dialect) stating what some queries return, for checking them.
 
