@@ -35,6 +35,23 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def tune_streaming(spark: SparkSession) -> SparkSession:
+    """Batch settings plus RocksDB state, which keeps large streaming state off the JVM heap.
+
+    The provider is recorded in each query's checkpoint when it first runs; a session that has
+    already chosen a provider keeps its choice.
+    """
+    tune(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster; a private one only when none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)

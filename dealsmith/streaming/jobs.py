@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from dealsmith.config import tune, work_dir
+from dealsmith.config import tune_streaming as tune, work_dir
 from dealsmith.operators.affinity import ACTIONS, event_key, score_from_marks
 from dealsmith.operators.subscriptions import parse_subscriptions, purchased_text
 from dealsmith.operators.versions import latest_per_key, top_n_per_partition
