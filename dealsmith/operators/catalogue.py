@@ -234,3 +234,23 @@ def content_keys(df: DataFrame, column: str = "title") -> DataFrame:
     """SHA-256 hex digest of each distinct non-null value, mapped to the value."""
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
     return values.select(F.sha2(F.col("value"), 256).alias("hash_key"), "value")
+
+
+def provider_leaderboard(current: DataFrame, nodes: DataFrame, k: int = 10) -> DataFrame:
+    """Per parent category, the ``k`` providers with the most sales over current deals.
+
+    Sales are summed map-side per (parent, provider) before the ranking, which caps each parent's
+    rows per task before its shuffle.
+    """
+    from dealsmith.operators.versions import top_n_per_partition
+
+    totals = (
+        assign_parent_category(current, nodes)
+        .groupBy("parent", "provider_name")
+        .agg(
+            F.count(F.lit(1)).alias("deals"),
+            F.sum(F.coalesce("number_sold", F.lit(0))).cast("bigint").alias("total_sold"),
+        )
+    )
+    ranked = top_n_per_partition(totals, ["parent"], [("total_sold", "desc"), ("provider_name", "asc")], k)
+    return ranked.select("parent", "rank", "provider_name", "deals", "total_sold")

@@ -6,10 +6,13 @@ Searches first rank narrow rows; the wide HTML columns are fetched only for the
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsmith.functions.text import discount_text, price_text, strip_html
+from dealsmith.functions.times import parse_iso
 from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.taxonomy import (
     assign_parent_category,
@@ -24,6 +27,7 @@ from dealsmith.operators.versions import (
 )
 
 MIN_DISCOUNT = 0.7
+EXPIRY_AS_OF = datetime(2016, 2, 16, 12, 0, 0)
 PRICE_CAP = 10.0
 RESULT_SIZE = 10
 
@@ -233,3 +237,21 @@ def merchant_deals(flat: DataFrame, merchant_id: int) -> DataFrame:
     current = current_deals(flat, ["id", "merchant_id", "title", "price", "updated_at"])
     keys = flat.where(F.col("merchant_id") == F.lit(merchant_id)).select("id")
     return lookup_by_key(current, keys).select("id", "merchant_id", "title", "price", "updated_at")
+
+
+def expiring_soon(flat: DataFrame, as_of: datetime | None = None, days: int = 7, k: int = 20) -> DataFrame:
+    """Current deals expiring in ``(as_of, as_of + days]``, soonest first, for display."""
+    start = as_of or EXPIRY_AS_OF
+    end = start + timedelta(days=days)
+    deals = zero_missing(
+        current_deals(flat, ["id", "sub_category", "title", "price", "discount_percentage", "expires_at"]),
+        "price",
+        "discount_percentage",
+    ).withColumn("expires", parse_iso("expires_at"))
+    soon = deals.where(
+        (F.col("expires") > F.lit(start).cast("timestamp")) & (F.col("expires") <= F.lit(end).cast("timestamp"))
+    )
+    ranked = _display(top_k(soon, [("expires", "asc"), ("discount_percentage", "desc"), ("id", "asc")], k))
+    return ranked.select(
+        "rank", "id", "sub_category", "title", F.col("expires").alias("expires_at"), "price_text", "discount_text"
+    )

@@ -298,3 +298,14 @@ def price_changes(spark: SparkSession, base: str) -> DataFrame:
     from dealsmith.operators.versions import price_changes as changes
 
     return changes(_flat(spark, base))
+
+
+def provider_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The top providers of each parent category by current sales."""
+    current = current_deals(_flat(spark, base), ["id", "sub_category", "provider_name", "number_sold"])
+    return cat.provider_leaderboard(current, _nodes(spark, base), k)
+
+
+def expiring_soon(spark: SparkSession, base: str, days: int = 7, k: int = 20) -> DataFrame:
+    """Current deals expiring within ``days`` of the catalogue's reference time, for display."""
+    return search.expiring_soon(_flat(spark, base), None, days, k)
