@@ -35,6 +35,7 @@ from dealsmith.streaming.runner import (
     read_sink,
     resolve_latest,
     run_stream,
+    state_partitions,
 )
 
 # How late an event may arrive and still count in its own window.
@@ -47,6 +48,11 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
     return work or work_dir(spark, name)
 
 
+def _sized(spark: SparkSession, path: str) -> int | None:
+    """Partitions for a bounded run over landed files; a topic keeps the session's setting."""
+    return None if SOURCE_FORMAT["format"] == "kafka" else state_partitions(spark, path)
+
+
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
@@ -80,7 +86,7 @@ def read_event_stream_job(spark: SparkSession, path: str, work: str | None = Non
     tune(spark)
     root = _work(spark, "event-stream", work)
     stream = subscription_source(spark, path)
-    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/messages")
+    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/messages", partitions=_sized(spark, path))
     return read_sink(spark, f"{root}/messages", stream.schema)
 
 
@@ -114,7 +120,7 @@ def parse_subscriptions_job(spark: SparkSession, path: str, work: str | None = N
         write_rejects(rejects, batch_id)
         batch.unpersist()
 
-    run_stream(parsed, f"{root}/checkpoint", handler=handle)
+    run_stream(parsed, f"{root}/checkpoint", handler=handle, partitions=_sized(spark, path))
     return read_batches(spark, f"{root}/parsed", PARSED_SCHEMA).drop("batch_id")
 
 
@@ -128,7 +134,7 @@ def explode_subscriptions_job(spark: SparkSession, path: str, work: str | None =
     tune(spark)
     root = _work(spark, "explode-subscriptions", work)
     stream = explode_subscriptions_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/events")
+    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/events", partitions=_sized(spark, path))
     return read_sink(spark, f"{root}/events", stream.schema)
 
 
@@ -149,7 +155,7 @@ def purchase_log_job(spark: SparkSession, path: str, work: str | None = None) ->
     tune(spark)
     root = _work(spark, "purchase-log", work)
     stream = purchase_log_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/purchases"))
+    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/purchases"), partitions=_sized(spark, path))
     rows = read_batches(spark, f"{root}/purchases", stream.schema)
     return rows.select("msg_id", "name", "purchase_time", "purchased")
 
@@ -163,7 +169,7 @@ def upsert_table_job(spark: SparkSession, path: str, work: str | None = None) ->
     tune(spark)
     root = _work(spark, "purchase-upsert", work)
     stream = purchase_log_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/versions"))
+    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/versions"), partitions=_sized(spark, path))
     rows = read_batches(spark, f"{root}/versions", stream.schema)
     latest = latest_per_key(
         rows, ["name", "purchase_time"], [("batch_id", "desc"), ("arrived_at", "desc"), ("msg_id", "desc")]
@@ -184,7 +190,7 @@ def distinct_timed_messages_stream(stream: DataFrame, lateness: str = ALLOWED_LA
 def _distinct_messages(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Stage one: de-duplicate the topic into a message table, then read that as a stream."""
     stream = distinct_timed_messages_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct")
+    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct", partitions=_sized(spark, path))
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
@@ -213,7 +219,7 @@ def trending_counts_job(
     tune(spark)
     root = _work(spark, "trending-counts", work)
     counts = windowed_counts_stream(_distinct_messages(spark, path, root), window)
-    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update")
+    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update", partitions=_sized(spark, path))
     rows = read_batches(spark, f"{root}/counts", counts.schema)
     return resolve_latest(rows, ["window_start", "category"]).select(
         F.col("window_start").alias("ts"), "category", "count"
@@ -255,7 +261,7 @@ def sliding_top_categories_job(
     def rank_closed(batch: DataFrame, batch_id: int) -> None:
         write_ranked(top_n_per_partition(batch, ["window_start"], order, k), batch_id)
 
-    query = run_stream(counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append")
+    query = run_stream(counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append", partitions=_sized(spark, path))
     ranked_schema = StructType(list(counts.schema.fields) + [StructField("rank", IntegerType())])
     closed = read_batches(spark, f"{root}/closed", ranked_schema).drop("batch_id")
     mark = final_watermark(query)
@@ -305,9 +311,9 @@ def subscription_stream_job(spark: SparkSession, path: str, work: str | None = N
     tune(spark)
     root = _work(spark, "subscription-live", work)
     log_stream = purchase_log_stream(subscription_source(spark, path))
-    run_stream(log_stream, f"{root}/checkpoint-log", handler=batch_writer(f"{root}/purchase_log"))
+    run_stream(log_stream, f"{root}/checkpoint-log", handler=batch_writer(f"{root}/purchase_log"), partitions=_sized(spark, path))
     rejects = parsed_stream(subscription_source(spark, path)).where(~F.col("is_object")).select("msg_id", "value")
-    run_stream(rejects, f"{root}/checkpoint-rejects", sink=f"{root}/rejects")
+    run_stream(rejects, f"{root}/checkpoint-rejects", sink=f"{root}/rejects", partitions=_sized(spark, path))
     return trending_counts_job(spark, path, "3 seconds", work=f"{root}/trends").withColumnRenamed("ts", "window_start")
 
 
@@ -327,7 +333,7 @@ def archive_stream_job(spark: SparkSession, path: str, work: str | None = None)
         cached(batch, batch_id)
         batch.unpersist()
 
-    run_stream(stream, f"{root}/checkpoint", handler=handle)
+    run_stream(stream, f"{root}/checkpoint", handler=handle, partitions=_sized(spark, path))
     parts = [
         read_batches(spark, f"{root}/{area}", stream.schema).select(F.lit(area).alias("area"), "msg_id", "arrival_date", "value")
         for area in ("history", "cached")
@@ -363,13 +369,13 @@ def dedupe_event_stream_job(spark: SparkSession, path: str, work: str | None = N
     tune(spark)
     root = _work(spark, "dedupe-interactions", work)
     stream = dedupe_interactions_stream(interaction_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/interactions")
+    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/interactions", partitions=_sized(spark, path))
     return read_sink(spark, f"{root}/interactions", stream.schema)
 
 
 def _distinct_interactions(spark: SparkSession, path: str, root: str) -> DataFrame:
     stream = dedupe_interactions_stream(interaction_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct")
+    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct", partitions=_sized(spark, path))
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
@@ -393,7 +399,7 @@ def interaction_trend_stream_job(spark: SparkSession, path: str, work: str | Non
     tune(spark)
     root = _work(spark, "interaction-trends", work)
     counts = interaction_trend_stream(_distinct_interactions(spark, path, root))
-    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update")
+    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update", partitions=_sized(spark, path))
     return resolve_latest(read_batches(spark, f"{root}/counts", counts.schema), ["window_start", "category"])
 
 
@@ -414,7 +420,7 @@ def affinity_stream_job(spark: SparkSession, path: str, work: str | None = None)
     tune(spark)
     root = _work(spark, "affinity-live", work)
     marks = affinity_stream(interaction_source(spark, path))
-    run_stream(marks, f"{root}/checkpoint", handler=batch_writer(f"{root}/marks"), output_mode="update")
+    run_stream(marks, f"{root}/checkpoint", handler=batch_writer(f"{root}/marks"), output_mode="update", partitions=_sized(spark, path))
     latest = resolve_latest(read_batches(spark, f"{root}/marks", marks.schema), ["user_name", "category"])
     return latest.select(
         "user_name",

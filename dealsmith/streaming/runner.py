@@ -27,6 +27,35 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def input_bytes(spark: SparkSession, path: str) -> int | None:
+    """Total size of the files under ``path`` (a folder or a file), or None if unknown."""
+    try:
+        jvm = spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(hpath).getLength())
+    except Exception:
+        return None
+
+
+# Shuffle and state partitions per 128 MB of bounded input, and the fewest used.
+PARTITIONS_PER_BLOCK = 4
+MIN_STATE_PARTITIONS = 8
+
+
+def state_partitions(spark: SparkSession, path: str) -> int | None:
+    """Shuffle (and state) partitions for a bounded run over ``path``, sized to its input.
+
+    Never more than the session's own setting, so large inputs keep the cluster's choice.
+    """
+    size = input_bytes(spark, path)
+    if size is None:
+        return None
+    blocks = -(-size // (128 * 1024 * 1024))
+    wanted = max(MIN_STATE_PARTITIONS, blocks * PARTITIONS_PER_BLOCK)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_stream(
     stream: DataFrame,
     checkpoint: str,
@@ -37,11 +66,14 @@ def run_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    partitions: int | None = None,
 ):
     """Start a streaming write with a checkpoint; with ``available_now`` run it to completion.
 
     Either ``sink`` (a file sink, exactly once through its metadata log) or ``handler`` (a
     ``foreachBatch`` function) receives the rows.  Failures are raised, never swallowed.
+    ``partitions`` sets the shuffle and state partitions of a bounded run (a query restarted from
+    its checkpoint keeps the count it started with).
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -54,14 +86,26 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+    key = "spark.sql.shuffle.partitions"
+    previous = spark_conf_get(stream, key)
+    if partitions and available_now:
+        stream.sparkSession.conf.set(key, str(partitions))
+    try:
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise RuntimeError(str(query.exception()))
+    finally:
+        if partitions and available_now:
+            stream.sparkSession.conf.set(key, previous)
     return query
 
 
+def spark_conf_get(df: DataFrame, key: str) -> str:
+    return df.sparkSession.conf.get(key)
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function committing each batch to ``path/batch_id=N`` (overwrite)."""
 
