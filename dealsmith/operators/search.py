@@ -52,12 +52,15 @@ def attach_text(winners: DataFrame, flat: DataFrame) -> DataFrame:
     version is matched on its identity and resolved once more among exact ties.
     """
     keys = ["id", "updated_at", "title"]
-    text = flat.select(*keys, "price", "number_sold", "description", "fine_print")
+    text = flat.select(*keys, "price", "number_sold", "sub_category", "discount_percentage", "description", "fine_print")
     picked = broadcast_if_small(winners.select(*keys).distinct())
     matched = text.join(picked, [text[k].eqNullSafe(picked[k]) for k in keys], "left_semi")
-    best = latest_per_key(
-        matched, ["id"], [("price", "asc"), ("number_sold", "desc"), ("description", "asc"), ("fine_print", "asc")]
-    ).select("id", "description", "fine_print")
+    # The same order as the version rule, then the text itself among exact ties.
+    order = [
+        ("price", "asc"), ("number_sold", "desc"), ("sub_category", "asc"), ("discount_percentage", "asc"),
+        ("description", "asc"), ("fine_print", "asc"),
+    ]
+    best = latest_per_key(matched, ["id"], order).select("id", "description", "fine_print")
     return winners.join(best, "id", "left").withColumns(
         {"description": strip_html("description"), "fine_print": strip_html("fine_print")}
     )
