@@ -31,12 +31,15 @@ def _clustered_write(df: DataFrame, path: str, keys: list[str], order: list) ->
 
 
 def clean_catalogue(records: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Records -> current clean catalogue: parent category, text, defaults, typed, latest version."""
+    """Records -> current clean catalogue: parent category, latest version, text, defaults.
+
+    The latest version is chosen on the raw values (a null loses every tie-break); stripping
+    HTML and filling defaults then run on the winners only, not on every version.
+    """
     with_parent = taxonomy.assign_parent_category(records, nodes).withColumn("category", F.col("parent")).drop("parent")
-    texted = cleaning.strip_deal_html(with_parent).withColumn("updated_ts", parse_iso("updated_at"))
-    defaulted = cleaning.apply_deal_defaults(texted)
-    latest = latest_per_key(defaulted, ["id"], DEAL_VERSION_ORDER).drop("updated_ts")
-    return latest.drop("merchant_postal_code")
+    staged = with_parent.drop("merchant_postal_code").withColumn("updated_ts", parse_iso("updated_at"))
+    latest = latest_per_key(staged, ["id"], DEAL_VERSION_ORDER).drop("updated_ts")
+    return cleaning.apply_deal_defaults(cleaning.strip_deal_html(latest))
 
 
 def catalogue_batch_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -205,3 +205,20 @@ def test_recommendations_beat_random_on_held_out_pairs(spark, base_dir):
         if unseen > 0:
             random_hits += len(recs_for_user) * held_for_user / unseen
     assert hits > random_hits
+
+
+def test_catalogue_batch_job_invariants(spark, base_dir):
+    from dealsmith.operators.taxonomy import assign_parent_category
+    from dealsmith.operators.versions import current_deals
+
+    out = jobs.catalogue_batch_job(spark, base_dir, out_dir=tempfile.mkdtemp(prefix="catalogue-"))
+    assert out.count() == out.select("id").distinct().count()
+    parents = {r["parent_slug"] for r in spark.read.parquet(f"{base_dir}/category_nodes.parquet").where("parent_slug is not null").collect()}
+    assert {r["category"] for r in out.select("category").distinct().collect()} <= parents
+    assert out.where(F.col("description").rlike("<[a-zA-Z/!]")).count() == 0
+    for c in ("price", "discount_percentage", "number_sold", "merchant_id", "expires_at", "created_at", "updated_at"):
+        assert out.where(F.col(c).isNull()).count() == 0, c
+    records = decode_records(spark.read.parquet(f"{base_dir}/archive_lines.parquet"), "line").where("decoded").select("record.*")
+    nodes = spark.read.parquet(f"{base_dir}/category_nodes.parquet")
+    expected = current_deals(assign_parent_category(records, nodes).drop("parent"), ["id", "title"])
+    assert as_bag(spark_rows(out.select("id", "title"))) == as_bag(spark_rows(expected))
