@@ -205,7 +205,10 @@ def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8,
         maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop",
     )
     model = als.fit(indexed)
-    recs = model.recommendForAllUsers(k + 64).select("u", F.explode("recommendations").alias("r"))
+    # Every category is scored for every user (categories are bounded by the taxonomy), so
+    # dropping the engaged ones never leaves a user short of k fresh ones that exist.
+    n_categories = cat_ids.count()
+    recs = model.recommendForAllUsers(n_categories).select("u", F.explode("recommendations").alias("r"))
     recs = recs.select("u", F.col("r.c").alias("c"), F.col("r.rating").alias("score"))
     fresh = recs.join(indexed.select("u", "c"), ["u", "c"], "left_anti")
     ranked = top_n_per_partition(fresh, ["u"], [("score", "desc"), ("c", "asc")], k)
