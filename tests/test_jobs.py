@@ -222,3 +222,41 @@ def test_catalogue_batch_job_invariants(spark, base_dir):
     nodes = spark.read.parquet(f"{base_dir}/category_nodes.parquet")
     expected = current_deals(assign_parent_category(records, nodes).drop("parent"), ["id", "title"])
     assert as_bag(spark_rows(out.select("id", "title"))) == as_bag(spark_rows(expected))
+
+
+def test_page_skips_match_brute_force(spark, base_dir):
+    from dealsmith.sources.pages import page_skips
+
+    landed = spark.read.parquet(f"{base_dir}/api_pages.parquet")
+    expected = {"unreadable": 0, "empty": 0}
+    for page in landed.collect():
+        try:
+            doc = json.loads(page["body"]) if page["body"] is not None else None
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict) or not isinstance(doc.get("deals"), list):
+            expected["unreadable"] += 1
+        elif not doc["deals"]:
+            expected["empty"] += 1
+    got = {r["cause"]: r["count"] for r in page_skips(landed).collect()}
+    assert {k: got.get(k, 0) for k in expected} == expected
+
+
+def test_compact_times_give_back_the_number(spark, base_dir):
+    rows = events.compact_times(spark, base_dir).where("event_time is not null").collect()
+    msgs = {r["msg_id"]: r["value"] for r in spark.read.parquet(f"{base_dir}/subscription_msgs.parquet").collect()}
+    assert rows
+    for r in rows:
+        assert r["compact"] == int(json.loads(msgs[r["msg_id"]])["timestamp"])
+
+
+def test_split_joins_back_to_the_flat_rows(spark, base_dir):
+    from dealsmith.operators.cleaning import split_deals_merchants
+    from dealsmith.schemas import MERCHANT_TEXT_COLUMNS
+
+    flat = spark.read.parquet(f"{base_dir}/flat_deals.parquet")
+    narrow, merchants = split_deals_merchants(flat)
+    assert narrow.columns == FLAT_DEAL_COLUMNS[:16] and narrow.count() == flat.count()
+    kept = flat.where("merchant_id is not null and merchant_id <> 0")
+    expected = kept.select(F.col("id").alias("deal_id"), "merchant_id", *MERCHANT_TEXT_COLUMNS)
+    assert as_bag(spark_rows(merchants)) == as_bag(spark_rows(expected))
