@@ -279,23 +279,53 @@ def sliding_top_categories_job(
     return closed.select(*cols).unionByName(open_windows.select(*cols))
 
 
+def log_and_rejects(stream: DataFrame) -> DataFrame:
+    """Parsed messages carrying both outputs of the live job's stateless half."""
+    return parsed_stream(stream).select(
+        "msg_id",
+        "arrived_at",
+        "value",
+        "is_object",
+        "name",
+        F.when(F.col("is_object"), to_compact("event_time")).alias("purchase_time"),
+        F.when(F.col("is_object"), purchased_text()).alias("purchased"),
+        "event_time",
+    )
+
+
+def _log_and_reject_writer(root: str):
+    write_log = batch_writer(f"{root}/purchase_log")
+    write_rejects = batch_writer(f"{root}/rejects")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_log(
+            batch.where(F.col("is_object") & F.col("name").isNotNull() & F.col("event_time").isNotNull()).select(
+                "msg_id", "arrived_at", "name", "purchase_time", "purchased"
+            ),
+            batch_id,
+        )
+        write_rejects(batch.where(~F.col("is_object")).select("msg_id", "value"), batch_id)
+        batch.unpersist()
+
+    return handle
+
+
 def start_subscription_stream(
     spark: SparkSession, path: str, work: str, interval: str = "3 seconds", lateness: str = ALLOWED_LATENESS
 ) -> list:
     """Start the live job on a processing-time trigger; returns its running queries.
 
-    Four queries share ``work``: the purchase log, parse failures, the distinct message table and
-    the 3-second trend counts that read it as a stream.  Each has its own checkpoint, so a
+    Three queries share ``work``: the purchase log with parse failures (one stateless pass), the
+    distinct message table, and the 3-second trend counts that read it as a stream.  Each has its own checkpoint, so a
     restart resumes every one of them where it stopped.
     """
     tune(spark)
     common = {"available_now": False, "processing_time": interval}
-    log_stream = purchase_log_stream(subscription_source(spark, path))
-    rejects = parsed_stream(subscription_source(spark, path)).where(~F.col("is_object")).select("msg_id", "value")
     distinct = distinct_timed_messages_stream(subscription_source(spark, path), lateness)
     queries = [
-        run_stream(log_stream, f"{work}/checkpoint-log", handler=batch_writer(f"{work}/purchase_log"), **common),
-        run_stream(rejects, f"{work}/checkpoint-rejects", sink=f"{work}/rejects", **common),
+        run_stream(log_and_rejects(subscription_source(spark, path)), f"{work}/checkpoint-log",
+                   handler=_log_and_reject_writer(work), **common),
         run_stream(distinct, f"{work}/trends/checkpoint-distinct", sink=f"{work}/trends/distinct", **common),
     ]
     staged = ensure_dir(spark, f"{work}/trends/distinct")
@@ -307,13 +337,12 @@ def start_subscription_stream(
 
 
 def subscription_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
-    """The live job: the purchase log and 3-second trend counts, each with its own checkpoint."""
+    """The live job, bounded: the purchase log and parse failures from one pass over the topic,
+    and the 3-second trend counts; each query has its own checkpoint.  Returns the counts."""
     tune(spark)
     root = _work(spark, "subscription-live", work)
-    log_stream = purchase_log_stream(subscription_source(spark, path))
-    run_stream(log_stream, f"{root}/checkpoint-log", handler=batch_writer(f"{root}/purchase_log"), partitions=_sized(spark, path))
-    rejects = parsed_stream(subscription_source(spark, path)).where(~F.col("is_object")).select("msg_id", "value")
-    run_stream(rejects, f"{root}/checkpoint-rejects", sink=f"{root}/rejects", partitions=_sized(spark, path))
+    run_stream(log_and_rejects(subscription_source(spark, path)), f"{root}/checkpoint-log",
+               handler=_log_and_reject_writer(root), partitions=_sized(spark, path))
     return trending_counts_job(spark, path, "3 seconds", work=f"{root}/trends").withColumnRenamed("ts", "window_start")
 
 
