@@ -39,7 +39,8 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 
 def tune_streaming(spark: SparkSession) -> SparkSession:
-    """Batch settings plus RocksDB state, which keeps large streaming state off the JVM heap.
+    """Batch settings plus RocksDB state, which keeps large streaming state off the JVM heap,
+    with changelog checkpoints.
 
     The provider is recorded in each query's checkpoint when it first runs; a session that has
     already chosen a provider keeps its choice.
@@ -49,6 +50,10 @@ def tune_streaming(spark: SparkSession) -> SparkSession:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_STATE)
+    # Commit a changelog per micro-batch instead of a full snapshot, keeping batches short.
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) in (None, "false"):
+        spark.conf.set(changelog, "true")
     return spark
 
 
