@@ -35,6 +35,7 @@ def _labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_deal_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Typed deal fields with the catalogue's defaults for null, '' or zero values."""
     cols = [
         "id", "category", "sub_category", "price", "discount_percentage", "number_sold",
         "merchant_id", "merchant_latitude", "merchant_longitude", "expires_at", "created_at", "updated_at",
@@ -43,24 +44,29 @@ def apply_deal_defaults(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conform_deals(spark: SparkSession, base: str, view_name: str = "deals") -> DataFrame:
+    """Every record on the typed 24-column clean schema, registered as a SQL view."""
     return cleaning.conform_deals(_flat(spark, base), view_name)
 
 
 def provider_view(spark: SparkSession, base: str) -> DataFrame:
+    """Category, provider, nine merchant columns and sales of every record."""
     return cleaning.provider_view(_flat(spark, base))
 
 
 def drop_incomplete(spark: SparkSession, base: str, subset: list[str] | None = None) -> DataFrame:
+    """Records without a null in the chosen columns (all by default)."""
     kept = cleaning.drop_incomplete(_flat(spark, base), subset)
     return kept.select("id", "updated_at", "expires_at", "number_sold")
 
 
 def strip_html(spark: SparkSession, base: str) -> DataFrame:
+    """The plain text of every record's description and fine print."""
     stripped = cleaning.strip_deal_html(_flat(spark, base).select("id", "description", "fine_print"), "_text")
     return stripped.select("id", "description_text", "fine_print_text")
 
 
 def format_offers(spark: SparkSession, base: str) -> DataFrame:
+    """Display text of every record's price and discount."""
     return cleaning.format_offers(_flat(spark, base)).select("id", "price_text", "discount_text")
 
 
@@ -72,6 +78,7 @@ def split_deals_merchants(spark: SparkSession, base: str, out_dir: str | None =
 
 
 def distinct_deals(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct record once; changed versions of a deal all stay."""
     return cat.distinct_deals(_flat(spark, base))
 
 
@@ -84,10 +91,12 @@ def unique_counts(spark: SparkSession, base: str, report_merchants: bool = True)
 
 
 def profile_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """Row count, distinct deal ids and a repeatable sample of ids."""
     return cat.profile_dataset(_flat(spark, base))
 
 
 def deal_id_sets(spark: SparkSession, base: str) -> DataFrame:
+    """The sorted ids of the records sharing each (sub-category, price, discount)."""
     return cat.deal_id_sets(_flat(spark, base))
 
 
@@ -110,10 +119,12 @@ def deal_quality_report(spark: SparkSession, base: str, max_share: float | None
 
 
 def content_keys(spark: SparkSession, base: str) -> DataFrame:
+    """SHA-256 digest of every distinct title, mapped to the title."""
     return cat.content_keys(_flat(spark, base))
 
 
 def latest_per_key(spark: SparkSession, base: str) -> DataFrame:
+    """The current version of every deal id."""
     return current_deals(_flat(spark, base), ["id", "updated_at", "price", "number_sold", "title"])
 
 
@@ -133,6 +144,7 @@ def write_by_category(spark: SparkSession, base: str, out_dir: str | None = None
 
 
 def merchant_deal_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per merchant: current deals, total sold, mean discount, price range."""
     current = current_deals(
         _flat(spark, base), ["id", "merchant_id", "number_sold", "discount_percentage", "price"]
     )
@@ -140,11 +152,13 @@ def merchant_deal_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_price_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per parent category: current deal counts, mean price and discount, best discount."""
     current = current_deals(_flat(spark, base), ["id", "sub_category", "price", "discount_percentage"])
     return cat.category_price_summary(current, _nodes(spark, base))
 
 
 def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 90th percentile price of current deals per sub-category."""
     current = current_deals(_flat(spark, base), ["id", "sub_category", "price"])
     return cat.approx_price_quantiles(current)
 
@@ -153,32 +167,39 @@ def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_taxonomy(spark: SparkSession, base: str) -> DataFrame:
+    """Every parent category with the sorted list of its child slugs."""
     return taxonomy.build_taxonomy(_nodes(spark, base))
 
 
 def list_subcategories(spark: SparkSession, base: str) -> DataFrame:
+    """Every child slug with its parent."""
     return taxonomy.list_subcategories(_nodes(spark, base))
 
 
 def restrict_taxonomy(spark: SparkSession, base: str, focus: tuple = taxonomy.FOCUS_PARENTS) -> DataFrame:
+    """The taxonomy edges under the focus parent categories."""
     return taxonomy.restrict_taxonomy(_nodes(spark, base), focus)
 
 
 def assign_parent_category(spark: SparkSession, base: str) -> DataFrame:
+    """Each record's parent category; records without a child slug are dropped."""
     deals = _flat(spark, base).select("id", "sub_category")
     return taxonomy.assign_parent_category(deals, _nodes(spark, base)).select("id", "sub_category", "parent")
 
 
 def label_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Each slug used by deals with its display label (or itself)."""
     return taxonomy.label_categories(_flat(spark, base), _labels(spark, base))
 
 
 def filter_by_label(spark: SparkSession, base: str, label: str = "Fitness") -> DataFrame:
+    """Records of every slug that carries a display label."""
     deals = _flat(spark, base).select("id", "sub_category")
     return taxonomy.filter_by_label(deals, _labels(spark, base), label)
 
 
 def category_typeahead(spark: SparkSession, base: str) -> DataFrame:
+    """Every display label once, for the search box."""
     return taxonomy.category_typeahead(_labels(spark, base))
 
 
@@ -186,24 +207,29 @@ def category_typeahead(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_by_discount(spark: SparkSession, base: str, slug: str = "gadget_audio", min_discount: float = 0.7) -> DataFrame:
+    """The ten best discounts of a sub-category, formatted for display."""
     return search.search_by_discount(_flat(spark, base), _labels(spark, base), slug, min_discount)
 
 
 def search_by_price(spark: SparkSession, base: str, parent: str = "eat-drink", cap: float = 10.0) -> DataFrame:
+    """The ten cheapest deals of a parent category under a price cap, for display."""
     return search.search_by_price(_flat(spark, base), _nodes(spark, base), _labels(spark, base), parent, cap)
 
 
 def search_deals_by_label(
     spark: SparkSession, base: str, label: str = "Fitness", priority: str = "discount", cap: float = 10.0, min_discount: float = 0.7
 ) -> DataFrame:
+    """A search by display name and priority (discount or price)."""
     return search.search_deals_by_label(_flat(spark, base), _labels(spark, base), label, priority, cap, min_discount)
 
 
 def providers_by_category(spark: SparkSession, base: str, slug: str = "gadget_audio") -> DataFrame:
+    """Providers of a sub-category with details from each one's best seller."""
     return search.providers_by_category(_flat(spark, base), slug)
 
 
 def cheapest_per_category(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The cheapest current deals of every sub-category."""
     return search.cheapest_per_category(_flat(spark, base), n)
 
 
@@ -211,22 +237,27 @@ def best_sellers_in_range(
     spark: SparkSession, base: str, min_price: float = 10.0, max_price: float = 50.0,
     min_discount: float = 0.5, k: int = 20, per_sub_category: bool = False,
 ) -> DataFrame:
+    """Best-selling current deals in a price range with a minimum discount."""
     return search.best_sellers_in_range(_flat(spark, base), min_price, max_price, min_discount, k, per_sub_category)
 
 
 def best_discount_per_price(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """At every price, the current deals with the highest discounts."""
     return search.best_discount_per_price(_flat(spark, base), n)
 
 
 def best_price_per_discount(spark: SparkSession, base: str, n: int = 3, per_sub_category: bool = True) -> DataFrame:
+    """At every discount (per sub-category), the cheapest current deals."""
     return search.best_price_per_discount(_flat(spark, base), n, per_sub_category)
 
 
 def top_n_per_partition(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """Each provider's best-selling current deals."""
     return search.top_n_by_provider(_flat(spark, base), n)
 
 
 def lookup_by_key(spark: SparkSession, base: str, merchant_id: int = HOT_MERCHANT) -> DataFrame:
+    """Current deals of every id a merchant ever offered."""
     return search.merchant_deals(_flat(spark, base), merchant_id)
 
 
@@ -234,6 +265,7 @@ def lookup_by_key(spark: SparkSession, base: str, merchant_id: int = HOT_MERCHAN
 
 
 def unwrap_api_pages(spark: SparkSession, base: str) -> DataFrame:
+    """One row per present deal entry of the landed API pages."""
     entries = pages.unwrap_api_pages(read_table(spark, base, "api_pages"))
     return entries.select(
         "page_id",
@@ -249,6 +281,7 @@ def unwrap_api_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merchant_directory(spark: SparkSession, base: str) -> DataFrame:
+    """One row per merchant id from its latest deal entry in the landed pages."""
     return pages.merchant_directory(read_table(spark, base, "api_pages"))
 
 

@@ -131,6 +131,7 @@ def explode_subscriptions_stream(stream: DataFrame) -> DataFrame:
 
 
 def explode_subscriptions_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Run the category explosion to the end of the available input."""
     tune(spark)
     root = _work(spark, "explode-subscriptions", work)
     stream = explode_subscriptions_stream(subscription_source(spark, path))
@@ -395,6 +396,7 @@ def dedupe_interactions_stream(stream: DataFrame, horizon: str = DEDUPE_HORIZON)
 
 
 def dedupe_event_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Run the interaction de-duplication to the end of the available input."""
     tune(spark)
     root = _work(spark, "dedupe-interactions", work)
     stream = dedupe_interactions_stream(interaction_source(spark, path))
@@ -425,6 +427,7 @@ def interaction_trend_stream(distinct: DataFrame, length: str = "1 minute", late
 
 
 def interaction_trend_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Run the minute trend counts to the end of the available input."""
     tune(spark)
     root = _work(spark, "interaction-trends", work)
     counts = interaction_trend_stream(_distinct_interactions(spark, path, root))
@@ -446,6 +449,7 @@ def affinity_stream(stream: DataFrame) -> DataFrame:
 
 
 def affinity_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Run the live affinity marks to the end of the available input; scores on read."""
     tune(spark)
     root = _work(spark, "affinity-live", work)
     marks = affinity_stream(interaction_source(spark, path))

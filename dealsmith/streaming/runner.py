@@ -14,6 +14,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
@@ -103,6 +104,7 @@ def run_stream(
 
 
 def spark_conf_get(df: DataFrame, key: str) -> str:
+    """A setting of the session that runs ``df``."""
     return df.sparkSession.conf.get(key)
 
 
