@@ -148,3 +148,18 @@ def test_live_job_keeps_up_and_equals_batch(spark, base_dir, msg_parts):
     counts = resolve_latest(read_batches(spark, f"{work}/trends/counts", _parse_datatype_string(schema)), ["window_start", "category"])
     batch = subs.trending_counts(subs.subscription_events(spark.read.parquet(f"{base_dir}/subscription_msgs.parquet")))
     assert as_bag(spark_rows(counts)) == as_bag(spark_rows(batch.select("ts", "category", "count")))
+
+
+def test_dedupe_state_stays_bounded(spark, base_dir, interaction_parts):
+    from dealsmith.streaming.runner import run_stream
+
+    landing = tempfile.mkdtemp(prefix="events-")
+    work = tempfile.mkdtemp(prefix="work-")
+    sizes = []
+    for part in interaction_parts:
+        land(spark, [part], landing)
+        stream = live.dedupe_interactions_stream(live.interaction_source(spark, landing))
+        query = run_stream(stream, f"{work}/checkpoint", sink=f"{work}/out")
+        sizes.append(sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]))
+    total = spark.read.parquet(f"{base_dir}/interactions.parquet").count()
+    assert max(sizes) < total / 2 and sizes[-1] < total / 3, (sizes, total)
