@@ -93,6 +93,9 @@ def affinity_tally(interactions: DataFrame, grains: tuple[str, ...] = GRAINS) ->
         .agg(F.min(event_key()).alias("promoted_at"))
     )
     marks = firsts.join(promoted, PAIR, "left")
+    def reached(mark: str) -> Column:
+        return F.col(mark).isNotNull() & (F.col(mark) <= F.col("last_event"))
+
     finest, *coarser = grains
     base = events.groupBy(F.date_trunc(finest, "ts").alias("window_start"), *PAIR).agg(
         F.max(event_key()).alias("last_event"), F.count(F.lit(1)).alias("n")
@@ -105,8 +108,8 @@ def affinity_tally(interactions: DataFrame, grains: tuple[str, ...] = GRAINS) ->
         windows = windows.unionByName(rolled.withColumn("grain", F.lit(grain)))
     leveled = windows.join(marks, PAIR, "left").withColumn(
         "level",
-        F.when(F.col("promoted_at").isNotNull() & (F.col("promoted_at") <= F.col("last_event")), F.lit(LEVEL_PURCHASE))
-        .when(F.col("first_favourite").isNotNull() & (F.col("first_favourite") <= F.col("last_event")), F.lit(LEVEL_FAVOURITE))
+        F.when(reached("promoted_at"), F.lit(LEVEL_PURCHASE))
+        .when(reached("first_favourite"), F.lit(LEVEL_FAVOURITE))
         .otherwise(F.lit(LEVEL_ANY)),
     )
     return leveled.groupBy("window_start", "grain", "category").agg(
@@ -152,7 +155,9 @@ def late_event_audit(interactions: DataFrame, delay_seconds: int = 30) -> DataFr
     return events.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.when(lateness_us > F.lit(delay_seconds * 1_000_000), 1).otherwise(0)).cast("bigint").alias("late"),
-        F.greatest(F.max(F.floor(lateness_us / F.lit(1_000_000))), F.lit(0)).cast("bigint").alias("max_lateness_seconds"),
+        F.greatest(F.max(F.floor(lateness_us / F.lit(1_000_000))), F.lit(0))
+        .cast("bigint")
+        .alias("max_lateness_seconds"),
     )
 
 

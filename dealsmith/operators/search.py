@@ -52,7 +52,9 @@ def attach_text(winners: DataFrame, flat: DataFrame) -> DataFrame:
     version is matched on its identity and resolved once more among exact ties.
     """
     keys = ["id", "updated_at", "title"]
-    text = flat.select(*keys, "price", "number_sold", "sub_category", "discount_percentage", "description", "fine_print")
+    text = flat.select(
+        *keys, "price", "number_sold", "sub_category", "discount_percentage", "description", "fine_print"
+    )
     picked = broadcast_if_small(winners.select(*keys).distinct())
     matched = text.join(picked, [text[k].eqNullSafe(picked[k]) for k in keys], "left_semi")
     # The same order as the version rule, then the text itself among exact ties.

@@ -124,7 +124,9 @@ def upsert_purchases(log_rows: DataFrame, order: tuple = (("arrived_at", "desc")
     return latest_per_key(log_rows, ["name", "purchase_time"], order)
 
 
-def retain_recent(df: DataFrame, as_of: datetime = DEFAULT_AS_OF, ttl_seconds: int = TREND_TTL_SECONDS, time_col: str = "ts") -> DataFrame:
+def retain_recent(
+    df: DataFrame, as_of: datetime = DEFAULT_AS_OF, ttl_seconds: int = TREND_TTL_SECONDS, time_col: str = "ts"
+) -> DataFrame:
     """Rows with ``as_of - ttl < time <= as_of``; a row exactly one ttl old has expired."""
     t = F.col(time_col)
     upper = F.lit(as_of).cast("timestamp")

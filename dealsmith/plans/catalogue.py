@@ -206,7 +206,9 @@ def category_typeahead(spark: SparkSession, base: str) -> DataFrame:
 # --- serving searches ---------------------------------------------------------------------
 
 
-def search_by_discount(spark: SparkSession, base: str, slug: str = "gadget_audio", min_discount: float = 0.7) -> DataFrame:
+def search_by_discount(
+    spark: SparkSession, base: str, slug: str = "gadget_audio", min_discount: float = 0.7
+) -> DataFrame:
     """The ten best discounts of a sub-category, formatted for display."""
     return search.search_by_discount(_flat(spark, base), _labels(spark, base), slug, min_discount)
 
@@ -217,7 +219,12 @@ def search_by_price(spark: SparkSession, base: str, parent: str = "eat-drink", c
 
 
 def search_deals_by_label(
-    spark: SparkSession, base: str, label: str = "Fitness", priority: str = "discount", cap: float = 10.0, min_discount: float = 0.7
+    spark: SparkSession,
+    base: str,
+    label: str = "Fitness",
+    priority: str = "discount",
+    cap: float = 10.0,
+    min_discount: float = 0.7,
 ) -> DataFrame:
     """A search by display name and priority (discount or price)."""
     return search.search_deals_by_label(_flat(spark, base), _labels(spark, base), label, priority, cap, min_discount)

@@ -45,25 +45,37 @@ def trend_rows(
     return subs.trending_counts(events, f"{TREND_WINDOW_SECONDS} seconds")
 
 
-def retain_recent(spark: SparkSession, base: str, as_of: datetime = AS_OF, ttl_seconds: int = subs.TREND_TTL_SECONDS) -> DataFrame:
+def retain_recent(
+    spark: SparkSession, base: str, as_of: datetime = AS_OF, ttl_seconds: int = subs.TREND_TTL_SECONDS
+) -> DataFrame:
     """Trend rows of the last two minutes before ``as_of`` (event time)."""
     trends = trend_rows(spark, base, as_of, ttl_seconds)
     return subs.retain_recent(trends, as_of, ttl_seconds).select("ts", "category", "count")
 
 
-def trending_now(spark: SparkSession, base: str, as_of: datetime = AS_OF, ttl_seconds: int = subs.TREND_TTL_SECONDS) -> DataFrame:
+def trending_now(
+    spark: SparkSession, base: str, as_of: datetime = AS_OF, ttl_seconds: int = subs.TREND_TTL_SECONDS
+) -> DataFrame:
     """The ten most recent unexpired trend counts, for display."""
     return subs.trending_now(trend_rows(spark, base, as_of, ttl_seconds), _labels(spark, base), as_of, ttl_seconds)
 
 
-def most_purchased(spark: SparkSession, base: str, as_of: datetime = AS_OF, span_seconds: int = subs.RECOMMEND_SPAN_SECONDS) -> DataFrame:
+def most_purchased(
+    spark: SparkSession, base: str, as_of: datetime = AS_OF, span_seconds: int = subs.RECOMMEND_SPAN_SECONDS
+) -> DataFrame:
     """The categories purchased most in the last thirty seconds."""
     since, until = subs.recent_span(as_of, span_seconds)
     events = subs.subscription_events(_msgs(spark, base), since, until)
     return subs.most_purchased(events, _labels(spark, base), as_of, span_seconds)
 
 
-def purchase_feed(spark: SparkSession, base: str, as_of: datetime = AS_OF, ttl_seconds: int = subs.PURCHASE_TTL_SECONDS, n: int = 15) -> DataFrame:
+def purchase_feed(
+    spark: SparkSession,
+    base: str,
+    as_of: datetime = AS_OF,
+    ttl_seconds: int = subs.PURCHASE_TTL_SECONDS,
+    n: int = 15,
+) -> DataFrame:
     """The latest unexpired purchases as name, time and a readable message."""
     return subs.purchase_feed(_msgs(spark, base), _labels(spark, base), as_of, ttl_seconds, n)
 

@@ -81,7 +81,8 @@ def prototype_load_job(spark: SparkSession, base: str, out_dir: str | None = Non
     merchants = cleaning.merchant_side(flat).join(
         flat.select(F.col("id").alias("deal_id"), parse_iso("updated_at").alias("updated_ts")).distinct(), "deal_id"
     )
-    merchants = latest_per_key(merchants, ["merchant_id"], [("updated_ts", "desc"), ("deal_id", "desc")]).drop("updated_ts")
+    merchants = latest_per_key(merchants, ["merchant_id"], [("updated_ts", "desc"), ("deal_id", "desc")])
+    merchants = merchants.drop("updated_ts")
     merchants.write.mode("errorifexists").parquet(f"{root}/merchants")
     log.info("merchant rows: %d", spark.read.parquet(f"{root}/merchants").count())
     counts = written.groupBy(F.col("category").alias("parent_category")).agg(F.count(F.lit(1)).alias("unique_deals"))
@@ -157,7 +158,9 @@ def upsert_catalogue(spark: SparkSession, root: str, batch: DataFrame, existing:
     return spark.read.parquet(f"{root}/version={version}")
 
 
-def catalogue_upsert_job(spark: SparkSession, existing: DataFrame, batch: DataFrame, root: str | None = None) -> DataFrame:
+def catalogue_upsert_job(
+    spark: SparkSession, existing: DataFrame, batch: DataFrame, root: str | None = None
+) -> DataFrame:
     """Upsert a batch of records into a catalogue; returns the merged version with typed times."""
     tune(spark)
     merged = upsert_catalogue(spark, root or work_dir(spark, "catalogue-versions"), batch, existing)
@@ -196,7 +199,8 @@ def serving_refresh_job(spark: SparkSession, base: str, out_dir: str | None = No
     counts = []
     for name, (df, keys, order) in views.items():
         path = _clustered_write(df, f"{root}/{name}", keys, order)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count"))
+        size = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(size.select(F.lit(name).alias("view_name"), "row_count"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -220,7 +220,10 @@ def trending_counts_job(
     tune(spark)
     root = _work(spark, "trending-counts", work)
     counts = windowed_counts_stream(_distinct_messages(spark, path, root), window)
-    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update", partitions=_sized(spark, path))
+    run_stream(
+        counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update",
+        partitions=_sized(spark, path),
+    )
     rows = read_batches(spark, f"{root}/counts", counts.schema)
     return resolve_latest(rows, ["window_start", "category"]).select(
         F.col("window_start").alias("ts"), "category", "count"
@@ -262,7 +265,9 @@ def sliding_top_categories_job(
     def rank_closed(batch: DataFrame, batch_id: int) -> None:
         write_ranked(top_n_per_partition(batch, ["window_start"], order, k), batch_id)
 
-    query = run_stream(counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append", partitions=_sized(spark, path))
+    query = run_stream(
+        counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append", partitions=_sized(spark, path)
+    )
     ranked_schema = StructType(list(counts.schema.fields) + [StructField("rank", IntegerType())])
     closed = read_batches(spark, f"{root}/closed", ranked_schema).drop("batch_id")
     mark = final_watermark(query)
@@ -332,7 +337,10 @@ def start_subscription_stream(
     staged = ensure_dir(spark, f"{work}/trends/distinct")
     counts = windowed_counts_stream(read_file_stream(spark, staged, distinct.schema), "3 seconds", lateness=lateness)
     queries.append(
-        run_stream(counts, f"{work}/trends/checkpoint-counts", handler=batch_writer(f"{work}/trends/counts"), output_mode="update", **common)
+        run_stream(
+            counts, f"{work}/trends/checkpoint-counts", handler=batch_writer(f"{work}/trends/counts"),
+            output_mode="update", **common,
+        )
     )
     return queries
 
@@ -365,7 +373,9 @@ def archive_stream_job(spark: SparkSession, path: str, work: str | None = None)
 
     run_stream(stream, f"{root}/checkpoint", handler=handle, partitions=_sized(spark, path))
     parts = [
-        read_batches(spark, f"{root}/{area}", stream.schema).select(F.lit(area).alias("area"), "msg_id", "arrival_date", "value")
+        read_batches(spark, f"{root}/{area}", stream.schema).select(
+            F.lit(area).alias("area"), "msg_id", "arrival_date", "value"
+        )
         for area in ("history", "cached")
     ]
     return parts[0].unionByName(parts[1])
@@ -374,7 +384,9 @@ def archive_stream_job(spark: SparkSession, path: str, work: str | None = None)
 # --- interaction stream -------------------------------------------------------------------
 
 
-INTERACTION_SCHEMA = "event_id bigint, user_name string, category string, action string, ts timestamp, ingested_at timestamp"
+INTERACTION_SCHEMA = (
+    "event_id bigint, user_name string, category string, action string, ts timestamp, ingested_at timestamp"
+)
 
 
 def interaction_source(spark: SparkSession, path: str) -> DataFrame:
@@ -410,7 +422,9 @@ def _distinct_interactions(spark: SparkSession, path: str, root: str) -> DataFra
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
-def interaction_trend_stream(distinct: DataFrame, length: str = "1 minute", lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def interaction_trend_stream(
+    distinct: DataFrame, length: str = "1 minute", lateness: str = ALLOWED_LATENESS
+) -> DataFrame:
     """Views, favourites and purchases per category in event-time windows."""
     used = distinct.where(F.col("category").isNotNull() & F.col("action").isin(*ACTIONS))
     counts = {a: F.sum(F.when(F.col("action") == a, 1).otherwise(0)).cast("bigint") for a in ACTIONS}
@@ -431,7 +445,10 @@ def interaction_trend_stream_job(spark: SparkSession, path: str, work: str | Non
     tune(spark)
     root = _work(spark, "interaction-trends", work)
     counts = interaction_trend_stream(_distinct_interactions(spark, path, root))
-    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update", partitions=_sized(spark, path))
+    run_stream(
+        counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update",
+        partitions=_sized(spark, path),
+    )
     return resolve_latest(read_batches(spark, f"{root}/counts", counts.schema), ["window_start", "category"])
 
 
@@ -453,7 +470,10 @@ def affinity_stream_job(spark: SparkSession, path: str, work: str | None = None)
     tune(spark)
     root = _work(spark, "affinity-live", work)
     marks = affinity_stream(interaction_source(spark, path))
-    run_stream(marks, f"{root}/checkpoint", handler=batch_writer(f"{root}/marks"), output_mode="update", partitions=_sized(spark, path))
+    run_stream(
+        marks, f"{root}/checkpoint", handler=batch_writer(f"{root}/marks"), output_mode="update",
+        partitions=_sized(spark, path),
+    )
     latest = resolve_latest(read_batches(spark, f"{root}/marks", marks.schema), ["user_name", "category"])
     return latest.select(
         "user_name",
