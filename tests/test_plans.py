@@ -67,3 +67,22 @@ def test_affinity_scores_aggregate_map_side(spark, base_dir):
 def test_recent_trends_narrow_by_event_time_first(spark, base_dir):
     text = plan_text(events.trending_now(spark, base_dir))
     assert "2016-02-16 11:58:00" in text
+
+
+@pytest.mark.parametrize(
+    "job, partial",
+    [
+        (catalogue.merchant_deal_stats, "partial_count"),
+        (events.trending_now, "partial_count"),
+        (events.category_co_subscription, "partial_count"),
+        (events.approx_distinct_subscribers, "partial_approx_count_distinct"),
+    ],
+)
+def test_hot_keys_are_combined_map_side(spark, base_dir, job, partial):
+    text = plan_text(job(spark, base_dir))
+    assert partial in text, text
+
+
+def test_taxonomy_joins_are_broadcast(spark, base_dir):
+    text = plan_text(catalogue.category_price_summary(spark, base_dir))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
