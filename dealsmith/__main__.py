@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m dealsmith JOB BASE_DIR [--out PATH] [--format parquet] [--show N]
+    python -m dealsmith JOB BASE_DIR [--out PATH] [--format parquet] [--show N] [--explain]
 
 ``JOB`` is a job of ``dealsmith.plans`` (``catalogue``, ``events`` or ``jobs``) such as
 ``search_by_discount`` or ``serving_refresh_job``; ``BASE_DIR`` is the folder of landed tables.
-The result is written to ``--out`` or, without it, its first rows are printed.
+The result is written to ``--out`` or, without it, its first rows are printed; ``--explain``
+prints the formatted physical plan instead of running the job's final step.
 """
 
 from __future__ import annotations
@@ -34,9 +35,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--explain", action="store_true", help="print the physical plan and stop")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"dealsmith-{args.job}").getOrCreate()
     result = find_job(args.job)(spark, args.base_dir)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
