@@ -102,3 +102,10 @@ def test_decode_text_reasons():
     assert decode_text("len('x')")[1] == "expression"
     assert decode_text("")[1] == "blank"
     assert decode_text('{"id": 5, "titl')[1] == "unparsable"
+
+
+def test_deep_nesting_is_quarantined_not_fatal(spark):
+    # Made-up pathological lines: nesting far deeper than any parser's limit.
+    deep = ['{"a": ' + "[" * 100000 + "]" * 100000 + "}", "[" * 200000, "{" * 50000, '"' + "[" * 100000 + '"']
+    rows = decode_rows(spark, deep)
+    assert all(not rows[k]["decoded"] and rows[k]["reason"] for k in range(len(deep)))
