@@ -260,3 +260,22 @@ def test_split_joins_back_to_the_flat_rows(spark, base_dir):
     kept = flat.where("merchant_id is not null and merchant_id <> 0")
     expected = kept.select(F.col("id").alias("deal_id"), "merchant_id", *MERCHANT_TEXT_COLUMNS)
     assert as_bag(spark_rows(merchants)) == as_bag(spark_rows(expected))
+
+
+def test_contract_laws(spark, base_dir):
+    from collections import Counter
+
+    from dealsmith.operators import catalogue as cat_ops
+    from dealsmith.operators import subscriptions as subs
+
+    flat = spark.read.parquet(f"{base_dir}/flat_deals.parquet")
+    default = Counter(spark_rows(catalogue.drop_incomplete(spark, base_dir)))
+    subset = Counter(spark_rows(catalogue.drop_incomplete(spark, base_dir, ["expires_at", "number_sold"])))
+    assert not default - subset
+    once = cat_ops.distinct_deals(flat)
+    assert as_bag(spark_rows(cat_ops.distinct_deals(once))) == as_bag(spark_rows(once))
+    assert catalogue.assign_parent_category(spark, base_dir).count() <= flat.count()
+    msgs = spark.read.parquet(f"{base_dir}/subscription_msgs.parquet")
+    lengths = subs.messages(msgs).select(F.coalesce(F.size("subscribed_to"), F.lit(0)).alias("n"))
+    expected = sum(max(r["n"], 0) for r in lengths.collect())
+    assert events.explode_subscriptions(spark, base_dir).count() == expected
