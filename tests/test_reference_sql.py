@@ -21,10 +21,12 @@ def plan_for(name):
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_matches_reference_sql(spark, duck, base_dir, name):
     sql = oracle_queries()[name]
-    expected = duck.execute(sql).fetchall()
+    result = duck.execute(sql)
+    names = [d[0] for d in result.description]
+    expected = result.fetchall()
     df = plan_for(name)(spark, base_dir)
     got = spark_rows(df)
-    assert len(df.columns) == len(duck.execute(sql).description)
+    assert df.columns == names
     if name in ESTIMATED:
         tolerance = ESTIMATED[name]
         truth = {tuple(r[:-1]): r[-1] for r in expected}
