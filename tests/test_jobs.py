@@ -262,7 +262,7 @@ def test_split_joins_back_to_the_flat_rows(spark, base_dir):
     assert as_bag(spark_rows(merchants)) == as_bag(spark_rows(expected))
 
 
-def test_contract_laws(spark, base_dir):
+def test_stated_laws(spark, base_dir):
     from collections import Counter
 
     from dealsmith.operators import catalogue as cat_ops
