@@ -30,10 +30,11 @@ from dealsmith.functions.times import to_compact
 from dealsmith.sources.streams import read_event_stream, read_file_stream
 from dealsmith.streaming.runner import (
     batch_writer,
+    compact_batches,
     ensure_dir,
     read_batches,
+    read_resolved,
     read_sink,
-    resolve_latest,
     run_stream,
     state_partitions,
 )
@@ -224,10 +225,8 @@ def trending_counts_job(
         counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update",
         partitions=_sized(spark, path),
     )
-    rows = read_batches(spark, f"{root}/counts", counts.schema)
-    return resolve_latest(rows, ["window_start", "category"]).select(
-        F.col("window_start").alias("ts"), "category", "count"
-    )
+    rows = read_resolved(spark, f"{root}/counts", counts.schema, ["window_start", "category"])
+    return rows.select(F.col("window_start").alias("ts"), "category", "count")
 
 
 def final_watermark(query) -> datetime | None:
@@ -345,6 +344,25 @@ def start_subscription_stream(
     return queries
 
 
+TREND_COUNT_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("category", StringType()),
+        StructField("count", LongType()),
+    ]
+)
+
+
+def compact_subscription_stream(spark: SparkSession, work: str) -> int | None:
+    """Compact the live job's trend counts into a new version; safe while the job runs."""
+    return compact_batches(spark, f"{work}/trends/counts", TREND_COUNT_SCHEMA, ["window_start", "category"])
+
+
+def live_trend_counts(spark: SparkSession, work: str) -> DataFrame:
+    """The live job's current trend counts: the latest compacted version plus newer batches."""
+    return read_resolved(spark, f"{work}/trends/counts", TREND_COUNT_SCHEMA, ["window_start", "category"])
+
+
 def subscription_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     """The live job, bounded: the purchase log and parse failures from one pass over the topic,
     and the 3-second trend counts; each query has its own checkpoint.  Returns the counts."""
@@ -449,7 +467,7 @@ def interaction_trend_stream_job(spark: SparkSession, path: str, work: str | Non
         counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update",
         partitions=_sized(spark, path),
     )
-    return resolve_latest(read_batches(spark, f"{root}/counts", counts.schema), ["window_start", "category"])
+    return read_resolved(spark, f"{root}/counts", counts.schema, ["window_start", "category"])
 
 
 def affinity_stream(stream: DataFrame) -> DataFrame:
@@ -474,7 +492,7 @@ def affinity_stream_job(spark: SparkSession, path: str, work: str | None = None)
         marks, f"{root}/checkpoint", handler=batch_writer(f"{root}/marks"), output_mode="update",
         partitions=_sized(spark, path),
     )
-    latest = resolve_latest(read_batches(spark, f"{root}/marks", marks.schema), ["user_name", "category"])
+    latest = read_resolved(spark, f"{root}/marks", marks.schema, ["user_name", "category"])
     return latest.select(
         "user_name",
         "category",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dealsmith.operators.versions import latest_per_key
@@ -139,3 +140,55 @@ def read_sink(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
 
 
 
+
+
+COMPACTED_SUFFIX = "__compacted"
+
+
+def _compacted_versions(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids up to which ``path`` has been compacted (one folder ``upto=M`` each)."""
+    root = f"{path}{COMPACTED_SUFFIX}"
+    if not path_exists(spark, root):
+        return []
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def compact_batches(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> int | None:
+    """Resolve a batch table up to its latest committed batch into a new compacted version.
+
+    The compacted rows are written to ``path__compacted/upto=M`` next to the batches; nothing is
+    removed, and readers switch to the new version once it is complete.  Returns M, or None when
+    there is nothing to compact.
+    """
+    current = read_resolved(spark, path, schema, keys, with_batch=True)
+    top = current.agg(F.max(BATCH_COLUMN)).collect()[0][0]
+    if top is None or top in _compacted_versions(spark, path):
+        return top
+    current.where(F.col(BATCH_COLUMN) <= top).write.mode("errorifexists").parquet(
+        f"{path}{COMPACTED_SUFFIX}/upto={top}"
+    )
+    return top
+
+
+def read_resolved(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], with_batch: bool = False
+) -> DataFrame:
+    """The latest row per key of a batch table: the newest compacted version, if any, plus the
+    batches committed after it (older batch folders are pruned by their ``batch_id``)."""
+    batches = read_batches(spark, path, schema)
+    versions = _compacted_versions(spark, path)
+    if versions:
+        upto = versions[-1]
+        full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, IntegerType())])
+        compacted = spark.read.schema(full).parquet(f"{path}{COMPACTED_SUFFIX}/upto={upto}")
+        batches = compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > F.lit(upto)))
+    latest = latest_per_key(batches, list(keys), [(BATCH_COLUMN, "desc")])
+    return latest if with_batch else latest.drop(BATCH_COLUMN)

@@ -163,3 +163,20 @@ def test_dedupe_state_stays_bounded(spark, base_dir, interaction_parts):
         sizes.append(sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]))
     total = spark.read.parquet(f"{base_dir}/interactions.parquet").count()
     assert max(sizes) < total / 2 and sizes[-1] < total / 3, (sizes, total)
+
+
+def test_compaction_keeps_results_and_new_batches(spark, base_dir, msg_parts):
+    landing = tempfile.mkdtemp(prefix="topic-")
+    work = tempfile.mkdtemp(prefix="work-")
+    land(spark, msg_parts[:2], landing)
+    before = spark_rows(live.trending_counts_job(spark, landing, work=work))
+    from dealsmith.streaming.runner import compact_batches
+
+    schema = live.TREND_COUNT_SCHEMA
+    assert compact_batches(spark, f"{work}/counts", schema, ["window_start", "category"]) is not None
+    after = spark_rows(live.trending_counts_job(spark, landing, work=work))
+    assert as_bag(after) == as_bag(before)
+    land(spark, msg_parts[2:], landing)
+    final = live.trending_counts_job(spark, landing, work=work)
+    batch = subs.trending_counts(subs.subscription_events(spark.read.parquet(f"{base_dir}/subscription_msgs.parquet")))
+    assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch.select("ts", "category", "count")))
