@@ -170,8 +170,11 @@ def user_category_index(spark: SparkSession, base: str, reverse_dir: str | None
     """Per user, the sorted categories; also writes the reverse index clustered by category."""
     interactions = _interactions(spark, base)
     reverse = affinity.category_user_index(interactions)
+    # Range partitions on (category, user) give sorted, disjoint files: a hot category spans
+    # several of them and small categories share one, instead of one file per category per task.
     (
-        reverse.sortWithinPartitions("category", "user_name")
+        reverse.repartitionByRange("category", "user_name")
+        .sortWithinPartitions("category", "user_name")
         .write.mode("errorifexists")
         .partitionBy("category")
         .parquet(reverse_dir or work_dir(spark, "users-by-category"))
