@@ -12,9 +12,9 @@ Models without that property (another normaliser, pieces that span words) encode
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ class PieceTable:
         self.model = SentencePieceProcessor(model_file=path)
         self.by_word = separable(path)
         self.size = size
-        self.table: dict[str, list[int]] = {}
+        self.table: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
@@ -45,15 +45,16 @@ class PieceTable:
         if not self.by_word:
             return np.array(self.model.encode(text, num_threads=1), np.int32)
         words = WORDS.findall(" " + text.replace(MARK, " "))
-        missing = [w for w in set(words) if w not in self.table]
+        missing = list(set(words).difference(self.table))
         if missing:
             if len(self.table) + len(missing) > self.size:
                 self.table.clear()
                 missing = list(set(words))
             # The model adds the first marker itself; a lone space is that marker alone.
-            self.table.update(zip(missing, self.model.encode([w[1:] for w in missing], num_threads=1)))
-            self.table[" "] = [self.model.piece_to_id(MARK)]
-        return np.fromiter(chain.from_iterable(map(self.table.__getitem__, words)), np.int32)
+            ids = self.model.encode([w[1:] for w in missing], num_threads=1)
+            self.table.update(zip(missing, (array("i", i).tobytes() for i in ids)))
+            self.table[" "] = array("i", [self.model.piece_to_id(MARK)]).tobytes()
+        return np.frombuffer(b"".join(map(self.table.__getitem__, words)), np.int32)
 
 
 def separable(path: str) -> bool:
