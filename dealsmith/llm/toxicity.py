@@ -3,7 +3,8 @@
 Every word has log-odds of occurring in toxic rather than clean documents.  Counts are smoothed by a
 hierarchy of Dirichlet priors: the overall share of toxic documents is the prior of a four-letter
 beginning, that is the prior of a six-letter one, and that of the word, so rare forms lean on the
-forms they share a beginning with.  Less a fixed cost per word, the log-odds of a text make a walk
+forms they share a beginning with.  A beginning counts its different words, not their documents, or
+else one frequent harmless word would speak for all the others.  Less a fixed cost per word, the log-odds of a text make a walk
 that falls in clean stretches; one linear scan finds all its maximal rising segments.
 
 How high the best segment of n clean words gets by chance follows an extreme-value law, so a segment
@@ -29,9 +30,9 @@ from dealsmith.llm.common import whole_text
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 6)
-PRIOR = 2.0
+PRIOR = 5.0
 LEAST_DOCUMENTS = 3
-COST = 0.25
+COST = 1.5
 RARE = 0.01
 TABLE_SIZE = 300_000
 RESULT = "struct<score:double,passages:array<struct<start:int,end:int,score:double,expected:double>>>"
@@ -103,7 +104,8 @@ class ToxicityModel:
 
     def evidence(self, found: list[tuple[int, int, float]], words: int) -> float:
         """The sum over significant segments of how rare each is; else that of the best one."""
-        rare = [-np.log(self.expected(s, words)) for _, _, s in found] or [-np.log(self.expected(0.0, words))]
+        chance = np.log(self.constant * max(words, 1))
+        rare = [self.decay * s - chance for _, _, s in found] or [-chance]
         significant = [x for x in rare if x > -np.log(RARE)]
         return float(min(sum(significant) or max(rare), 50.0))
 
@@ -126,17 +128,30 @@ def training_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of this task each key occurs; the empty key counts all."""
+    """In how many toxic and clean documents of this task each word occurs; the empty word counts all."""
     counts = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            found = {k for w in set(WORD.findall(text.as_py().lower())) for k in keys(w)}
-            counts[toxic == 0].update(found | {""})
+            counts[toxic == 0].update({"", *WORD.findall(text.as_py().lower())})
     both = list(counts[0].keys() | counts[1].keys())
     yield pa.RecordBatch.from_pydict({"key": pa.array(both, pa.string()), **{n: pa.array([c[k] for k in both], pa.int64()) for n, c in zip(("toxic", "clean"), counts)}})
 
 
-def log_odds(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+def count_keys(sample: DataFrame) -> DataFrame:
+    """``key``, ``toxic`` and ``clean`` of all words and beginnings found often enough.
+
+    Each word adds 1 to its beginnings, divided like its documents.
+    """
+    counted = sample.select("text", "toxic").mapInArrow(count_words, "key string, toxic bigint, clean bigint")
+    words = counted.groupBy("key").agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("clean").cast("double").alias("clean"))
+    starts = F.filter(F.array(*(F.when(F.length("key") > n, F.concat(F.substring("key", 1, n), F.lit("*"))) for n in STEMS)), lambda k: k.isNotNull())
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    stems = words.select(F.explode(starts).alias("key"), share.alias("share")).groupBy("key")
+    stems = stems.agg(F.sum("share").alias("toxic"), F.sum(1 - F.col("share")).alias("clean"))
+    return words.unionByName(stems).where((F.col("key") == "") | (F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS - 0.5))
+
+
+def log_odds(counts: dict[str, tuple[float, float]]) -> dict[str, float]:
     """Smoothed log-odds of every key against the overall share of toxic documents (key "")."""
     toxic, clean = counts.pop("")
     base = toxic / (toxic + clean)
@@ -168,13 +183,12 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def train(documents: DataFrame, labels: DataFrame, size: int = 20_000) -> ToxicityModel:
     """A model from at most ``size`` of the labelled documents (``labels``: ``doc_id``, ``toxic``).
 
-    Only words found in at least ``LEAST_DOCUMENTS`` of them get log-odds of their own.  Without
+    Only words in at least ``LEAST_DOCUMENTS`` of them, and beginnings of as many words, get log-odds
+    of their own.  Without
     both toxic and clean documents every text gets the share of toxic ones, 0 if there are none.
     """
     sample = training_sample(documents, labels, size)
-    counted = sample.where("not judge").mapInArrow(count_words, "key string, toxic bigint, clean bigint")
-    counted = counted.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counted = counted.where(f"key = '' or toxic + clean >= {LEAST_DOCUMENTS}").toPandas()
+    counted = count_keys(sample.where("not judge")).toPandas()
     counts = dict(zip(counted["key"], zip(counted["toxic"].tolist(), counted["clean"].tolist())))
     toxic, clean = counts.get("", (0, 0))
     if not toxic or not clean:
