@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.versions import top_n_per_partition
 
 ACTIONS = ("view", "favourite", "purchase")
@@ -201,7 +200,7 @@ def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8,
     cat_ids = dense_ids(scores, "category", "c")
     indexed = (
         scores.join(user_ids, "user_name")
-        .join(broadcast_if_small(cat_ids), "category")
+        .join(cat_ids, "category")
         .select("u", "c", "score")
         .checkpoint()
     )
@@ -218,6 +217,6 @@ def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8,
     fresh = recs.join(indexed.select("u", "c"), ["u", "c"], "left_anti")
     ranked = top_n_per_partition(fresh, ["u"], [("score", "desc"), ("c", "asc")], k)
     return (
-        ranked.join(user_ids, "u").join(broadcast_if_small(cat_ids), "c")
+        ranked.join(user_ids, "u").join(cat_ids, "c")
         .select("user_name", "rank", "category", "score")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsmith.functions.times import parse_iso
-from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.subscriptions import subscribers
 from dealsmith.operators.versions import current_deals, top_n_per_partition
 
@@ -23,16 +22,21 @@ ALERT_UNTIL = datetime(2016, 2, 23)
 DIGEST_SIZE = 5
 
 
+def new_deals(flat: DataFrame, since: datetime = ALERT_SINCE, until: datetime = ALERT_UNTIL) -> DataFrame:
+    """All current deals new or updated in ``[since, until)``: what a digest's reader can open next."""
+    current = current_deals(flat, ["id", "sub_category", "price", "discount_percentage", "updated_at"])
+    return current.withColumn("updated", parse_iso("updated_at")).drop("updated_at").where(
+        (F.col("updated") >= F.lit(since).cast("timestamp"))
+        & (F.col("updated") < F.lit(until).cast("timestamp"))
+        & F.col("sub_category").isNotNull()
+    )
+
+
 def category_digests(
     flat: DataFrame, since: datetime = ALERT_SINCE, until: datetime = ALERT_UNTIL, k: int = DIGEST_SIZE
 ) -> DataFrame:
     """Per category: deals new or updated in ``[since, until)`` and the ids of the best ``k``."""
-    current = current_deals(flat, ["id", "sub_category", "price", "discount_percentage", "updated_at"])
-    fresh = current.withColumn("_updated", parse_iso("updated_at")).where(
-        (F.col("_updated") >= F.lit(since).cast("timestamp"))
-        & (F.col("_updated") < F.lit(until).cast("timestamp"))
-        & F.col("sub_category").isNotNull()
-    )
+    fresh = new_deals(flat, since, until)
     counts = fresh.groupBy(F.col("sub_category").alias("category")).agg(F.count(F.lit(1)).alias("new_deals"))
     best = top_n_per_partition(
         fresh, ["sub_category"], [("discount_percentage", "desc"), ("price", "asc"), ("id", "asc")], k
@@ -53,6 +57,6 @@ def deal_alerts(
     """One alert per subscription (user, category) with new deals in the period."""
     digests = category_digests(flat, since, until, k)
     subs = subscribers(msgs, until)
-    return subs.join(broadcast_if_small(digests), "category").select(
+    return subs.join(digests, "category").select(
         "name", "category", "subscribed_at", "new_deals", "deal_ids"
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators.cleaning import drop_incomplete, to_double
-from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.taxonomy import assign_parent_category, child_slugs
 from dealsmith.schemas import MERCHANT_TEXT_COLUMNS
 
@@ -113,7 +112,7 @@ def deal_quality_report(flat: DataFrame, nodes: DataFrame, with_total: bool = Fa
     on 128-bit row fingerprints so that only 16 bytes per row are shuffled.
     """
     known = child_slugs(nodes).withColumnRenamed("slug", "_known_slug").withColumn("_known", F.lit(True))
-    tagged = flat.join(broadcast_if_small(known), flat["sub_category"] == F.col("_known_slug"), "left")
+    tagged = flat.join(known, flat["sub_category"] == F.col("_known_slug"), "left")
 
     def missing(c: str) -> Column:
         return F.col(c).isNull() | (F.col(c) == 0)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsmith.functions.times import parse_iso
-from dealsmith.operators.joins import broadcast_if_small
 
 
 def category_marks(state: DataFrame, group: str = "sub_category") -> DataFrame:
@@ -22,7 +21,7 @@ def incremental_deals(state: DataFrame, crawl: DataFrame, group: str = "sub_cate
     de-duplicated, with the crawl's ids broadcast when they are few.
     """
     marks = category_marks(state, group).withColumnRenamed(group, "_mark_group")
-    crawl_ids = broadcast_if_small(crawl.select(F.col("id").alias("_crawl_id")).distinct())
+    crawl_ids = crawl.select(F.col("id").alias("_crawl_id")).distinct()
     seen = (
         state.select(F.col("id").alias("_seen_id"))
         .join(crawl_ids, F.col("_seen_id") == F.col("_crawl_id"), "left_semi")
@@ -30,7 +29,7 @@ def incremental_deals(state: DataFrame, crawl: DataFrame, group: str = "sub_cate
         .withColumn("_seen", F.lit(True))
     )
     staged = crawl.withColumn("_updated", parse_iso("updated_at"))
-    staged = staged.join(broadcast_if_small(marks), staged[group].eqNullSafe(F.col("_mark_group")), "left")
+    staged = staged.join(marks, staged[group].eqNullSafe(F.col("_mark_group")), "left")
     staged = staged.join(seen, staged["id"] == F.col("_seen_id"), "left")
     keep = F.col("_seen").isNull() | F.col("_mark").isNull() | (F.col("_updated") > F.col("_mark"))
     return staged.where(F.coalesce(keep, F.lit(False))).drop("_mark_group", "_mark", "_seen_id", "_seen", "_updated")

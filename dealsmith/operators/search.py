@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from dealsmith.functions.text import discount_text, price_text, strip_html
 from dealsmith.functions.times import parse_iso
-from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.taxonomy import (
     assign_parent_category,
     filter_by_label,
@@ -55,7 +54,7 @@ def attach_text(winners: DataFrame, flat: DataFrame) -> DataFrame:
     text = flat.select(
         *keys, "price", "number_sold", "sub_category", "discount_percentage", "description", "fine_print"
     )
-    picked = broadcast_if_small(winners.select(*keys).distinct())
+    picked = winners.select(*keys).distinct()
     matched = text.join(picked, [text[k].eqNullSafe(picked[k]) for k in keys], "left_semi")
     # The same order as the version rule, then the text itself among exact ties.
     order = [
@@ -244,8 +243,8 @@ def merchant_deals(flat: DataFrame, merchant_id: int) -> DataFrame:
     return lookup_by_key(current, keys).select("id", "merchant_id", "title", "price", "updated_at")
 
 
-def expiring_soon(flat: DataFrame, as_of: datetime | None = None, days: int = 7, k: int = 20) -> DataFrame:
-    """Current deals expiring in ``(as_of, as_of + days]``, soonest first, for display."""
+def expiring_soon(flat: DataFrame, as_of: datetime | None = None, days: int = 7) -> DataFrame:
+    """All current deals expiring in ``(as_of, as_of + days]``, soonest first, for display."""
     start = as_of or EXPIRY_AS_OF
     end = start + timedelta(days=days)
     deals = zero_missing(
@@ -256,7 +255,6 @@ def expiring_soon(flat: DataFrame, as_of: datetime | None = None, days: int = 7,
     soon = deals.where(
         (F.col("expires") > F.lit(start).cast("timestamp")) & (F.col("expires") <= F.lit(end).cast("timestamp"))
     )
-    ranked = _display(top_k(soon, [("expires", "asc"), ("discount_percentage", "desc"), ("id", "asc")], k))
-    return ranked.select(
-        "rank", "id", "sub_category", "title", F.col("expires").alias("expires_at"), "price_text", "discount_text"
+    return _display(soon.orderBy("expires", F.desc("discount_percentage"), "id")).select(
+        "id", "sub_category", "title", F.col("expires").alias("expires_at"), "price_text", "discount_text"
     )

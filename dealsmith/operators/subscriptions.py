@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealsmith.functions.json_text import is_json_object
 from dealsmith.functions.text import join_names
 from dealsmith.functions.times import display_time, parse_compact, to_compact
 from dealsmith.operators.taxonomy import with_labels
@@ -33,10 +34,8 @@ def parse_subscriptions(msgs: DataFrame, value_col: str = "value") -> DataFrame:
     parsed once into a column that every field reads.
     """
     text = F.col(value_col).cast("string")
-    trimmed = F.btrim(text, F.lit(" \t\n\r"))
     staged = msgs.withColumn("_fields", F.from_json(text, _FIELDS)).withColumn(
-        "_object",
-        F.coalesce(F.col("_fields").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)),
+        "_object", is_json_object(text) & F.col("_fields").isNotNull()
     )
     fields = F.col("_fields")
     return staged.select(

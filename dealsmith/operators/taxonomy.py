@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsmith.operators.joins import broadcast_if_small
 
 # Parent categories the catalogue focuses on by default.
 FOCUS_PARENTS = ("shop-goods", "eat-drink", "outings")
@@ -60,7 +59,7 @@ def assign_parent_category(
         F.col("slug").alias("_edge_slug"), F.col("parent").alias(parent_col)
     )
     joined = deals.join(
-        broadcast_if_small(edges), deals[slug_col] == F.col("_edge_slug"), "inner"
+        edges, deals[slug_col] == F.col("_edge_slug"), "inner"
     )
     return joined.drop("_edge_slug")
 
@@ -75,7 +74,7 @@ def with_labels(
 ) -> DataFrame:
     """Add the display label of ``slug_col``; an unlabelled slug shows as itself."""
     lookup = labels.select(F.col("slug").alias("_label_slug"), F.col("label").alias("_label"))
-    joined = df.join(broadcast_if_small(lookup), df[slug_col] == F.col("_label_slug"), "left")
+    joined = df.join(lookup, df[slug_col] == F.col("_label_slug"), "left")
     return joined.withColumn(label_col, F.coalesce(F.col("_label"), F.col(slug_col))).drop(
         "_label_slug", "_label"
     )
@@ -100,7 +99,7 @@ def filter_by_label(
     """Records whose slug carries exactly ``label``; an unknown label matches nothing."""
     slugs = slugs_with_label(labels, label).withColumnRenamed("slug", "_label_slug")
     return deals.join(
-        broadcast_if_small(slugs), deals[slug_col] == F.col("_label_slug"), "left_semi"
+        slugs, deals[slug_col] == F.col("_label_slug"), "left_semi"
     )
 
 

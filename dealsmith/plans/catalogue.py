@@ -346,6 +346,6 @@ def provider_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return cat.provider_leaderboard(current, _nodes(spark, base), k)
 
 
-def expiring_soon(spark: SparkSession, base: str, days: int = 7, k: int = 20) -> DataFrame:
+def expiring_soon(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     """Current deals expiring within ``days`` of the catalogue's reference time, for display."""
-    return search.expiring_soon(_flat(spark, base), None, days, k)
+    return search.expiring_soon(_flat(spark, base), None, days)

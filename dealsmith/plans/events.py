@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsmith.config import work_dir
 from dealsmith.operators import affinity, subscriptions as subs, users
 from dealsmith.operators.alerts import deal_alerts as alerts_for
+from dealsmith.operators.alerts import new_deals as deals_of_period
 from dealsmith.streaming import jobs as live
 from dealsmith.tables import read_table, table_path
 
@@ -105,6 +106,11 @@ def deal_alerts(spark: SparkSession, base: str) -> DataFrame:
     return alerts_for(read_table(spark, base, "flat_deals"), _msgs(spark, base))
 
 
+def new_deals(spark: SparkSession, base: str) -> DataFrame:
+    """Every deal of the alert period by category, which the digests only sum up."""
+    return deals_of_period(read_table(spark, base, "flat_deals"))
+
+
 # --- subscriptions, streaming ---------------------------------------------------------------
 
 

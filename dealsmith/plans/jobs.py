@@ -12,11 +12,10 @@ from dealsmith.config import tune, work_dir
 from dealsmith.functions.records import decode_to_table
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators import cleaning, taxonomy
-from dealsmith.operators.joins import broadcast_if_small
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
-from dealsmith.streaming.runner import path_exists
+from dealsmith.streaming.runner import numbered_folders
 from dealsmith.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -77,10 +76,8 @@ def prototype_load_job(spark: SparkSession, base: str, out_dir: str | None = Non
     narrow = with_parent.withColumn("category", F.col("parent")).select(*NARROW_DEAL_COLUMNS)
     unique = cleaning.drop_incomplete(narrow).distinct()
     unique.write.mode("errorifexists").partitionBy("category").parquet(f"{root}/deals")
-    written = spark.read.parquet(f"{root}/deals")
-    merchants = cleaning.merchant_side(flat).join(
-        flat.select(F.col("id").alias("deal_id"), parse_iso("updated_at").alias("updated_ts")).distinct(), "deal_id"
-    )
+    written = spark.read.schema(unique.schema).parquet(f"{root}/deals")
+    merchants = cleaning.merchant_side(flat, parse_iso("updated_at").alias("updated_ts"))
     merchants = latest_per_key(merchants, ["merchant_id"], [("updated_ts", "desc"), ("deal_id", "desc")])
     merchants = merchants.drop("updated_ts")
     merchants.write.mode("errorifexists").parquet(f"{root}/merchants")
@@ -132,7 +129,7 @@ def merge_catalogue(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """
     current = existing.select(*CATALOGUE_COLUMNS)
     incoming = batch.select(*CATALOGUE_COLUMNS)
-    touched_ids = broadcast_if_small(incoming.select("id").distinct())
+    touched_ids = incoming.select("id").distinct()
     untouched = current.join(touched_ids, current["id"].eqNullSafe(touched_ids["id"]), "left_anti")
     touched = current.join(touched_ids, current["id"].eqNullSafe(touched_ids["id"]), "left_semi")
     staged = touched.unionByName(incoming).withColumn("updated_ts", parse_iso("updated_at"))
@@ -144,15 +141,14 @@ def upsert_catalogue(spark: SparkSession, root: str, batch: DataFrame, existing:
     """Merge ``batch`` into the catalogue under ``root`` and write it as the next version.
 
     Versions live in ``root/version=N``; the new version is written next to the one being read,
-    never over it, so a failed run leaves the catalogue as it was and a rerun is safe.
+    never over it.  A version that a failed run left incomplete is passed over, so a rerun is safe.
     """
-    version = 0
-    while path_exists(spark, f"{root}/version={version}"):
-        version += 1
+    complete = numbered_folders(spark, root, "version")
+    version = max(numbered_folders(spark, root, "version", complete=False), default=-1) + 1
     if existing is None:
-        if version == 0:
+        if not complete:
             raise ValueError(f"no catalogue version under {root}")
-        existing = spark.read.parquet(f"{root}/version={version - 1}")
+        existing = spark.read.parquet(f"{root}/version={complete[-1]}")
     merged = merge_catalogue(existing, batch)
     merged.write.mode("errorifexists").parquet(f"{root}/version={version}")
     return spark.read.parquet(f"{root}/version={version}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealsmith.functions.json_text import is_json_object
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators.versions import latest_per_key
 from dealsmith.operators.cleaning import blank_merchant_fields
@@ -19,9 +20,7 @@ from dealsmith.schemas import API_DEAL, API_ENTRY, API_PAGE, FLAT_DEAL_COLUMNS,
 def page_deals(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``deals_raw``: the raw deal entries of a readable body; null for unreadable pages."""
     parsed = F.from_json(F.col(body_col), API_PAGE)
-    text = F.btrim(F.col(body_col), F.lit(" \t\n\r"))
-    readable = text.startswith("{") & text.endswith("}")
-    return pages.withColumn("deals_raw", F.when(readable, parsed.getField("deals")))
+    return pages.withColumn("deals_raw", F.when(is_json_object(F.col(body_col)), parsed.getField("deals")))
 
 
 def unwrap_api_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
@@ -51,7 +50,10 @@ def page_skips(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
 def _coordinate_text(field: str) -> Column:
     v = F.col(f"deal.merchant.{field}")
-    return F.when(v.isNull() | (v == 0), F.lit("")).otherwise(v.cast("string"))
+    # Small and large numbers turn into text with an exponent; as decimals they don't.
+    plain = F.regexp_replace(v.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    text = F.when(v.cast("string").contains("E"), plain).otherwise(v.cast("string"))
+    return F.when(v.isNull() | (v == 0), F.lit("")).otherwise(text)
 
 
 def flatten_deals(entries: DataFrame) -> DataFrame:

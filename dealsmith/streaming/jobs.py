@@ -36,7 +36,6 @@ from dealsmith.streaming.runner import (
     read_resolved,
     read_sink,
     run_stream,
-    state_partitions,
 )
 
 # How late an event may arrive and still count in its own window.
@@ -49,11 +48,6 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
     return work or work_dir(spark, name)
 
 
-def _sized(spark: SparkSession, path: str) -> int | None:
-    """Partitions for a bounded run over landed files; a topic keeps the session's setting."""
-    return None if SOURCE_FORMAT["format"] == "kafka" else state_partitions(spark, path)
-
-
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
@@ -87,7 +81,7 @@ def read_event_stream_job(spark: SparkSession, path: str, work: str | None = Non
     tune(spark)
     root = _work(spark, "event-stream", work)
     stream = subscription_source(spark, path)
-    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/messages", partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/messages")
     return read_sink(spark, f"{root}/messages", stream.schema)
 
 
@@ -121,7 +115,7 @@ def parse_subscriptions_job(spark: SparkSession, path: str, work: str | None = N
         write_rejects(rejects, batch_id)
         batch.unpersist()
 
-    run_stream(parsed, f"{root}/checkpoint", handler=handle, partitions=_sized(spark, path))
+    run_stream(parsed, f"{root}/checkpoint", handler=handle)
     return read_batches(spark, f"{root}/parsed", PARSED_SCHEMA).drop("batch_id")
 
 
@@ -136,7 +130,7 @@ def explode_subscriptions_job(spark: SparkSession, path: str, work: str | None =
     tune(spark)
     root = _work(spark, "explode-subscriptions", work)
     stream = explode_subscriptions_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/events", partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/events")
     return read_sink(spark, f"{root}/events", stream.schema)
 
 
@@ -157,7 +151,7 @@ def purchase_log_job(spark: SparkSession, path: str, work: str | None = None) ->
     tune(spark)
     root = _work(spark, "purchase-log", work)
     stream = purchase_log_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/purchases"), partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/purchases"))
     rows = read_batches(spark, f"{root}/purchases", stream.schema)
     return rows.select("msg_id", "name", "purchase_time", "purchased")
 
@@ -171,7 +165,7 @@ def upsert_table_job(spark: SparkSession, path: str, work: str | None = None) ->
     tune(spark)
     root = _work(spark, "purchase-upsert", work)
     stream = purchase_log_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/versions"), partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/versions"))
     rows = read_batches(spark, f"{root}/versions", stream.schema)
     latest = latest_per_key(
         rows, ["name", "purchase_time"], [("batch_id", "desc"), ("arrived_at", "desc"), ("msg_id", "desc")]
@@ -192,7 +186,7 @@ def distinct_timed_messages_stream(stream: DataFrame, lateness: str = ALLOWED_LA
 def _distinct_messages(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Stage one: de-duplicate the topic into a message table, then read that as a stream."""
     stream = distinct_timed_messages_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct", partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct")
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
@@ -222,8 +216,7 @@ def trending_counts_job(
     root = _work(spark, "trending-counts", work)
     counts = windowed_counts_stream(_distinct_messages(spark, path, root), window)
     run_stream(
-        counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update",
-        partitions=_sized(spark, path),
+        counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update"
     )
     rows = read_resolved(spark, f"{root}/counts", counts.schema, ["window_start", "category"])
     return rows.select(F.col("window_start").alias("ts"), "category", "count")
@@ -265,20 +258,23 @@ def sliding_top_categories_job(
         write_ranked(top_n_per_partition(batch, ["window_start"], order, k), batch_id)
 
     query = run_stream(
-        counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append", partitions=_sized(spark, path)
+        counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append"
     )
     ranked_schema = StructType(list(counts.schema.fields) + [StructField("rank", IntegerType())])
     closed = read_batches(spark, f"{root}/closed", ranked_schema).drop("batch_id")
     mark = final_watermark(query)
     seconds = int(length.split()[0])
-    tail_events = spark.read.parquet(f"{root}/distinct").select(
-        "event_time", F.explode("subscribed_to").alias("category")
-    )
+    recent = spark.read.parquet(f"{root}/distinct")
+    if mark is not None:
+        recent = recent.where(F.col("event_time") > F.lit(mark).cast("timestamp") - F.expr(f"INTERVAL {seconds} SECONDS"))
+    tail_events = recent.select("event_time", F.explode("subscribed_to").alias("category"))
     tail = tail_events.groupBy(F.window("event_time", length, slide).alias("w"), "category").agg(
         F.count(F.lit(1)).alias("count")
     ).select(F.col("w.start").alias("window_start"), "category", "count")
     if mark is not None:
         tail = tail.where(F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS") > F.lit(mark).cast("timestamp"))
+    # A run without new data has no watermark of its own; what is closed stays closed.
+    tail = tail.join(closed.select("window_start").distinct(), "window_start", "left_anti")
     open_windows = top_n_per_partition(tail, ["window_start"], order, k)
     cols = ["window_start", "rank", "category", "count"]
     return closed.select(*cols).unionByName(open_windows.select(*cols))
@@ -369,7 +365,7 @@ def subscription_stream_job(spark: SparkSession, path: str, work: str | None = N
     tune(spark)
     root = _work(spark, "subscription-live", work)
     run_stream(log_and_rejects(subscription_source(spark, path)), f"{root}/checkpoint-log",
-               handler=_log_and_reject_writer(root), partitions=_sized(spark, path))
+               handler=_log_and_reject_writer(root))
     return trending_counts_job(spark, path, "3 seconds", work=f"{root}/trends").withColumnRenamed("ts", "window_start")
 
 
@@ -389,7 +385,7 @@ def archive_stream_job(spark: SparkSession, path: str, work: str | None = None)
         cached(batch, batch_id)
         batch.unpersist()
 
-    run_stream(stream, f"{root}/checkpoint", handler=handle, partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint", handler=handle)
     parts = [
         read_batches(spark, f"{root}/{area}", stream.schema).select(
             F.lit(area).alias("area"), "msg_id", "arrival_date", "value"
@@ -430,13 +426,13 @@ def dedupe_event_stream_job(spark: SparkSession, path: str, work: str | None = N
     tune(spark)
     root = _work(spark, "dedupe-interactions", work)
     stream = dedupe_interactions_stream(interaction_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/interactions", partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint", sink=f"{root}/interactions")
     return read_sink(spark, f"{root}/interactions", stream.schema)
 
 
 def _distinct_interactions(spark: SparkSession, path: str, root: str) -> DataFrame:
     stream = dedupe_interactions_stream(interaction_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct", partitions=_sized(spark, path))
+    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct")
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
@@ -464,8 +460,7 @@ def interaction_trend_stream_job(spark: SparkSession, path: str, work: str | Non
     root = _work(spark, "interaction-trends", work)
     counts = interaction_trend_stream(_distinct_interactions(spark, path, root))
     run_stream(
-        counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update",
-        partitions=_sized(spark, path),
+        counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update"
     )
     return read_resolved(spark, f"{root}/counts", counts.schema, ["window_start", "category"])
 
@@ -489,8 +484,7 @@ def affinity_stream_job(spark: SparkSession, path: str, work: str | None = None)
     root = _work(spark, "affinity-live", work)
     marks = affinity_stream(interaction_source(spark, path))
     run_stream(
-        marks, f"{root}/checkpoint", handler=batch_writer(f"{root}/marks"), output_mode="update",
-        partitions=_sized(spark, path),
+        marks, f"{root}/checkpoint", handler=batch_writer(f"{root}/marks"), output_mode="update"
     )
     latest = read_resolved(spark, f"{root}/marks", marks.schema, ["user_name", "category"])
     return latest.select(

@@ -29,35 +29,6 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
-def input_bytes(spark: SparkSession, path: str) -> int | None:
-    """Total size of the files under ``path`` (a folder or a file), or None if unknown."""
-    try:
-        jvm = spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(hpath).getLength())
-    except Exception:
-        return None
-
-
-# Shuffle and state partitions per 128 MB of bounded input, and the fewest used.
-PARTITIONS_PER_BLOCK = 4
-MIN_STATE_PARTITIONS = 8
-
-
-def state_partitions(spark: SparkSession, path: str) -> int | None:
-    """Shuffle (and state) partitions for a bounded run over ``path``, sized to its input.
-
-    Never more than the session's own setting, so large inputs keep the cluster's choice.
-    """
-    size = input_bytes(spark, path)
-    if size is None:
-        return None
-    blocks = -(-size // (128 * 1024 * 1024))
-    wanted = max(MIN_STATE_PARTITIONS, blocks * PARTITIONS_PER_BLOCK)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def run_stream(
     stream: DataFrame,
     checkpoint: str,
@@ -68,14 +39,12 @@ def run_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
-    partitions: int | None = None,
 ):
     """Start a streaming write with a checkpoint; with ``available_now`` run it to completion.
 
     Either ``sink`` (a file sink, exactly once through its metadata log) or ``handler`` (a
     ``foreachBatch`` function) receives the rows.  Failures are raised, never swallowed.
-    ``partitions`` sets the shuffle and state partitions of a bounded run (a query restarted from
-    its checkpoint keeps the count it started with).
+    A stateful query keeps the shuffle partitions that the session has when it first runs.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -88,27 +57,14 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark_conf_get(stream, key)
-    if partitions and available_now:
-        stream.sparkSession.conf.set(key, str(partitions))
-    try:
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise RuntimeError(str(query.exception()))
-    finally:
-        if partitions and available_now:
-            stream.sparkSession.conf.set(key, previous)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
     return query
 
 
-def spark_conf_get(df: DataFrame, key: str) -> str:
-    """A setting of the session that runs ``df``."""
-    return df.sparkSession.conf.get(key)
-
-
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function committing each batch to ``path/batch_id=N`` (overwrite)."""
 
@@ -145,20 +101,20 @@ def read_sink(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
 COMPACTED_SUFFIX = "__compacted"
 
 
-def _compacted_versions(spark: SparkSession, path: str) -> list[int]:
-    """The batch ids up to which ``path`` has been compacted (one folder ``upto=M`` each)."""
-    root = f"{path}{COMPACTED_SUFFIX}"
+def numbered_folders(spark: SparkSession, root: str, name: str, complete: bool = True) -> list[int]:
+    """The numbers N of the folders ``root/name=N``, of those whose write completed by default."""
     if not path_exists(spark, root):
         return []
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    folders = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    numbers = [int(f.removeprefix(f"{name}=")) for f in folders if f.startswith(f"{name}=")]
+    return sorted(n for n in numbers if not complete or path_exists(spark, f"{root}/{name}={n}/_SUCCESS"))
+
+
+def _compacted_versions(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids up to which ``path`` has been compacted (one folder ``upto=M`` each)."""
+    return numbered_folders(spark, f"{path}{COMPACTED_SUFFIX}", "upto")
 
 
 def compact_batches(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> int | None:
@@ -168,27 +124,30 @@ def compact_batches(spark: SparkSession, path: str, schema: StructType, keys: Se
     removed, and readers switch to the new version once it is complete.  Returns M, or None when
     there is nothing to compact.
     """
-    current = read_resolved(spark, path, schema, keys, with_batch=True)
-    top = current.agg(F.max(BATCH_COLUMN)).collect()[0][0]
-    if top is None or top in _compacted_versions(spark, path):
-        return top
-    current.where(F.col(BATCH_COLUMN) <= top).write.mode("errorifexists").parquet(
+    batches = numbered_folders(spark, path, BATCH_COLUMN)
+    if not batches or batches[-1] in _compacted_versions(spark, path):
+        return batches[-1] if batches else None
+    top = batches[-1]
+    # A batch that is still being written has no part in it, nor in choosing the latest rows.
+    read_resolved(spark, path, schema, keys, with_batch=True, upto=top).write.mode("errorifexists").parquet(
         f"{path}{COMPACTED_SUFFIX}/upto={top}"
     )
     return top
 
 
 def read_resolved(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], with_batch: bool = False
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], with_batch: bool = False, upto: int | None = None
 ) -> DataFrame:
     """The latest row per key of a batch table: the newest compacted version, if any, plus the
     batches committed after it (older batch folders are pruned by their ``batch_id``)."""
     batches = read_batches(spark, path, schema)
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
     versions = _compacted_versions(spark, path)
     if versions:
-        upto = versions[-1]
+        compacted_to = versions[-1]
         full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, IntegerType())])
-        compacted = spark.read.schema(full).parquet(f"{path}{COMPACTED_SUFFIX}/upto={upto}")
-        batches = compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > F.lit(upto)))
+        compacted = spark.read.schema(full).parquet(f"{path}{COMPACTED_SUFFIX}/upto={compacted_to}")
+        batches = compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > F.lit(compacted_to)))
     latest = latest_per_key(batches, list(keys), [(BATCH_COLUMN, "desc")])
     return latest if with_batch else latest.drop(BATCH_COLUMN)
