@@ -15,14 +15,19 @@ ARROW_ROWS = 500
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table of the corpus, with Arrow batches small enough for long texts."""
+    """One table of the corpus, with settings for long texts."""
     table = read_table(spark, base_dir, name)
-    small_batches(spark)
+    tune_corpus(spark)
     return table
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Send at most ``ARROW_ROWS`` rows at a time to Python, since one row can hold a whole book."""
+def tune_corpus(spark: SparkSession) -> None:
+    """Settings for long texts.
+
+    Python gets at most ``ARROW_ROWS`` rows at a time, since one row can hold a whole book, and a
+    step's shuffle files go when it is done, not when the driver next collects its garbage.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
 
 
