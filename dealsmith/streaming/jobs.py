@@ -8,13 +8,13 @@ where it stopped, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -42,6 +42,23 @@ from dealsmith.streaming.runner import (
 ALLOWED_LATENESS = "4 hours"
 # How long de-duplication of repeated interaction writes remembers an ingestion time.
 DEDUPE_HORIZON = "10 minutes"
+# How far an event's own time may run ahead of its arrival before its clock counts as wrong.
+CLOCK_TOLERANCE = "1 hour"
+
+
+def ahead_of_arrival(time: str, arrival: str) -> Column:
+    """Whether an event is dated implausibly far after its arrival, or its arrival is unknown.
+
+    Such a time must not move a watermark: one wrong clock would make all later events late.  These
+    events are kept aside in the distinct table and counted in batch when results are read.
+    """
+    return F.coalesce(F.col(time) > F.col(arrival) + F.expr(f"INTERVAL {CLOCK_TOLERANCE}"), F.lit(True))
+
+
+def add_up(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The sums per key of tables that hold counts of different events."""
+    counts = [c for c in parts[0].columns if c not in keys]
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
@@ -173,13 +190,22 @@ def upsert_table_job(spark: SparkSession, path: str, work: str | None = None) ->
     return latest.select("name", "purchase_time", "purchased")
 
 
+DISTINCT_MESSAGES = "msg_id bigint, name string, subscribed_to array<string>, event_time timestamp, ahead boolean"
+
+
 def distinct_timed_messages_stream(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Validly timed messages, identical values once; state is bounded by the watermark."""
-    parsed = parsed_stream(stream).where("is_object").where(F.col("event_time").isNotNull())
+    """Validly timed messages, identical values once; state is bounded by the watermark.
+
+    The watermark follows ``clock``, which is null for messages dated ahead of their arrival
+    (``ahead``): they neither move it nor are late, and the few there are stay in the state.
+    """
+    timed = parsed_stream(stream).where("is_object").where(F.col("event_time").isNotNull())
+    marked = timed.withColumn("ahead", ahead_of_arrival("event_time", "arrived_at"))
     return (
-        parsed.withWatermark("event_time", lateness)
-        .dropDuplicates(["value", "event_time"])
-        .select("msg_id", "name", "subscribed_to", "event_time")
+        marked.withColumn("clock", F.when(~F.col("ahead"), F.col("event_time")))
+        .withWatermark("clock", lateness)
+        .dropDuplicates(["value", "clock"])
+        .select("msg_id", "name", "subscribed_to", "event_time", "ahead")
     )
 
 
@@ -190,20 +216,32 @@ def _distinct_messages(spark: SparkSession, path: str, root: str) -> DataFrame:
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
-def windowed_counts_stream(
-    distinct: DataFrame, length: str, slide: str | None = None, lateness: str = ALLOWED_LATENESS
-) -> DataFrame:
+def category_counts(messages: DataFrame, length: str, slide: str | None = None) -> DataFrame:
     """Events (one per listed slug) per event-time window and category."""
-    events = distinct.select("event_time", F.explode("subscribed_to").alias("category"))
+    events = messages.select("event_time", F.explode("subscribed_to").alias("category"))
     w = F.window("event_time", length, slide) if slide else F.window("event_time", length)
     return (
-        events.withWatermark("event_time", lateness)
-        .groupBy(w.alias("w"), "category")
+        events.groupBy(w.alias("w"), "category")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), "category", "count")
     )
 
 
+def windowed_counts_stream(
+    distinct: DataFrame, length: str, slide: str | None = None, lateness: str = ALLOWED_LATENESS
+) -> DataFrame:
+    """The category counts of distinct messages as they arrive, without those dated ahead."""
+    on_time = distinct.where(~F.col("ahead")).withWatermark("event_time", lateness)
+    return category_counts(on_time, length, slide)
+
+
+def _trend_counts(spark: SparkSession, root: str, window: str) -> DataFrame:
+    """The current counts under ``root``: those of the stream and of the messages dated ahead."""
+    keys = ["window_start", "category"]
+    ahead = read_sink(spark, f"{root}/distinct", DISTINCT_MESSAGES).where("ahead")
+    return add_up([read_resolved(spark, f"{root}/counts", TREND_COUNT_SCHEMA, keys), category_counts(ahead, window)], keys)
+
+
 def trending_counts_job(
     spark: SparkSession, path: str, window: str = "3 seconds", work: str | None = None
 ) -> DataFrame:
@@ -218,17 +256,7 @@ def trending_counts_job(
     run_stream(
         counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update"
     )
-    rows = read_resolved(spark, f"{root}/counts", counts.schema, ["window_start", "category"])
-    return rows.select(F.col("window_start").alias("ts"), "category", "count")
-
-
-def final_watermark(query) -> datetime | None:
-    """The event-time watermark the query's last micro-batch ran with (None before any)."""
-    progress = query.lastProgress
-    mark = (progress or {}).get("eventTime", {}).get("watermark")
-    if not mark:
-        return None
-    return datetime.strptime(mark[:19], "%Y-%m-%dT%H:%M:%S")
+    return _trend_counts(spark, root, window).select(F.col("window_start").alias("ts"), "category", "count")
 
 
 def sliding_top_categories_job(
@@ -241,43 +269,26 @@ def sliding_top_categories_job(
 ) -> DataFrame:
     """Purchases per category over trailing 30-second windows every 3 seconds, top ``k`` each.
 
-    The stream runs in append mode: a window is emitted once, when the watermark closes it, and
-    is ranked inside ``foreachBatch`` (append mode delivers a closed window with all its
-    categories together).  A bounded run ends before its last windows close; those are exactly
-    the windows ending after the final watermark, and are ranked by the same rule in batch from
-    the distinct message table, so the result covers every window exactly once.
+    The stream runs in append mode: a window's counts are emitted once, when the watermark closes
+    it.  A bounded run ends before its last windows close.  Those all start after the last closed
+    one, so only the messages since then are counted in batch, as are messages dated ahead of
+    their arrival.  Each window is ranked over all its events, however often the job restarts.
     """
     tune(spark)
     root = _work(spark, "sliding-top", work)
-    distinct = _distinct_messages(spark, path, root)
-    counts = windowed_counts_stream(distinct, length, slide)
-    order = [("count", "desc"), ("category", "asc")]
-    write_ranked = batch_writer(f"{root}/closed")
+    counts = windowed_counts_stream(_distinct_messages(spark, path, root), length, slide)
+    run_stream(counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/closed"), output_mode="append")
 
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        write_ranked(top_n_per_partition(batch, ["window_start"], order, k), batch_id)
-
-    query = run_stream(
-        counts, f"{root}/checkpoint-counts", handler=rank_closed, output_mode="append"
-    )
-    ranked_schema = StructType(list(counts.schema.fields) + [StructField("rank", IntegerType())])
-    closed = read_batches(spark, f"{root}/closed", ranked_schema).drop("batch_id")
-    mark = final_watermark(query)
-    seconds = int(length.split()[0])
-    recent = spark.read.parquet(f"{root}/distinct")
-    if mark is not None:
-        recent = recent.where(F.col("event_time") > F.lit(mark).cast("timestamp") - F.expr(f"INTERVAL {seconds} SECONDS"))
-    tail_events = recent.select("event_time", F.explode("subscribed_to").alias("category"))
-    tail = tail_events.groupBy(F.window("event_time", length, slide).alias("w"), "category").agg(
-        F.count(F.lit(1)).alias("count")
-    ).select(F.col("w.start").alias("window_start"), "category", "count")
-    if mark is not None:
-        tail = tail.where(F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS") > F.lit(mark).cast("timestamp"))
-    # A run without new data has no watermark of its own; what is closed stays closed.
-    tail = tail.join(closed.select("window_start").distinct(), "window_start", "left_anti")
-    open_windows = top_n_per_partition(tail, ["window_start"], order, k)
-    cols = ["window_start", "rank", "category", "count"]
-    return closed.select(*cols).unionByName(open_windows.select(*cols))
+    closed = read_batches(spark, f"{root}/closed", counts.schema).drop("batch_id")
+    messages = read_sink(spark, f"{root}/distinct", DISTINCT_MESSAGES)
+    last_closed = closed.agg(F.max(F.unix_micros("window_start"))).first()[0]
+    since = F.timestamp_micros(F.lit(last_closed if last_closed is not None else -(2**62)))
+    recent = messages.where(~F.col("ahead") & (F.col("event_time") > since))
+    still_open = category_counts(recent, length, slide).where(F.col("window_start") > since)
+    ahead = category_counts(messages.where("ahead"), length, slide)
+    totals = add_up([closed, still_open, ahead], ["window_start", "category"])
+    ranked = top_n_per_partition(totals, ["window_start"], [("count", "desc"), ("category", "asc")], k)
+    return ranked.select("window_start", "rank", "category", "count")
 
 
 def log_and_rejects(stream: DataFrame) -> DataFrame:
@@ -355,8 +366,9 @@ def compact_subscription_stream(spark: SparkSession, work: str) -> int | None:
 
 
 def live_trend_counts(spark: SparkSession, work: str) -> DataFrame:
-    """The live job's current trend counts: the latest compacted version plus newer batches."""
-    return read_resolved(spark, f"{work}/trends/counts", TREND_COUNT_SCHEMA, ["window_start", "category"])
+    """The live job's current trend counts: the latest compacted version plus newer batches, and
+    the messages dated ahead of their arrival."""
+    return _trend_counts(spark, f"{work}/trends", "3 seconds")
 
 
 def subscription_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
@@ -432,19 +444,17 @@ def dedupe_event_stream_job(spark: SparkSession, path: str, work: str | None = N
 
 def _distinct_interactions(spark: SparkSession, path: str, root: str) -> DataFrame:
     stream = dedupe_interactions_stream(interaction_source(spark, path))
+    stream = stream.withColumn("ahead", ahead_of_arrival("ts", "ingested_at"))
     run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct")
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
-def interaction_trend_stream(
-    distinct: DataFrame, length: str = "1 minute", lateness: str = ALLOWED_LATENESS
-) -> DataFrame:
+def interaction_counts(interactions: DataFrame, length: str = "1 minute") -> DataFrame:
     """Views, favourites and purchases per category in event-time windows."""
-    used = distinct.where(F.col("category").isNotNull() & F.col("action").isin(*ACTIONS))
+    used = interactions.where(F.col("category").isNotNull() & F.col("action").isin(*ACTIONS))
     counts = {a: F.sum(F.when(F.col("action") == a, 1).otherwise(0)).cast("bigint") for a in ACTIONS}
     return (
-        used.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", length).alias("w"), "category")
+        used.groupBy(F.window("ts", length).alias("w"), "category")
         .agg(
             counts["view"].alias("views"),
             counts["favourite"].alias("favourites"),
@@ -454,15 +464,25 @@ def interaction_trend_stream(
     )
 
 
+def interaction_trend_stream(
+    distinct: DataFrame, length: str = "1 minute", lateness: str = ALLOWED_LATENESS
+) -> DataFrame:
+    """The interaction counts as events arrive, without those dated ahead of their arrival."""
+    return interaction_counts(distinct.where(~F.col("ahead")).withWatermark("ts", lateness), length)
+
+
 def interaction_trend_stream_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     """Run the minute trend counts to the end of the available input."""
     tune(spark)
     root = _work(spark, "interaction-trends", work)
-    counts = interaction_trend_stream(_distinct_interactions(spark, path, root))
+    distinct = _distinct_interactions(spark, path, root)
+    counts = interaction_trend_stream(distinct)
     run_stream(
         counts, f"{root}/checkpoint-counts", handler=batch_writer(f"{root}/counts"), output_mode="update"
     )
-    return read_resolved(spark, f"{root}/counts", counts.schema, ["window_start", "category"])
+    keys = ["window_start", "category"]
+    ahead = interaction_counts(read_sink(spark, f"{root}/distinct", distinct.schema).where("ahead"))
+    return add_up([read_resolved(spark, f"{root}/counts", counts.schema, keys), ahead], keys)
 
 
 def affinity_stream(stream: DataFrame) -> DataFrame:

@@ -63,3 +63,40 @@ def test_a_rerun_without_new_data_repeats_no_window(spark, base_dir, tmp_path):
     first = {tuple(r) for r in live.sliding_top_categories_job(spark, path, work=work).collect()}
     again = live.sliding_top_categories_job(spark, path, work=work).collect()
     assert len(again) == len(first) and {tuple(r) for r in again} == first
+
+
+def test_a_wrong_clock_makes_no_later_message_late(spark, tmp_path):
+    landing = str(tmp_path / "topic")
+
+    def land(msg_id, stamp, arrived):
+        value = f'{{"name": "n{msg_id}", "subscribed_to": ["cafes"], "timestamp": {stamp}}}'
+        rows = spark.createDataFrame([(msg_id, 0, arrived, None, value)], "msg_id bigint, topic_partition int, arrived_at string, msg_key string, value string")
+        rows.withColumn("arrived_at", F.to_timestamp("arrived_at")).coalesce(1).write.mode("append").parquet(landing)
+
+    def counts(job, name):
+        rows = job(spark, landing, work=str(tmp_path / name)).collect()
+        return sorted((r[0].year, r["count"]) for r in rows)
+
+    land(1, 20160216120000, "2016-02-16 12:00:01")
+    land(2, 20990101000000, "2016-02-16 12:00:02")
+    for job, name in ((live.trending_counts_job, "trend"), (live.sliding_top_categories_job, "sliding")):
+        assert {y for y, _ in counts(job, name)} == {2016, 2098, 2099} - ({2098} if name == "trend" else set())
+    land(3, 20160216120001, "2016-02-16 12:00:03")
+    assert counts(live.trending_counts_job, "trend") == [(2016, 2), (2099, 1)]
+    sliding = counts(live.sliding_top_categories_job, "sliding")
+    assert sum(n for y, n in sliding if y == 2016) == 20 and sum(n for y, n in sliding if y > 2016) == 10
+
+
+def test_a_wrong_clock_makes_no_later_interaction_late(spark, tmp_path):
+    landing = str(tmp_path / "events")
+
+    def land(event_id, ts, ingested):
+        rows = spark.createDataFrame([(event_id, "u", "cafes", "view", ts, ingested)], "event_id bigint, user_name string, category string, action string, ts string, ingested_at string")
+        rows.withColumns({c: F.to_timestamp(c) for c in ("ts", "ingested_at")}).coalesce(1).write.mode("append").parquet(landing)
+
+    land(1, "2016-02-16 12:00:00", "2016-02-16 12:00:01")
+    land(2, "2099-01-01 00:00:00", "2016-02-16 12:00:02")
+    live.interaction_trend_stream_job(spark, landing, work=str(tmp_path / "work")).count()
+    land(3, "2016-02-16 12:00:02", "2016-02-16 12:00:03")
+    rows = live.interaction_trend_stream_job(spark, landing, work=str(tmp_path / "work")).collect()
+    assert sorted((r.window_start.year, r["views"]) for r in rows) == [(2016, 2), (2099, 1)]
