@@ -82,10 +82,12 @@ def affinity_tally(interactions: DataFrame, grains: tuple[str, ...] = GRAINS) ->
     per-pair marks.  Only aggregates are shuffled after the de-duplication.
     """
     events = used_interactions(interactions).select("event_id", *PAIR, "action", "ts")
-    firsts = events.where(F.col("action") == "favourite").groupBy(*PAIR).agg(
+    # Copies of an event cannot change a first or last time, so the marks need no de-duplication.
+    raw = interactions.where(F.col("category").isNotNull())
+    firsts = raw.where(F.col("action") == "favourite").groupBy(*PAIR).agg(
         F.min(event_key()).alias("first_favourite")
     )
-    purchases = events.where(F.col("action") == "purchase").join(firsts, PAIR, "inner")
+    purchases = raw.where(F.col("action") == "purchase").join(firsts, PAIR, "inner")
     promoted = (
         purchases.where(event_key() > F.col("first_favourite"))
         .groupBy(*PAIR)

@@ -161,21 +161,28 @@ def most_purchased(
     return with_labels(ranked, labels, "slug").select("rank", "slug", "label", "count")
 
 
-def labelled_lists(parsed: DataFrame, labels: DataFrame, key: str = "msg_id") -> DataFrame:
-    """Per message, ``categories_text``: the labels of its slugs in order, joined for display."""
-    slots = parsed.select(key, F.posexplode_outer("subscribed_to").alias("pos", "slug"))
-    named = with_labels(slots, labels, "slug", "name_label")
-    grouped = named.groupBy(key).agg(
-        F.array_sort(
-            F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "name_label")))
-        ).alias("_slots")
+def with_categories_text(parsed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``categories_text``: the labels of each message's slugs in order, joined for display.
+
+    The label table is small and fixed in size, so it enters as one map value and the messages are
+    labelled where they are, without a shuffle.
+    """
+    named = labels.where(F.col("slug").isNotNull() & F.col("label").isNotNull())
+    unique = named.groupBy("slug").agg(F.min("label").alias("label"))
+    lookup = unique.agg(F.map_from_entries(F.collect_list(F.struct("slug", "label"))).alias("lookup"))
+    slugs = F.filter("subscribed_to", lambda slug: slug.isNotNull())
+    names = F.transform(slugs, lambda slug: F.coalesce(F.col("_labels")[slug], slug))
+    return (
+        parsed.withColumn("_labels", lookup.scalar())
+        .withColumn("_names", names)
+        .withColumn("categories_text", join_names("_names"))
+        .drop("_labels", "_names")
     )
-    return grouped.select(key, join_names(F.col("_slots.name_label")).alias("categories_text"))
 
 
 def describe_purchases(msgs: DataFrame, labels: DataFrame) -> DataFrame:
     """Readable text of each message's categories: 'A', 'A, and B', 'A, B, and C'."""
-    return labelled_lists(messages(msgs), labels)
+    return with_categories_text(messages(msgs), labels).select("msg_id", "categories_text")
 
 
 # Our stock phrases that open a purchase message in the feed.
@@ -220,8 +227,7 @@ def purchase_feed(
     )
     recent = retain_recent(latest, as_of, ttl_seconds, time_col="event_time")
     ranked = top_k(recent, [("event_time", "desc"), ("name", "asc")], n)
-    described = ranked.join(labelled_lists(ranked, labels), "msg_id", "left")
-    return described.select(
+    return with_categories_text(ranked, labels).select(
         "rank",
         "name",
         display_time("event_time").alias("time_text"),

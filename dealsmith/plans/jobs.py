@@ -12,6 +12,7 @@ from dealsmith.config import tune, work_dir
 from dealsmith.functions.records import decode_to_table
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators import cleaning, taxonomy
+from dealsmith.operators.search import PROVIDER_DETAIL_COLUMNS
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
@@ -62,6 +63,13 @@ def catalogue_batch_job(spark: SparkSession, base: str, out_dir: str | None = No
 FOCUS = taxonomy.FOCUS_PARENTS
 
 
+def latest_merchants(deals: DataFrame) -> DataFrame:
+    """One row per merchant id, from its latest deal record."""
+    merchants = cleaning.merchant_side(deals, parse_iso("updated_at").alias("updated_ts"))
+    latest = latest_per_key(merchants, ["merchant_id"], [("updated_ts", "desc"), ("deal_id", "desc")])
+    return latest.drop("updated_ts")
+
+
 def prototype_load_job(spark: SparkSession, base: str, out_dir: str | None = None, focus: tuple = FOCUS) -> DataFrame:
     """Per focus parent: complete, distinct narrow deals, written one table per parent.
 
@@ -77,10 +85,7 @@ def prototype_load_job(spark: SparkSession, base: str, out_dir: str | None = Non
     unique = cleaning.drop_incomplete(narrow).distinct()
     unique.write.mode("errorifexists").partitionBy("category").parquet(f"{root}/deals")
     written = spark.read.schema(unique.schema).parquet(f"{root}/deals")
-    merchants = cleaning.merchant_side(flat, parse_iso("updated_at").alias("updated_ts"))
-    merchants = latest_per_key(merchants, ["merchant_id"], [("updated_ts", "desc"), ("deal_id", "desc")])
-    merchants = merchants.drop("updated_ts")
-    merchants.write.mode("errorifexists").parquet(f"{root}/merchants")
+    latest_merchants(flat).write.mode("errorifexists").parquet(f"{root}/merchants")
     log.info("merchant rows: %d", spark.read.parquet(f"{root}/merchants").count())
     counts = written.groupBy(F.col("category").alias("parent_category")).agg(F.count(F.lit(1)).alias("unique_deals"))
     parents = spark.createDataFrame([(p,) for p in focus], "parent_category string")
@@ -98,7 +103,7 @@ def page_ingest_job(spark: SparkSession, base: str, out_dir: str | None = None)
     for row in pages.page_skips(landed).collect():
         log.info("pages skipped as %s: %d", row["cause"], row["count"])
     flat = pages.flatten_deals(pages.unwrap_api_pages(landed))
-    files.write_json_lines(flat.sortWithinPartitions("category"), f"{root}/deals", partition_by=["category"])
+    files.write_by_category(flat, f"{root}/deals", mode="errorifexists")
     return flat
 
 
@@ -167,7 +172,8 @@ def catalogue_upsert_job(
 
 def serving_refresh_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Refresh every serving table from the current catalogue, computed once and written once,
-    then re-read for each view; each view is clustered by its own key.  Returns row counts."""
+    then re-read for each view; each view is clustered by its own key.  Merchants come from their
+    latest deal, providers with the merchant details of their best seller.  Returns row counts."""
     tune(spark)
     root = out_dir or work_dir(spark, "serving")
     flat = read_table(spark, base, "flat_deals")
@@ -180,13 +186,15 @@ def serving_refresh_job(spark: SparkSession, base: str, out_dir: str | None = No
         "deals_by_discount": (deals, ["discount_percentage"], ["price", "id"]),
         "deals_by_price": (deals, ["price"], [F.col("discount_percentage").desc(), "id"]),
         "merchants": (
-            deals.where(F.col("merchant_id").isNotNull() & (F.col("merchant_id") != 0)).dropDuplicates(["merchant_id"]),
+            latest_merchants(deals),
             ["merchant_id"],
             [],
         ),
         "providers_by_category": (
-            deals.select("provider_name", "parent", "number_sold").groupBy("provider_name", "parent").agg(
-                F.max("number_sold").alias("number_sold")
+            latest_per_key(
+                deals.select("provider_name", "parent", "number_sold", "id", *PROVIDER_DETAIL_COLUMNS),
+                ["provider_name", "parent"],
+                [("number_sold", "desc"), ("id", "asc")],
             ),
             ["parent"],
             [F.col("number_sold").desc(), "provider_name"],
