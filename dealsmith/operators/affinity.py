@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealsmith.operators.versions import top_n_per_partition
+from dealsmith.operators.versions import number_rows, top_n_per_partition
 
 ACTIONS = ("view", "favourite", "purchase")
 PAIR = ["user_name", "category"]
@@ -163,25 +163,9 @@ def late_event_audit(interactions: DataFrame, delay_seconds: int = 30) -> DataFr
 
 
 def dense_ids(df: DataFrame, column: str, id_col: str) -> DataFrame:
-    """Give each distinct value of ``column`` a dense integer id (0, 1, ...), on the JVM.
-
-    The distinct values are checkpointed with their partition id, so both passes see the same
-    layout; rows are numbered within their partition and shifted by the sizes of the partitions
-    before it.  Only one row per partition is gathered to compute those offsets.
-    """
-    staged = df.select(column).distinct().withColumn("_part", F.spark_partition_id()).checkpoint()
-    numbered = staged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - F.lit(1)
-    )
-    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    # One row per partition: the broadcast is bounded by the partition count.
-    return numbered.join(F.broadcast(offsets), "_part").select(
-        column, (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col)
-    )
+    """Give each distinct value of ``column`` a dense integer id (0, 1, ...), on the JVM."""
+    numbered = number_rows(df.select(column).distinct(), [column], id_col)
+    return numbered.withColumn(id_col, F.col(id_col) - F.lit(1))
 
 
 def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8, seed: int = 7) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsmith.functions.text import discount_text, price_text, strip_html
@@ -21,6 +21,7 @@ from dealsmith.operators.taxonomy import (
 from dealsmith.operators.versions import (
     current_deals,
     latest_per_key,
+    number_rows,
     top_k,
     top_n_per_partition,
 )
@@ -164,14 +165,8 @@ def providers_by_category(flat: DataFrame, slug: str = "gadget_audio") -> DataFr
     )
     in_slug = zero_missing(current.where(F.col("sub_category") == F.lit(slug)), "number_sold")
     best = latest_per_key(in_slug, ["provider_name"], [("number_sold", "desc"), ("id", "asc")])
-    ranked = best.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.orderBy(
-                F.col("number_sold").desc(), F.col("provider_name").asc_nulls_last(), F.col("id").asc()
-            )
-        ),
-    )
+    order = [F.col("number_sold").desc(), F.col("provider_name").asc_nulls_last(), F.col("id").asc()]
+    ranked = number_rows(best.repartitionByRange(*order), order)
     return ranked.select("rank", "provider_name", "number_sold", *PROVIDER_DETAIL_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealsmith.config import checkpoint_root
 from dealsmith.functions.times import parse_iso
 
 # Version order of deal records: latest update first, then the lower price, the higher sales
@@ -75,6 +76,24 @@ def top_k(df: DataFrame, order: Sequence, k: int, rank_col: str = "rank") -> Dat
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*ordering)))
 
 
+def number_rows(df: DataFrame, order: Sequence, number_col: str = "rank") -> DataFrame:
+    """All rows numbered 1..n, partition after partition and in ``order`` within each.
+
+    Range-partition the rows by the same order first for a rank over the whole table.  They are
+    checkpointed with their partition id, so that both passes see one layout; only one row per
+    partition goes through a single task, to find where each partition's numbers start.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = df.withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
+    )
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*_order(order)))
+    numbered = staged.withColumn("_place", place).join(F.broadcast(starts), "_part")
+    return numbered.withColumn(number_col, (F.col("_start") + F.col("_place")).cast("int")).drop("_part", "_start", "_place")
+
+
 def current_deals(flat: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current version of every deal id.
 

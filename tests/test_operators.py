@@ -104,6 +104,15 @@ def test_search_by_price_cap(spark):
     assert [(r["id"], r["price_text"]) for r in got] == [(1, "$4.00"), (2, "$10.00")]
 
 
+def test_rows_are_numbered_across_partitions(spark):
+    from dealsmith.operators.versions import number_rows
+
+    rows = spark.range(1000).select(((F.col("id") * 7919) % 1000).alias("v"))
+    got = number_rows(rows.repartitionByRange(7, "v"), ["v"]).collect()
+    assert len(got) == 1000 and all(r["rank"] == r["v"] + 1 for r in got)
+    assert number_rows(rows.where("v < 0"), ["v"]).count() == 0
+
+
 def test_providers_best_seller_first(spark):
     rows = [{"id": 1, "sub_category": "gadget_audio", "provider_name": "A", "number_sold": 9},
             {"id": 2, "sub_category": "gadget_audio", "provider_name": "B", "number_sold": 100},

@@ -83,6 +83,11 @@ def test_hot_keys_are_combined_map_side(spark, base_dir, job, partial):
     assert partial in text, text
 
 
+def test_labelling_purchases_shuffles_no_message(spark, base_dir):
+    text = plan_text(events.describe_purchases(spark, base_dir))
+    assert "hashpartitioning(msg_id" not in text and "Join" not in text
+
+
 def test_taxonomy_joins_are_broadcast(spark, base_dir):
     text = plan_text(catalogue.category_price_summary(spark, base_dir))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
