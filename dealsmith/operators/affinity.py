@@ -10,10 +10,13 @@ or category is.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealsmith.operators.versions import number_rows, top_n_per_partition
+from dealsmith.config import checkpoint_root
+from dealsmith.operators.versions import number_rows
 
 ACTIONS = ("view", "favourite", "purchase")
 PAIR = ["user_name", "category"]
@@ -168,16 +171,17 @@ def dense_ids(df: DataFrame, column: str, id_col: str) -> DataFrame:
     return numbered.withColumn(id_col, F.col(id_col) - F.lit(1))
 
 
-def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8, seed: int = 7) -> DataFrame:
+def category_recommendations(
+    interactions: DataFrame, k: int = 5, rank: int = 8, seed: int = 7, users: DataFrame | None = None
+) -> DataFrame:
     """Categories each user has not engaged with yet, from implicit-feedback ALS on affinity.
 
     The model is trained on the affinity scores; recommendations exclude every category the user
-    already has a score for.  Output: user_name, rank, category, score.
+    already has a score for.  ``users`` (``user_name``) limits who gets any.  Output: user_name, rank,
+    category, score.
     """
     from pyspark.ml.recommendation import ALS
 
-    from dealsmith.config import checkpoint_root
-
     checkpoint_root(interactions.sparkSession)
     # Scores and their indexed form feed several jobs (ids, training, exclusion); checkpointing
     # them to the shared folder computes each once and cuts the lineage.
@@ -195,14 +199,54 @@ def category_recommendations(interactions: DataFrame, k: int = 5, rank: int = 8,
         maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop",
     )
     model = als.fit(indexed)
-    # Every category is scored for every user (categories are bounded by the taxonomy), so
-    # dropping the engaged ones never leaves a user short of k fresh ones that exist.
-    n_categories = cat_ids.count()
-    recs = model.recommendForAllUsers(n_categories).select("u", F.explode("recommendations").alias("r"))
-    recs = recs.select("u", F.col("r.c").alias("c"), F.col("r.rating").alias("score"))
-    fresh = recs.join(indexed.select("u", "c"), ["u", "c"], "left_anti")
-    ranked = top_n_per_partition(fresh, ["u"], [("score", "desc"), ("c", "asc")], k)
+    # A user's best categories, k more than anyone is engaged with, always hold k fresh ones if there
+    # are so many.  The engaged ones leave the user's own list before it becomes rows.
+    engaged = indexed.groupBy("u").agg(F.collect_list("c").alias("engaged"))
+    depth = k + (engaged.agg(F.max(F.size("engaged"))).first()[0] or 0)
+    asked = user_ids.join(users, "user_name", "left_semi") if users is not None else user_ids
+    best = model.recommendForUserSubset(asked.select("u"), depth).join(engaged, "u")
+    fresh = F.filter("recommendations", lambda r: ~F.array_contains("engaged", r["c"]))
+    ordered = F.sort_array(F.transform(fresh, lambda r: F.struct((-r["rating"]).alias("cost"), r["c"].alias("c"))))
     return (
-        ranked.join(user_ids, "u").join(cat_ids, "c")
+        best.select("u", F.posexplode(F.slice(ordered, 1, k)).alias("pos", "r"))
+        .select("u", (F.col("pos") + 1).alias("rank"), "r.c", (-F.col("r.cost")).alias("score"))
+        .join(user_ids, "u")
+        .join(cat_ids, "c")
         .select("user_name", "rank", "category", "score")
     )
+
+
+def recommendation_backtest(interactions: DataFrame, cut: datetime, k: int = 5) -> DataFrame:
+    """How many users take up a category that was recommended to them from their history alone.
+
+    Events before ``cut`` are history.  Users who later turn to a category new to them test two models:
+    the collaborative one, and one that names the categories with the most users.  Output: model,
+    users, hits, hit_rate (null without users).
+    """
+    checkpoint_root(interactions.sparkSession)
+    used = interactions.where(F.col("category").isNotNull() & F.col("action").isin(*ACTIONS))
+    before = F.col("ts") < F.lit(cut)
+    pairs = used.groupBy(*PAIR).agg(F.max(before).alias("known"))
+    known = F.collect_list(F.when(F.col("known"), F.col("category")))
+    new = F.collect_list(F.when(~F.col("known"), F.col("category")))
+    per_user = pairs.groupBy("user_name").agg(known.alias("known"), new.alias("new"))
+    tests = per_user.where((F.size("known") > 0) & (F.size("new") > 0)).checkpoint()
+    users = tests.count()
+
+    # One list of all categories, whose number the taxonomy bounds.
+    sizes = pairs.where("known").groupBy("category").agg((-F.count(F.lit(1))).alias("cost"))
+    ranking = sizes.agg(F.sort_array(F.collect_list(F.struct("cost", "category"))).alias("ranking"))
+    popular = F.filter(F.col("ranking.category"), lambda c: ~F.array_contains("known", c))
+    hit = F.arrays_overlap(F.slice(popular, 1, k), "new")
+    results = [tests.withColumn("ranking", ranking.scalar()).agg(F.count_if(hit).alias("hits"))]
+    if users:
+        advice = category_recommendations(used.where(before), k, users=tests)
+        taken = advice.join(tests.select("user_name", F.explode("new").alias("category")), PAIR, "left_semi")
+        results.append(taken.select("user_name").distinct().agg(F.count(F.lit(1)).alias("hits")))
+    else:
+        results.append(results[0])
+    rows = [r.withColumn("model", F.lit(m)) for m, r in zip(("popular", "collaborative"), results)]
+    total = F.lit(users).cast("bigint")
+    return rows[0].unionByName(rows[1]).select(
+        "model", total.alias("users"), "hits", F.when(total > 0, F.col("hits") / total).alias("hit_rate")
+    )

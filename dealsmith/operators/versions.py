@@ -130,3 +130,22 @@ def price_changes(flat: DataFrame) -> DataFrame:
         "new_price",
         F.when(F.col("old_price") != 0, (F.col("new_price") - F.col("old_price")) / F.col("old_price")).alias("change"),
     )
+
+
+def discount_reality(flat: DataFrame) -> DataFrame:
+    """Each current deal's claimed discount beside the fall from its own highest price ever.
+
+    Deals without a price above 0 or a claimed discount are left out.  ``real_discount`` is 0 for a
+    price that never was higher, so a large claim next to it is made up.
+    """
+    highest = flat.groupBy("id").agg(F.max("price").alias("highest_price"))
+    current = current_deals(flat, ["id", "provider_name", "price", "discount_percentage"])
+    claimed = current.where((F.col("price") > 0) & F.col("discount_percentage").isNotNull())
+    return claimed.join(highest, "id").select(
+        "id",
+        "provider_name",
+        "price",
+        "highest_price",
+        F.col("discount_percentage").alias("claimed_discount"),
+        (1 - F.col("price") / F.col("highest_price")).alias("real_discount"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealsmith.config import work_dir
 from dealsmith.operators import catalogue as cat
 from dealsmith.operators import cleaning, search, taxonomy
-from dealsmith.operators.versions import current_deals
+from dealsmith.operators.versions import current_deals, discount_reality
 from dealsmith.sources import files, pages
 from dealsmith.tables import read_table
 
@@ -349,3 +349,8 @@ def provider_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFra
 def expiring_soon(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     """Current deals expiring within ``days`` of the catalogue's reference time, for display."""
     return search.expiring_soon(_flat(spark, base), None, days)
+
+
+def discount_reality_check(spark: SparkSession, base: str) -> DataFrame:
+    """Claimed discounts of current deals beside the price drops that their history shows."""
+    return discount_reality(_flat(spark, base))

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsmith.config import work_dir
-from dealsmith.operators import affinity, subscriptions as subs, users
+from dealsmith.operators import affinity, offers, subscriptions as subs, users
 from dealsmith.operators.alerts import deal_alerts as alerts_for
 from dealsmith.operators.alerts import new_deals as deals_of_period
 from dealsmith.streaming import jobs as live
+from dealsmith.streaming import merged_trends, sessions
 from dealsmith.tables import read_table, table_path
 
 AS_OF = subs.DEFAULT_AS_OF
@@ -159,6 +160,11 @@ def archive_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return live.archive_stream_job(spark, table_path(base, "subscription_msgs"))
 
 
+def trend_merge_job(spark: SparkSession, base: str, cut: datetime = merged_trends.CUT) -> DataFrame:
+    """Hourly category totals from a batch view and a live view of later messages."""
+    return merged_trends.trend_merge_job(spark, table_path(base, "subscription_msgs"), cut)
+
+
 # --- interactions ---------------------------------------------------------------------------
 
 
@@ -203,6 +209,21 @@ def category_recommendations(spark: SparkSession, base: str, k: int = 5) -> Data
     return affinity.category_recommendations(_interactions(spark, base), k)
 
 
+def recommendation_backtest(spark: SparkSession, base: str, cut: datetime = AS_OF, k: int = 5) -> DataFrame:
+    """The recommender against the most popular categories, on later behaviour."""
+    return affinity.recommendation_backtest(_interactions(spark, base), cut, k)
+
+
+def personal_offers_job(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Every user's feed of the current deals that fit their categories best."""
+    return offers.personal_offers(_interactions(spark, base), read_table(spark, base, "flat_deals"), n)
+
+
+def session_stream_job(spark: SparkSession, base: str, gap_seconds: int = sessions.GAP_SECONDS) -> DataFrame:
+    """User visits and what each led to, as a stream."""
+    return sessions.session_stream_job(spark, table_path(base, "interactions"), gap_seconds)
+
+
 def dedupe_event_stream(spark: SparkSession, base: str) -> DataFrame:
     """The interaction stream without repeated writes."""
     return live.dedupe_event_stream_job(spark, table_path(base, "interactions"))
@@ -229,3 +250,8 @@ def user_join_times(spark: SparkSession, base: str) -> DataFrame:
 def user_locations(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The first users by name with join time and coordinates."""
     return users.user_locations(read_table(spark, base, "user_profiles"), n)
+
+
+def nearest_merchants(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """The merchants with current deals nearest to each user."""
+    return offers.nearest_merchants(read_table(spark, base, "user_profiles"), read_table(spark, base, "flat_deals"), n)

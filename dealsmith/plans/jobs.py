@@ -13,6 +13,7 @@ from dealsmith.functions.records import decode_to_table
 from dealsmith.functions.times import parse_iso
 from dealsmith.operators import cleaning, taxonomy
 from dealsmith.operators.search import PROVIDER_DETAIL_COLUMNS
+from dealsmith.operators.search_index import deals_to_write, index_actions
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
@@ -209,3 +210,25 @@ def serving_refresh_job(spark: SparkSession, base: str, out_dir: str | None = No
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def crawl_audit_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Audit the page crawl per category, and write the list of unreadable pages to fetch again."""
+    landed = read_table(spark, base, "api_pages")
+    root = out_dir or work_dir(spark, "crawl-audit")
+    pages.unreadable_pages(landed).write.mode("errorifexists").parquet(f"{root}/fetch-again")
+    return pages.crawl_audit(landed)
+
+
+def search_index_sync_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The actions that bring both search indexes in step with the current deals.
+
+    The deals that are added or replace an entry are written as JSON messages.
+    """
+    flat = read_table(spark, base, "flat_deals")
+    root = out_dir or work_dir(spark, "index-sync")
+    hits = decode_to_table(read_table(spark, base, "search_hits"), "message", f"{root}/decoded")
+    index_actions(flat, hits).write.mode("errorifexists").parquet(f"{root}/actions")
+    actions = spark.read.parquet(f"{root}/actions")
+    files.publish_json(deals_to_write(flat, actions), f"{root}/messages")
+    return actions.select("action", "hit_id", "id")

@@ -23,6 +23,13 @@ def page_deals(pages: DataFrame, body_col: str = "body") -> DataFrame:
     return pages.withColumn("deals_raw", F.when(is_json_object(F.col(body_col)), parsed.getField("deals")))
 
 
+def deal_text(entry: str) -> Column:
+    """The JSON text of an entry's deal; null if the deal is absent or has no keys."""
+    raw = F.from_json(F.col(entry), API_ENTRY).getField("deal")
+    present = F.btrim(raw, F.lit(" \t\n\r")).startswith("{") & (F.regexp_replace(raw, r"\s", "") != "{}")
+    return F.when(present, raw)
+
+
 def unwrap_api_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per present, non-empty deal entry: ``pos`` (0-based, skips keep positions), ``deal``."""
     staged = page_deals(pages, body_col)
@@ -30,17 +37,69 @@ def unwrap_api_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
         *[c for c in pages.columns if c != body_col],
         F.posexplode("deals_raw").alias("pos", "_entry"),
     )
-    raw_deal = F.from_json(F.col("_entry"), API_ENTRY).getField("deal")
-    deal_text = F.btrim(raw_deal, F.lit(" \t\n\r"))
-    present = deal_text.startswith("{") & (F.regexp_replace(deal_text, r"\s", "") != "{}")
     return (
-        entries.withColumn("_deal_text", raw_deal)
-        .where(F.coalesce(present, F.lit(False)))
+        entries.withColumn("_deal_text", deal_text("_entry"))
+        .where(F.col("_deal_text").isNotNull())
         .withColumn("deal", F.from_json(F.col("_deal_text"), API_DEAL))
         .drop("_entry", "_deal_text")
     )
 
 
+def crawl_audit(pages: DataFrame) -> DataFrame:
+    """Per requested category: pages, unreadable ones, repeated and expired entries, missing deals.
+
+    Pages shift while they are crawled, so a deal can come twice and another never.  The highest
+    reported total less the distinct deals says how many are missing.  Each page is parsed once;
+    sums per category and deal id are taken first, so a large category is no burden on one task.
+    """
+    total = F.from_json("body", API_PAGE).getField("query").getField("total")
+    readable = F.col("deals_raw").isNotNull()
+    entries = page_deals(pages).select(
+        "category_slug", "fetched_at", F.when(readable, total).alias("total"), readable.alias("readable"),
+        F.posexplode_outer("deals_raw").alias("pos", "_entry"),
+    )
+    deal = F.from_json(deal_text("_entry"), "id bigint, expires_at string")
+    # A page's own facts count on its first row only.
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    per_deal = (
+        entries.withColumn("deal", deal)
+        .groupBy("category_slug", F.col("deal.id").alias("id"))
+        .agg(
+            F.count_if(first).alias("pages"),
+            F.count_if(first & ~F.col("readable")).alias("unreadable_pages"),
+            F.count("deal").alias("entries"),
+            F.count_if(parse_iso("deal.expires_at") <= F.col("fetched_at")).alias("expired_entries"),
+            F.min("total").alias("lowest_total"),
+            F.max("total").alias("highest_total"),
+        )
+    )
+    sums = {c: F.sum(c).alias(c) for c in ("pages", "unreadable_pages", "entries", "expired_entries")}
+    with_id = F.coalesce(F.sum(F.when(F.col("id").isNotNull(), F.col("entries"))), F.lit(0))
+    return (
+        per_deal.groupBy("category_slug")
+        .agg(
+            sums["pages"], sums["unreadable_pages"], sums["entries"],
+            F.count("id").alias("distinct_deals"),
+            (with_id - F.count("id")).alias("repeated_entries"),
+            sums["expired_entries"],
+            F.min("lowest_total").alias("lowest_total"),
+            F.max("highest_total").alias("highest_total"),
+        )
+        .withColumn(
+            "missing_deals",
+            F.when(
+                F.col("highest_total").isNotNull(),
+                F.greatest(F.col("highest_total") - F.col("distinct_deals"), F.lit(0)),
+            ),
+        )
+    )
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The pages to fetch again, as their body has no list of deals."""
+    return page_deals(pages).where(F.col("deals_raw").isNull()).select("page_id", "category_slug", "page_num", "fetched_at")
+
+
 def page_skips(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """Pages that yield no deals, counted by cause: ``unreadable`` or ``empty``."""
     staged = page_deals(pages, body_col)
