@@ -23,6 +23,9 @@ PAIR = ["user_name", "category"]
 # Tally grains, finest first: each is a UTC-aligned unit of ``date_trunc``.
 GRAINS = ("minute", "hour")
 
+# The base-2 logarithm of the number of buckets in a distinct-count sketch.
+SKETCH_SIZE = 18
+
 # Levels in tenths, so sums stay exact: 0.1, 0.5 and 1.0.
 LEVEL_ANY, LEVEL_FAVOURITE, LEVEL_PURCHASE = 1, 5, 10
 
@@ -140,14 +143,20 @@ def category_user_index(interactions: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_categories(interactions: DataFrame, share: float = 0.05) -> DataFrame:
-    """Categories holding at least ``share`` of all counted interactions, with their counts.
+    """Categories holding about ``share`` of all distinct interactions, with estimated counts.
 
-    Counts are exact (combined map-side per category), which is within any allowed error.
+    Each task sums up its events in one sketch per category, which counts copies of an event once;
+    only the sketches are shuffled.  Their standard error is 0.2% of a count.  Categories from one
+    percent below the share on are listed, so that none is missed by its error.
     """
-    events = interactions.where(F.col("category").isNotNull()).dropDuplicates(["event_id"])
-    counts = events.groupBy("category").agg(F.count(F.lit(1)).alias("est_count"))
+    sketch = F.hll_sketch_agg("event_id", F.lit(SKETCH_SIZE))
+    counts = (
+        interactions.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("est_count"))
+    )
     with_total = counts.withColumn("_total", F.sum("est_count").over(Window.partitionBy()))
-    return with_total.where(F.col("est_count") >= F.lit(share) * F.col("_total")).select(
+    return with_total.where(F.col("est_count") >= F.lit(0.99 * share) * F.col("_total")).select(
         "category", "est_count"
     )
 

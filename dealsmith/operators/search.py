@@ -48,11 +48,14 @@ def offers(flat: DataFrame) -> DataFrame:
 def attach_text(winners: DataFrame, flat: DataFrame) -> DataFrame:
     """Fetch the HTML columns of the winning versions and reduce them to text.
 
-    The winners are few (a top-k), so they are broadcast against a scan of the text columns; the
-    version is matched on its identity and resolved once more among exact ties.
+    The winners are few (a top-k), so they are fetched first and their ids go into the scan of the
+    text columns as a filter, which skips the files and row groups without them.  The version is
+    matched on its identity and resolved once more among exact ties.
     """
     keys = ["id", "updated_at", "title"]
-    text = flat.select(
+    rows = winners.collect()
+    winners = winners.sparkSession.createDataFrame(rows, winners.schema)
+    text = flat.where(F.col("id").isin([r["id"] for r in rows])).select(
         *keys, "price", "number_sold", "sub_category", "discount_percentage", "description", "fine_print"
     )
     picked = winners.select(*keys).distinct()

@@ -8,7 +8,7 @@ from importlib import resources
 
 
 # Queries whose SQL states the exact values that the query estimates within a stated error.
-ESTIMATED = ("approx_distinct_subscribers",)
+ESTIMATED = ("approx_distinct_subscribers", "heavy_hitter_categories")
 
 
 def oracle_queries() -> dict[str, str]:

@@ -55,10 +55,12 @@ def read_event_stream(
     schema: StructType | None = None,
     topic: str = "user_subscription",
     options: dict | None = None,
-    partitions: int = TOPIC_PARTITIONS,
+    partitions: int | None = TOPIC_PARTITIONS,
 ) -> DataFrame:
     """Subscribe to the subscription topic from its earliest offsets, as text messages.
 
+    ``partitions`` names the topic's partitions one by one; None takes however many there are.
+
     With ``fmt='kafka'`` ``source`` is the bootstrap servers; otherwise it is a folder (or file)
     of landed messages.  Either way the result has ``msg_id``, ``topic_partition``,
     ``arrived_at`` and ``value``; message keys are not exposed.
@@ -68,7 +70,7 @@ def read_event_stream(
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source)
             .option("subscribe", topic)
-            .option("startingOffsets", earliest_offsets(topic, partitions))
+            .option("startingOffsets", earliest_offsets(topic, partitions) if partitions else "earliest")
             .options(**(options or {}))
             .load()
         )

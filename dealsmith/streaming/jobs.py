@@ -420,7 +420,7 @@ def interaction_source(spark: SparkSession, path: str) -> DataFrame:
     if SOURCE_FORMAT["format"] == "kafka":
         raw = read_event_stream(
             spark, path, fmt="kafka", topic=SOURCE_OPTIONS.get("interactions_topic", "interactions"),
-            options={k: v for k, v in SOURCE_OPTIONS.items() if k != "interactions_topic"},
+            options={k: v for k, v in SOURCE_OPTIONS.items() if k != "interactions_topic"}, partitions=None,
         )
         return raw.select(F.from_json("value", INTERACTION_SCHEMA).alias("e")).select("e.*")
     return read_file_stream(spark, path, _stored_schema(spark, path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from dealsmith.operators import search
 from dealsmith.plans import catalogue, events
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -53,9 +54,22 @@ def test_rank_limits_run_before_the_shuffle(spark, base_dir):
     assert "WindowGroupLimit [sub_category" in text and "Partial" in text
 
 
-def test_searches_take_top_k_before_numbering(spark, base_dir):
+def test_searches_take_top_k_before_numbering(spark, base_dir, monkeypatch):
+    found, attach = [], search.attach_text
+    monkeypatch.setattr(search, "attach_text", lambda winners, flat: found.append(winners) or attach(winners, flat))
+    catalogue.search_by_price(spark, base_dir)
+    assert "TakeOrderedAndProject(limit=10" in plan_text(found[0])
+
+
+def test_searches_push_the_winning_ids_to_the_scan_of_texts(spark, base_dir):
     text = plan_text(catalogue.search_by_price(spark, base_dir))
-    assert "TakeOrderedAndProject(limit=10" in text
+    scans = [line for line in text.splitlines() if "FileScan" in line and "description" in line]
+    assert scans and all("In(id, [" in line for line in scans), text
+
+
+def test_heavy_hitters_shuffle_sketches_only(spark, base_dir):
+    text = plan_text(events.heavy_hitter_categories(spark, base_dir))
+    assert "hashpartitioning(category" in text and "hashpartitioning(event_id" not in text
 
 
 def test_affinity_scores_aggregate_map_side(spark, base_dir):

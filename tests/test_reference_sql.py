@@ -8,7 +8,7 @@ from dealsmith.plans import catalogue, events, jobs, oracle_queries
 from tests.compare import as_bag, bag_diff, spark_rows
 
 # Queries whose SQL states exact counts where the query may estimate within a stated error.
-ESTIMATED = {"approx_distinct_subscribers": 0.05}
+ESTIMATED = {"approx_distinct_subscribers": 0.05, "heavy_hitter_categories": 0.01}
 
 
 def plan_for(name):
