@@ -12,8 +12,8 @@ of two documents with the same smallest hash lie in windows with the same signat
    task, not once a document.
 3. Ties between two documents that overlap at about the same offset are joined to candidate
    passages; at least ``ENOUGH`` hash functions must agree.
-4. The shingles of both sides are fetched and compared.  A passage is the stretch in which the share
-   of common shingles stays high, and it counts if the Jaccard similarity is high enough.
+4. The shingles of both sides are fetched and compared.  A passage begins and ends with common
+   shingles, and it counts if it is long enough and the Jaccard similarity is high enough.
 
 Shingles are five lower-cased words.  Hashes alone decide no passage; they only propose them.
 """
@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsmith.llm.common import saved, whole_text
-from dealsmith.llm.toxicity import segments
 
 SHINGLE = 5
 PASSAGE_WORDS = 50
@@ -189,37 +188,61 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(arrays, ["doc", "low", "high", "hashes"])
 
 
+def places(mine: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``mine`` are in ``other``, and where: of several places the one nearest to the usual offset."""
+    bits = np.uint64(32)
+    known = np.sort((other.astype(np.uint64) << bits) + np.arange(len(other), dtype=np.uint64))
+
+    def nearest(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        wanted = (mine.astype(np.uint64) << bits) + np.clip(targets, 0, len(other)).astype(np.uint64)
+        after = np.searchsorted(known, wanted)
+        sides = [known[np.clip(after - i, 0, len(known) - 1)] for i in (0, 1)]
+        at = [(x & np.uint64(0xFFFFFFFF)).astype(np.int64) for x in sides]
+        far = [np.where(x >> bits == mine, np.abs(y - targets), 1 << 40) for x, y in zip(sides, at)]
+        return np.minimum(*far) < 1 << 40, np.where(far[0] < far[1], *at)
+
+    index = np.arange(len(mine))
+    shared, first = nearest(np.zeros(len(mine), np.int64))
+    _, last = nearest(np.full(len(mine), len(other)))
+    # Shingles that occur once there tell the offset for those after them.
+    sure = np.flatnonzero(shared & (first == last))
+    if not len(sure):
+        return shared, nearest(index)[1]
+    before = sure[np.maximum(np.searchsorted(sure, index, side="right") - 1, 0)]
+    return shared, nearest(index + first[before] - before)[1]
+
+
 def common_stretches(mine: np.ndarray, other: np.ndarray, width: int, similarity: float) -> Iterator[tuple[int, int, float]]:
     """``(start, end, likeness)`` of the stretches of ``mine`` that ``other`` has nearly alike.
 
-    Stretches are segments in which shared shingles count 1 and the others a price.  The first price
-    suits passages with a single change; where the whole is not alike enough, the higher price finds
-    the parts that are.
+    Every ``width`` shingles in a row that begin and end with shared ones and are similar enough make
+    a passage, wherever the change in them is.  Overlapping ones are joined as long as the whole
+    stays similar enough; what goes beyond that is in a further stretch, which may overlap.
     """
-    order = np.argsort(other, kind="stable")
-    where = order[np.minimum(np.searchsorted(other, mine, sorter=order), len(other) - 1)]
-    shared = other[where] == mine
-
-    def alike(start: int, end: int) -> float:
-        """Jaccard similarity to the part of ``other`` at the usual offset."""
-        at = start + np.flatnonzero(shared[start:end])
-        offset = where[at] - at
-        theirs = where[at][np.abs(offset - np.median(offset)) <= SHIFT]
-        if not len(theirs):
-            return 0.0
-        a, b = set(mine[start:end].tolist()), set(other[theirs.min() : theirs.max() + 1].tolist())
-        return len(a & b) / len(a | b)
-
-    price = similarity / (1 - similarity)
-    for start, end, _ in segments(np.where(shared, 1.0, -price)):
-        if end - start < width:
-            continue
-        if (likeness := alike(start, end)) >= similarity:
-            yield start, end, likeness
-            continue
-        for low, high, _ in segments(np.where(shared[start:end], 1.0, -2 * price)):
-            if high - low >= width and (likeness := alike(start + low, start + high)) >= similarity:
-                yield start + low, start + high, likeness
+    if len(mine) < width:
+        return
+    shared, where = places(mine, other)
+    total = np.concatenate([[0], np.cumsum(shared)])
+
+    def alike(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Jaccard similarity to the part of ``other`` between the same ends, repeated shingles counted."""
+        theirs = np.abs(where[end - 1] - where[start]) + 1
+        common = np.minimum(total[end] - total[start], theirs)
+        return common / (end - start + theirs - common)
+
+    starts = np.flatnonzero(shared[: len(mine) - width + 1] & shared[width - 1 :])
+    starts = starts[alike(starts, starts + width) >= similarity]
+    # Word for word the same text around both ends belongs to the passage too.
+    turns = np.flatnonzero(~(shared[1:] & shared[:-1] & (np.diff(where) == 1))) + 1
+    turns = np.concatenate([[0], turns, [len(mine)]])
+    for group in np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1):
+        while len(group):
+            start = turns[np.searchsorted(turns, group[0], side="right") - 1]
+            ends = turns[np.searchsorted(turns, group + width)]
+            likeness = alike(start, ends)
+            last = max(np.flatnonzero(likeness >= similarity), default=0)
+            yield int(start), int(ends[last]), float(likeness[last])
+            group = group[group + width > ends[last]]
 
 
 def verify(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> Iterator[pa.RecordBatch]:

@@ -238,6 +238,19 @@ def test_compact_windows_equal_brute_force():
         assert list(zip(*(x.tolist() for x in passages.compact_windows(hashes, width)))) == expected
 
 
+@pytest.mark.parametrize("length", [50, 55, 60, 70, 74, 120])
+def test_a_changed_word_hides_no_passage_wherever_it_is(length):
+    words, width = passages.WordHashes(), 50 - passages.SHINGLE + 1
+    fresh = lambda name, n: [f"{name}{i}" for i in range(n)]
+    passage = fresh("same", length)
+    other = passages.opening_hashes(" ".join(fresh("before", 30) + passage + fresh("after", 30)), words).astype("<u4")
+    for at in range(5, length - 5):
+        text = fresh("left", 20) + passage[:at] + ["changed"] + passage[at + 1 :] + fresh("right", 20)
+        mine = passages.opening_hashes(" ".join(text), words).astype("<u4")
+        found = [(s, e + passages.SHINGLE - 1) for s, e, _ in passages.common_stretches(mine, other, width, 0.8)]
+        assert found == [(20, 20 + length)], at
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     random.seed(6)
     fresh = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
