@@ -1,17 +1,17 @@
 """Near-duplicate passages across documents, found with compact windows.
 
-Under one hash function, all stretches of a text whose smallest shingle hash is the one at position c
-form a compact window: they start after the last smaller hash before c and end before the next one
-after it.  These bounds are the subtree of c in the Cartesian tree of the hashes.  Only windows wide
-enough for a passage matter, and those are few: about two for every passage length of text.  Stretches
-of two documents with the same smallest hash lie in windows with the same signature.
-
-1. Every document sends its windows under ``HASHES`` hash functions, keyed by signature.
-2. In every group of equal signatures each window is tied to the one of the smallest document, never
-   all to all.  A task ties what it has seen itself, so a passage that is everywhere is sent once a
-   task, not once a document.
-3. Ties between two documents that overlap at about the same offset are joined to candidate
-   passages; at least ``ENOUGH`` hash functions must agree.
+A changed, added or missing word costs a passage up to five shingles, so one that is similar enough
+still has a run of shingles word for word: 21 in a row for 50 words at a similarity of 0.8.
+
+Under a hash function, all stretches of a text whose smallest hash is the one at position c form a
+compact window.  Hashed are runs of half that length, and windows count from the other half on: every
+run of the full length then has such a centre, and it is the same in both documents.  No passage is
+left to chance.
+
+1. Every document sends the centres of its windows, keyed by their hash, the signature.
+2. In every group of equal signatures each centre is tied to one of the smallest document, never all
+   to all.
+3. Ties between two documents that overlap at about the same offset are joined to candidate passages.
 4. The shingles of both sides are fetched and compared.  A passage begins and ends with common
    shingles, and it counts if it is long enough and the Jaccard similarity is high enough.
 
@@ -20,6 +20,7 @@ Shingles are five lower-cased words.  Hashes alone decide no passage; they only
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -29,20 +30,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealsmith.llm.common import saved, whole_text
+from dealsmith.config import work_dir
+from dealsmith.llm.common import saved
 
 SHINGLE = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-HASHES = 4
-ENOUGH = 2
 SHIFT = 16
 SECTION = 1 << 20
 TABLE_SIZE = 300_000
-SEEN_SIZE = 200_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-SIDE = "{0}doc bigint, {0}at int, {0}start int, {0}end int"
-TIES = f"signature bigint, hash int, {SIDE.format('')}, {SIDE.format('other_')}"
 WORD = re.compile(r"\S+")
 
 
@@ -100,75 +97,66 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return at, start, end
 
 
-def signatures(hashes: np.ndarray, number: int) -> np.ndarray:
-    """The values of hash function ``number`` for shingle hashes."""
-    seed = np.uint64((number + 1) * int(GOLDEN) % (1 << 64))
-    mixed = (hashes ^ seed) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ mixed >> np.uint64(32)) * GOLDEN
+def common_run(width: int, similarity: float) -> int:
+    """How many shingles in a row two similar stretches of ``width`` have in common at least."""
+    common = math.ceil(2 * width * similarity / (1 + similarity))
+    changes = (width - common) // (SHINGLE - 1)
+    return math.ceil(common / (changes + 1))
 
 
-def document_windows(text: str, words: WordHashes, width: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """``(signature, hash number, at, start, end)`` of a text's windows, section by section."""
-    hashes = shingles(text, words)
-    for first in range(0, max(len(hashes) - width + 1, 0), SECTION - width + 1):
-        section = hashes[first : first + SECTION]
-        for number in range(HASHES):
-            values = signatures(section, number)
-            at, start, end = compact_windows(values, width)
-            yield from zip(values[at].view(np.int64).tolist(), [number] * len(at), *((x + first).tolist() for x in (at, start, end)))
+def document_windows(text: str, words: WordHashes, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(signature, at)`` of a text's windows; every ``run`` shingles in a row have a centre among them."""
+    hashes, half = shingles(text, words), (run + 1) // 2
+    n, width = max(len(hashes) - half + 1, 0), run - half + 1
+    runs = np.zeros(n, np.uint64)
+    for i in range(half):
+        runs = (runs ^ runs >> np.uint64(31)) * GOLDEN + hashes[i : i + n]
+    runs = (runs ^ runs >> np.uint64(32)) * GOLDEN
+    firsts = range(0, max(n - width + 1, 0), SECTION - width + 1)
+    at = np.unique(np.concatenate([np.empty(0, np.int64), *(compact_windows(runs[i : i + SECTION], width)[0] + i for i in firsts)]))
+    # Of one word over and over only the first and the last centre: any match reaches one of them.
+    found = runs[at]
+    same = np.concatenate([[False], found[1:] == found[:-1], [False]])
+    kept = ~(same[:-1] & same[1:])[: len(at)]
+    return found[kept].view(np.int64), at[kept]
 
 
-def windows_and_ties(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Windows of the documents of a task, and ties to those of smaller documents seen before.
-
-    A tied window needs no other task: the one it is tied to goes on in its place.
-    """
-    words, seen = WordHashes(), {}
-    types = [pa.int64(), pa.int32(), *[pa.int64(), pa.int32(), pa.int32(), pa.int32()] * 2]
-    names = [c.split()[0] for c in TIES.split(", ")]
+def windows(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
+    words = WordHashes()
     for batch in batches:
-        rows = []
         for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-            for signature, number, *place in document_windows(text.as_py(), words, width):
-                mine, first = (doc, *place), seen.get(signature)
-                if first is not None and first[0] < doc:
-                    rows.append((signature, number, *mine, *first))
-                    continue
-                if len(seen) >= SEEN_SIZE:
-                    seen.clear()
-                if first is None or doc < first[0]:
-                    seen[signature] = mine
-                rows.append((signature, number, *mine, None, None, None, None))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 10, types)], names)
-
-
-def candidate_passages(texts: DataFrame, width: int) -> DataFrame:
-    """``doc``, ``start``, ``end`` and the same of an ``other_`` smaller document, in shingles."""
-    made = texts.mapInArrow(lambda b: windows_and_ties(b, width), TIES)
-    # Ties that are made already keep to themselves: their group holds one document's rows.
-    group = F.when(F.col("other_doc").isNull(), F.col("signature")).otherwise(F.xxhash64("signature", "doc", "at"))
-    least = F.first(F.struct("doc", "at", "start", "end")).over(Window.partitionBy("group").orderBy("doc", "at"))
-    tied = made.withColumn("group", group).withColumn("least", least)
-    other = {c: F.coalesce(f"other_{c}", f"least.{c}") for c in ("doc", "at", "start", "end")}
-    tied = tied.select("hash", "doc", "at", "start", "end", *(v.alias(f"other_{c}") for c, v in other.items()))
-    tied = tied.where("other_doc < doc")
-    # Both windows laid over each other at their common shingle.
-    before = F.least(F.col("at") - F.col("start"), F.col("other_at") - F.col("other_start"))
-    after = F.least(F.col("end") - F.col("at"), F.col("other_end") - F.col("other_at"))
-    laid = tied.select("hash", "doc", "other_doc", (F.col("at") - before).alias("start"), (F.col("at") + after).alias("end"), (F.col("other_at") - F.col("at")).alias("offset"))
+            signature, at = document_windows(text.as_py(), words, run)
+            yield pa.RecordBatch.from_arrays([pa.array(signature), pa.array(np.full(len(at), doc, np.int64)), pa.array(at, pa.int32())], ["signature", "doc", "at"])
+
+
+def shared_windows(texts: DataFrame, run: int) -> DataFrame:
+    """``signature``, ``doc`` and ``at`` of the windows that several documents have, and the ``least`` of these."""
+    path = work_dir(texts.sparkSession, "passages")
+    texts.mapInArrow(lambda b: windows(b, run), "signature bigint, doc bigint, at int").write.parquet(path)
+    made = texts.sparkSession.read.parquet(path)
+    groups = made.groupBy("signature").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
+    return saved(made.join(groups.drop("most"), "signature"))
+
+
+def candidate_passages(tied: DataFrame, width: int) -> DataFrame:
+    """``doc``, ``start``, ``end`` and the same of an ``other_`` smaller document, in shingles.
+
+    ``tied`` has the places ``at`` and ``other_at`` of a common window.
+    """
+    start, end = F.greatest(F.col("at") - width, F.lit(0)), F.col("at") + 2 * width
+    laid = tied.select("doc", "other_doc", start.alias("start"), end.alias("end"), (F.col("other_at") - F.col("at")).alias("offset"))
     # Joined where they overlap and the offset moves little.
-    pair = Window.partitionBy("doc", "other_doc").orderBy("start", "end", "offset", "hash")
+    pair = Window.partitionBy("doc", "other_doc").orderBy("start", "end", "offset")
     reach = F.max("end").over(pair.rowsBetween(Window.unboundedPreceding, -1))
     apart = (F.col("start") >= reach) | (F.abs(F.col("offset") - F.lag("offset").over(pair)) > SHIFT)
     runs = laid.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("apart").over(pair))
     joined = runs.groupBy("doc", "other_doc", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.min(F.col("start") + F.col("offset")).alias("other_start"),
+        F.greatest(F.min(F.col("start") + F.col("offset")), F.lit(0)).alias("other_start"),
         F.max(F.col("end") + F.col("offset")).alias("other_end"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1, hash)"))).alias("agreed"),
     )
-    return joined.where(F.col("agreed") >= ENOUGH).drop("run", "agreed")
+    return joined.drop("run")
 
 
 def block_range(start: str, end: str, block: int = 64) -> Column:
@@ -259,16 +247,9 @@ def verify(batches: Iterator[pa.RecordBatch], width: int, similarity: float) ->
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
 
 
-def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """Passages of ``words`` words or more that a document shares with one of a smaller number.
-
-    ``texts`` has a whole number ``doc``, different for every text, and ``text`` without nulls.  The
-    result has ``doc``, ``start_word``, ``end_word`` (exclusive), ``other_doc``, ``similarity`` and
-    ``opening``, the hash of the passage's first words.
-    Passages repeated within one document alone do not count.
-    """
-    width = words - SHINGLE + 1
-    passages = saved(candidate_passages(texts, width))
+def compared(texts: DataFrame, tied: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The passages around common windows."""
+    passages = saved(candidate_passages(tied, width))
     sides = [passages.select(F.col(f"{s}doc").alias("doc"), block_range(f"{s}start", f"{s}end").alias("range")) for s in ("", "other_")]
     # At most the pairs of blocks within one text.
     ranges = sides[0].unionByName(sides[1]).groupBy("doc").agg(F.collect_set("range").alias("ranges"))
@@ -281,6 +262,21 @@ def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity:
     )
 
 
+def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """Passages of ``words`` words or more that a document shares with one of a smaller number.
+
+    ``texts`` has a whole number ``doc``, different for every text, and ``text`` without nulls.  The
+    result has ``doc``, ``start_word``, ``end_word`` (exclusive), ``other_doc``, ``similarity`` and
+    ``opening``, the hash of the passage's first words.
+    Passages repeated within one document alone do not count.
+    """
+    width = words - SHINGLE + 1
+    shared = shared_windows(texts, common_run(width, similarity))
+    least = shared.where("doc = least").groupBy("signature").agg(F.min("at").alias("other_at"))
+    tied = shared.where("doc > least").withColumnRenamed("least", "other_doc").join(least, "signature")
+    return compared(texts, tied, width, similarity)
+
+
 def document_passages(documents: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``repeated_passages`` of documents by ``doc_id``, as ``doc_id`` and ``other_doc_id``.
 

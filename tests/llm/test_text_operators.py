@@ -251,6 +251,17 @@ def test_a_changed_word_hides_no_passage_wherever_it_is(length):
         assert found == [(20, 20 + length)], at
 
 
+def test_every_short_passage_with_a_changed_word_is_found(spark):
+    fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    texts = []
+    for i in range(400):
+        passage, at = fresh(f"same{i}", 50), 5 + i % 40
+        changed = [*passage[:at], "changed", *passage[at + 1 :]]
+        texts += [fresh(f"a{i}", 20) + passage + fresh(f"b{i}", 20), fresh(f"c{i}", 20) + changed + fresh(f"d{i}", 20)]
+    found = passages.document_passages(rows_of(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == {(2 * i + 1, 2 * i, 20, 70) for i in range(400)}
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     random.seed(6)
     fresh = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
