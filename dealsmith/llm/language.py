@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsmith.config import work_dir
@@ -83,21 +83,21 @@ def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(cells)), "cell": cells, "n": found[cells]})
 
 
-def train(documents: DataFrame, text: str = "text", declared: str = "lang", size: int = 8_000) -> TextModel:
-    """Letter statistics from at most ``size`` documents with a declared language, by lowest hash.
+def train(documents: DataFrame, text: str = "text", declared: str = "lang", size: int = 2_000) -> TextModel:
+    """Letter statistics from at most ``size`` documents of every declared language, by lowest hash.
 
-    Declarations may be wrong now and then.  Languages with fewer than one in a thousand of these
-    documents are left out.
+    Declarations may be wrong now and then.  A language is known however rare it is.
     """
-    usable = documents.where(F.col(declared).isNotNull() & (F.length(whole_text(text)) > 0))
+    usable = documents.where((F.trim(declared) != "") & (F.length(whole_text(text)) > 0))
     named = usable.select(F.lower(declared).alias("lang"), F.xxhash64(text).alias("order"), F.col(text).alias("text"))
-    # The cut-off is found on hashes alone, so that no text is sorted.
-    last = named.select("order").orderBy("order").limit(size).agg(F.max("order")).first()[0]
-    sample = named.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"])
+    # The cut-offs are found on hashes alone, so that no text is sorted.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    lowest = named.select("lang", "order").distinct().withColumn("rank", rank).where(F.col("rank") <= size)
+    last = lowest.groupBy("lang").agg(F.max("order").alias("last"))
+    sample = named.join(F.broadcast(last), "lang").where("order <= last").dropDuplicates(["lang", "order"])
     counted = sample.select("lang", "text").mapInArrow(count_triples, "lang string, cell bigint, n bigint")
     found = counted.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
-    totals = found.groupby("lang")["n"].sum()
-    names = sorted(n for n in totals.index if n != UNKNOWN and totals[n] * 1000 >= totals.drop(UNKNOWN).sum())
+    names = sorted(set(found["lang"]) - {UNKNOWN})
     table = np.zeros((CELLS, len(names) + 1))
     for i, name in enumerate([*names, UNKNOWN]):
         rows = found[found["lang"] == name]

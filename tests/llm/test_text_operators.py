@@ -203,6 +203,17 @@ def test_languages_from_all_evidence(spark):
     assert empty.count() == 0
 
 
+def test_a_rare_language_is_known(spark):
+    # Made-up words in two alphabets; one document in 2,000 is in the second.
+    rng = random.Random(5)
+    text = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    documents = [(text("abcdeinorst", 60), "en") for _ in range(3998)] + [(text("αβγδειν", 20), "EL") for _ in range(2)]
+    model = language.train(spark.createDataFrame([*documents, ("no language", " ")], "text string, lang string"))
+    assert model.languages == ["el", "en", "und"]
+    scores = model.likelihoods(documents[-1][0])
+    assert scores.index(max(scores)) == 0
+
+
 def test_hilbert_keys_step_to_neighbours():
     levels = 3
     cells = np.array(list(product(range(1 << levels), repeat=3)))
