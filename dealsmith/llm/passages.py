@@ -9,11 +9,12 @@ run of the full length then has such a centre, and it is the same in both docume
 left to chance.
 
 1. Every document sends the centres of its windows, keyed by their hash, the signature.
-2. In every group of equal signatures each centre is tied to one of the smallest document, never all
-   to all.
+2. In every group of equal signatures each centre is tied to one of the smallest document.
 3. Ties between two documents that overlap at about the same offset are joined to candidate passages.
 4. The shingles of both sides are fetched and compared.  A passage begins and ends with common
    shingles, and it counts if it is long enough and the Jaccard similarity is high enough.
+5. Centres that no passage covers then, since the smallest document has only a part of it, are tied
+   to the smallest among themselves, and what is left after that to all smaller documents of the group.
 
 Shingles are five lower-cased words.  Hashes alone decide no passage; they only propose them.
 """
@@ -262,6 +263,19 @@ def compared(texts: DataFrame, tied: DataFrame, width: int, similarity: float) -
     )
 
 
+def tied_to_least(shared: DataFrame) -> DataFrame:
+    """The windows of all but the smallest document of each signature, tied to one of that document."""
+    least = shared.groupBy("signature").agg(F.min("doc").alias("other_doc"))
+    first = shared.join(least, "signature").where("doc = other_doc").groupBy("signature", "other_doc").agg(F.min("at").alias("other_at"))
+    return shared.join(first, "signature").where("other_doc < doc")
+
+
+def uncovered(tied: DataFrame, found: DataFrame) -> DataFrame:
+    """The windows whose centre is in no passage found."""
+    spans = found.select(F.col("doc").alias("in_doc"), "start_word", "end_word").distinct()
+    return tied.select("signature", "doc", "at").join(spans, F.expr("doc = in_doc and at >= start_word and at < end_word"), "left_anti")
+
+
 def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of ``words`` words or more that a document shares with one of a smaller number.
 
@@ -272,9 +286,13 @@ def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity:
     """
     width = words - SHINGLE + 1
     shared = shared_windows(texts, common_run(width, similarity))
-    least = shared.where("doc = least").groupBy("signature").agg(F.min("at").alias("other_at"))
-    tied = shared.where("doc > least").withColumnRenamed("least", "other_doc").join(least, "signature")
-    return compared(texts, tied, width, similarity)
+    first = saved(compared(texts, tied_to_least(shared), width, similarity))
+    left = saved(uncovered(shared.where("doc > least"), first))
+    second = saved(compared(texts, tied_to_least(left), width, similarity))
+    left = uncovered(left, second)
+    others = shared.select("signature", F.col("doc").alias("other_doc"), F.col("at").alias("other_at"))
+    third = compared(texts, left.join(others, "signature").where("other_doc < doc"), width, similarity)
+    return first.unionByName(second).unionByName(third).distinct()
 
 
 def document_passages(documents: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:

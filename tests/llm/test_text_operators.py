@@ -273,6 +273,16 @@ def test_every_short_passage_with_a_changed_word_is_found(spark):
     assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == {(2 * i + 1, 2 * i, 20, 70) for i in range(400)}
 
 
+def test_an_earlier_part_of_a_passage_does_not_hide_later_copies(spark):
+    fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    texts = []
+    for i in range(20):
+        passage = fresh(f"same{i}", 60)
+        texts += [passage[:45] + fresh(f"a{i}", 40), fresh(f"b{i}", 20) + passage, fresh(f"c{i}", 30) + passage]
+    found = passages.document_passages(rows_of(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == {(3 * i + 2, 3 * i + 1, 30, 90) for i in range(20)}
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     random.seed(6)
     fresh = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
