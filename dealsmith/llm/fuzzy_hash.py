@@ -96,11 +96,13 @@ def fuzzy_fingerprint(text: Column) -> Column:
 
 
 def shared_run(a: Column, b: Column, length: int = WINDOW) -> Column:
-    """Whether two signatures share ``length`` characters in a row, or all of a shorter one.
+    """Whether two signatures share ``length`` characters in a row, or a quarter of a shorter one.
 
+    Two characters are the least, or all of a single one.
     Chance alone gives unrelated signatures a small edit likeness but hardly ever such a run.
     """
-    run = F.least(F.lit(length), F.length(a), F.length(b))
+    shorter = F.least(F.length(a), F.length(b))
+    run = F.least(F.lit(length), shorter, F.greatest(F.lit(2), F.ceil(shorter / 4).cast("int")))
     starts = F.sequence(F.lit(1), F.length(a) - run + 1)
     return (run > 0) & F.exists(starts, lambda i: F.contains(b, F.substring(a, i, run)))
 

@@ -134,6 +134,14 @@ def test_fuzzy_hash_keeps_likeness(spark):
     assert same == 1 and edited > 0.9 and 0.3 < half < 0.8 and apart == 0 and empty == [1, 1] and one_empty == 0
 
 
+def test_short_texts_with_a_common_half_are_alike(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    pairs = [(start + text(20), start + text(20)) for start in (text(20) for _ in range(100))]
+    rows = spark.createDataFrame([tuple(map(fuzzy_hash.fuzzy_hash, map(str.encode, p))) for p in pairs], "a string, b string")
+    assert rows.where(fuzzy_hash.likeness(F.col("a"), F.col("b")) > 0).count() > 70
+
+
 def test_fuzzy_hash_does_not_depend_on_sections(monkeypatch):
     data = random.Random(1).randbytes(5000) + b"ab" * 4000 + b"a" * 9000
     whole = fuzzy_hash.fuzzy_hash(data)
