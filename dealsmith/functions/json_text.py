@@ -6,12 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Spark's parser also takes texts in single quotes and numbers such as NaN unless told not to.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column) -> Column:
     """Whether a text is one JSON object and nothing else; false for null.
 
     Spark's parser stops after the first value, so text behind it would pass unseen.  As the first
-    of two elements of an array the value has to end where the text does.
+    of two elements of an array the value has to end where the text does.  The second element is the
+    text's own hash, so that no text can hold the end of the array itself.
     """
     trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>")
-    return F.coalesce(trimmed.startswith("{") & (F.size(both) == 2) & (both[1] == "end"), F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(trimmed.startswith("{") & (F.size(both) == 2) & (both[1] == mark), F.lit(False))

@@ -27,10 +27,8 @@ def parse_iso(c) -> Column:
 
 def parse_compact(c) -> Column:
     """A compact ``yyyyMMddHHmmss`` number or digit string to a timestamp; impossible times give null."""
-    text = F.trim(_col(c).cast("string"))
-    return F.when(
-        text.rlike("^[0-9]{14}$"), F.try_to_timestamp(text, F.lit(COMPACT_FORMAT))
-    )
+    text = _col(c).cast("string")
+    return F.when(text.rlike(r"^[0-9]{14}\z"), F.try_to_timestamp(text, F.lit(COMPACT_FORMAT)))
 
 
 def to_compact(c) -> Column:

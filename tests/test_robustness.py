@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealsmith.functions.json_text import is_json_object
 from dealsmith.functions.records import decode_records, decode_text
+from dealsmith.operators.subscriptions import parse_subscriptions
 from dealsmith.plans.jobs import upsert_catalogue
 from dealsmith.sources.pages import flatten_deals, unwrap_api_pages
 from dealsmith.streaming import jobs as live
@@ -15,11 +16,25 @@ from dealsmith.streaming.runner import compact_batches, read_resolved
 
 
 def test_only_whole_json_objects_count(spark):
-    cases = {'{"a": 1}': True, ' {} ': True, '{"a": 1} oops }': False, '{"a":1}{"b":2}': False, "[1]": False, '{"a": 1': False, None: False, "": False}
+    cases = {'{"a": 1}': True, ' {} ': True, '{"a": 1} oops }': False, '{"a":1}{"b":2}': False, "[1]": False, '{"a": 1': False, None: False, "": False,
+             "{'a': 'x'}": False, '{"a": NaN}': False, '{"a": Infinity}': False, '{"a": "x"},"end"] junk': False, '{"a": 1},2] ': False}
     rows = spark.createDataFrame([(k, v) for k, v in cases.items()], "text string, valid boolean")
     assert rows.where(is_json_object(F.col("text")) != F.col("valid")).count() == 0
 
 
+def test_messages_and_pages_have_to_be_strict_json(spark):
+    # Messages and pages made up for the test; only the first of each is sound.
+    times = ['20160216120000', '"20160216120000"', '" 20160216120000"', '"20160216120000\\n"', "NaN"]
+    values = [(i, f'{{"name": "x", "subscribed_to": ["a"], "timestamp": {t}}}') for i, t in enumerate(times)]
+    values.append((5, "{'name': 'x', 'timestamp': 20160216120000}"))
+    got = parse_subscriptions(spark.createDataFrame(values, "msg_id int, value string")).orderBy("msg_id").collect()
+    assert [(r.is_object, r.event_time is not None) for r in got] == [(True, True), (True, True), (True, False), (True, False), (False, False), (False, False)]
+    bodies = ['{"deals": [{"deal": {"id": 1}}]}', "{'deals': [{'deal': {'id': 2}}]}", '{"deals": [{"deal": {"id": 3, "price": NaN}}]}', '{"deals": [{"deal": {"id": 4}}]},"end"] junk']
+    pages = spark.createDataFrame([(i, "s", 1, b) for i, b in enumerate(bodies)], "page_id int, category_slug string, page_num int, body string")
+    assert [r.deal.id for r in unwrap_api_pages(pages).collect()] == [1]
+    assert not decode_text('{"id": NaN}')[0] and decode_text("{'id': 1}")[0]
+
+
 def test_no_line_fails_the_decoder(spark):
     big = "9" * 401
     lines = ['{"id": 1} oops }', r"{u'id': 2, u'title': u'😀'}", r"{u'id': 3, u'title': u'x\ud83d'}", f"{{u'id': 4, u'price': {big}, u'title': None}}", '{"id": 5, "title": "' + "y" * 200_000 + '"}']
