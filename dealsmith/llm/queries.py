@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsmith.llm import language, packing, passages, pieces, sharding, simhash, token_counts, top_k, toxicity
+from dealsmith.config import work_dir
+from dealsmith.llm import (
+    language, lexical, packing, passages, pieces, sharding, simhash, token_counts, token_files, top_k, toxicity,
+)
 from dealsmith.llm.common import read_corpus, tokenizer_file
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -66,3 +69,17 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share nearly word for word with an earlier one."""
     return passages.document_passages(read_corpus(spark, base_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents' tokens written to wavelet files and read back: places, numbers and checksums."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(read_corpus(spark, base_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    stored = token_files.read_token_files(spark, path)
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint")
+    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return lexical.ranked_search(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
