@@ -85,12 +85,14 @@ class DocumentBatch:
         self.doc_ids, self.sizes = doc_ids[order], sizes[order]
         entries = spread(starts[order], self.sizes)
         self.terms, self.weights = terms[entries], weights[entries]
+        # Sums of weights stay far below 2 ** 53, so they are exact as floating-point numbers too.
+        self.bounds = self.weights.astype(np.float64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         by_term = np.argsort(self.terms, kind="stable")
         self.postings = np.repeat(np.arange(len(sizes)), self.sizes)[by_term]
         self.lists = np.searchsorted(self.terms[by_term], np.arange(n_terms + 1))
         self.heaviest = np.zeros(n_terms)
-        np.maximum.at(self.heaviest, self.terms, self.weights)
+        np.maximum.at(self.heaviest, self.terms, self.bounds)
 
     @staticmethod
     def similar_first(sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> np.ndarray:
@@ -121,9 +123,9 @@ class DocumentBatch:
                 continue
             entries, begin = self.entries(docs)
             block = np.repeat(np.arange(len(docs)) // BLOCK_DOCS, self.sizes[docs])
-            summaries = np.zeros((-(-len(docs) // BLOCK_DOCS), len(table)))
-            np.maximum.at(summaries, (block, self.terms[entries]), self.weights[entries])
-            bounds = summaries @ table[:, asking]
+            summaries = np.zeros(-(-len(docs) // BLOCK_DOCS) * len(table))
+            np.maximum.at(summaries, block * len(table) + self.terms[entries], self.bounds[entries])
+            bounds = summaries.reshape(-1, len(table)) @ table[:, asking]
             for query, bound in zip(asking, bounds.T):
                 kept = np.repeat(bound >= queries.needed[query], BLOCK_DOCS)[: len(docs)]
                 chosen = docs[kept & ~seen[query, docs]]
