@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsmith.config import work_dir
 from dealsmith.operators import catalogue as cat
-from dealsmith.operators import cleaning, search, taxonomy
+from dealsmith.operators import cleaning, search, taxonomy, timeline
 from dealsmith.operators.versions import current_deals, discount_reality
 from dealsmith.sources import files, pages
 from dealsmith.tables import read_table
@@ -354,3 +355,15 @@ def expiring_soon(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
 def discount_reality_check(spark: SparkSession, base: str) -> DataFrame:
     """Claimed discounts of current deals beside the price drops that their history shows."""
     return discount_reality(_flat(spark, base))
+
+
+def catalogue_timeline_job(
+    spark: SparkSession, base: str, first_day: date = timeline.FIRST_DAY, last_day: date = timeline.LAST_DAY
+) -> DataFrame:
+    """Live and new deals, average price and discount per day and parent category."""
+    return timeline.catalogue_timeline(_flat(spark, base), _nodes(spark, base), first_day, last_day)
+
+
+def provider_comparison_job(spark: SparkSession, base: str) -> DataFrame:
+    """What different providers charge for the same merchant's deals in a category."""
+    return timeline.provider_comparison(_flat(spark, base))

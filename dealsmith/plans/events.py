@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsmith.config import work_dir
-from dealsmith.operators import affinity, offers, subscriptions as subs, users
+from dealsmith.operators import affinity, offers, purchases, subscriptions as subs, users
 from dealsmith.operators.alerts import deal_alerts as alerts_for
 from dealsmith.operators.alerts import new_deals as deals_of_period
 from dealsmith.streaming import jobs as live
@@ -219,6 +219,16 @@ def personal_offers_job(spark: SparkSession, base: str, n: int = 10) -> DataFram
     return offers.personal_offers(_interactions(spark, base), read_table(spark, base, "flat_deals"), n)
 
 
+def purchase_attribution_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every purchase with the buyer's last view or favourite of its category before it."""
+    return purchases.purchase_attribution(_msgs(spark, base), _interactions(spark, base))
+
+
+def purchase_map_job(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases per category and one-degree cell of the buyers' locations."""
+    return purchases.purchase_map(_msgs(spark, base), read_table(spark, base, "user_profiles"))
+
+
 def session_stream_job(spark: SparkSession, base: str, gap_seconds: int = sessions.GAP_SECONDS) -> DataFrame:
     """User visits and what each led to, as a stream."""
     return sessions.session_stream_job(spark, table_path(base, "interactions"), gap_seconds)

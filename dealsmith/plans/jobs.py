@@ -11,26 +11,19 @@ from pyspark.sql import functions as F
 from dealsmith.config import tune, work_dir
 from dealsmith.functions.records import decode_to_table
 from dealsmith.functions.times import parse_iso
-from dealsmith.operators import cleaning, taxonomy
+from dealsmith.operators import cleaning, site_search, taxonomy, text_index
 from dealsmith.operators.search import PROVIDER_DETAIL_COLUMNS
 from dealsmith.operators.search_index import deals_to_write, index_actions
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
+from dealsmith.sources.serving import write_clustered, write_serving_table
 from dealsmith.streaming.runner import numbered_folders
 from dealsmith.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def _clustered_write(df: DataFrame, path: str, keys: list[str], order: list) -> str:
-    """Write a serving table clustered by its key and order: range-partitioned on the full sort
-    key, so files hold disjoint sorted ranges and a hot key value spans several files."""
-    sort_key = [*keys, *order]
-    df.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).write.mode("errorifexists").parquet(path)
-    return path
-
-
 def clean_catalogue(records: DataFrame, nodes: DataFrame) -> DataFrame:
     """Records -> current clean catalogue: parent category, latest version, text, defaults.
 
@@ -56,8 +49,7 @@ def catalogue_batch_job(spark: SparkSession, base: str, out_dir: str | None = No
     catalogue = clean_catalogue(records, read_table(spark, base, "category_nodes"))
     catalogue.write.mode("errorifexists").parquet(f"{root}/deals")
     current = spark.read.parquet(f"{root}/deals")
-    _clustered_write(current, f"{root}/deals_by_discount", ["discount_percentage"], ["price", "id"])
-    _clustered_write(current, f"{root}/deals_by_price", ["price"], [F.col("discount_percentage").desc(), "id"])
+    site_search.write_search_tables(current, root)
     return current
 
 
@@ -182,29 +174,16 @@ def serving_refresh_job(spark: SparkSession, base: str, out_dir: str | None = No
     current = taxonomy.assign_parent_category(current_deals(flat), nodes)
     current.write.mode("errorifexists").parquet(f"{root}/current")
     deals = spark.read.parquet(f"{root}/current")
-    views = {
-        "deals_by_id": (deals, ["id"], []),
-        "deals_by_discount": (deals, ["discount_percentage"], ["price", "id"]),
-        "deals_by_price": (deals, ["price"], [F.col("discount_percentage").desc(), "id"]),
-        "merchants": (
-            latest_merchants(deals),
-            ["merchant_id"],
-            [],
-        ),
-        "providers_by_category": (
-            latest_per_key(
-                deals.select("provider_name", "parent", "number_sold", "id", *PROVIDER_DETAIL_COLUMNS),
-                ["provider_name", "parent"],
-                [("number_sold", "desc"), ("id", "asc")],
-            ),
-            ["parent"],
-            [F.col("number_sold").desc(), "provider_name"],
-        ),
-    }
+    site_search.write_search_tables(deals, root)
+    write_clustered(deals, f"{root}/deals_by_id", ["id"], [])
+    write_clustered(latest_merchants(deals), f"{root}/merchants", ["merchant_id"], [])
+    best_seller = [("number_sold", "desc"), ("id", "asc")]
+    selling = deals.select("provider_name", "parent", "number_sold", "id", *PROVIDER_DETAIL_COLUMNS)
+    providers = latest_per_key(selling, ["provider_name", "parent"], best_seller)
+    write_serving_table(providers, f"{root}/providers_by_category", "parent", [("number_sold", "desc"), ("provider_name", "asc")])
     counts = []
-    for name, (df, keys, order) in views.items():
-        path = _clustered_write(df, f"{root}/{name}", keys, order)
-        size = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    for name in ("deals_by_id", "deals_by_discount", "deals_by_price", "merchants", "providers_by_category"):
+        size = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
         counts.append(size.select(F.lit(name).alias("view_name"), "row_count"))
     out = counts[0]
     for c in counts[1:]:
@@ -232,3 +211,30 @@ def search_index_sync_job(spark: SparkSession, base: str, out_dir: str | None =
     actions = spark.read.parquet(f"{root}/actions")
     files.publish_json(deals_to_write(flat, actions), f"{root}/messages")
     return actions.select("action", "hit_id", "id")
+
+
+def search_pages_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The result page of every search the site offers: each category name by discount and by price.
+
+    Writes the serving tables, answers the searches from them, and publishes the pages as JSON lines
+    by priority.
+    """
+    tune(spark)
+    root = out_dir or work_dir(spark, "search-pages")
+    nodes, labels = (read_table(spark, base, t) for t in ("category_nodes", "category_labels"))
+    served = taxonomy.child_slugs(nodes).withColumnRenamed("slug", "sub_category")
+    current_deals(read_table(spark, base, "flat_deals")).join(served, "sub_category", "left_semi").write.parquet(f"{root}/current")
+    site_search.write_search_tables(spark.read.parquet(f"{root}/current"), root)
+    answers = site_search.search_pages(spark, root, nodes, labels)
+    answers.write.partitionBy("priority").json(f"{root}/pages")
+    return spark.read.schema(answers.schema).json(f"{root}/pages").select(answers.columns)
+
+
+def text_search_job(
+    spark: SparkSession, base: str, searches: tuple[str, ...] = text_index.SEARCHES, out_dir: str | None = None
+) -> DataFrame:
+    """The most relevant current deals for free-text searches, from a word index that is written first."""
+    tune(spark)
+    root = out_dir or work_dir(spark, "word-index")
+    text_index.write_word_index(current_deals(read_table(spark, base, "flat_deals")), root)
+    return text_index.search_words(spark, root, searches)
