@@ -40,8 +40,11 @@ from dealsmith.streaming.runner import (
 
 # How late an event may arrive and still count in its own window.
 ALLOWED_LATENESS = "4 hours"
-# How long de-duplication of repeated interaction writes remembers an ingestion time.
-DEDUPE_HORIZON = "10 minutes"
+# How long de-duplication of repeated interaction writes remembers an ingestion time.  Files may land
+# out of order by as much without a loss.
+DEDUPE_HORIZON = "4 hours"
+# Within what time of its first arrival a message may arrive again without counting twice.
+COPY_HORIZON = "1 day"
 # How far an event's own time may run ahead of its arrival before its clock counts as wrong.
 CLOCK_TOLERANCE = "1 hour"
 
@@ -193,38 +196,44 @@ def upsert_table_job(spark: SparkSession, path: str, work: str | None = None) ->
 DISTINCT_MESSAGES = "msg_id bigint, name string, subscribed_to array<string>, event_time timestamp, ahead boolean"
 
 
-def distinct_timed_messages_stream(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Validly timed messages, identical values once; state is bounded by the watermark.
+def distinct_timed_messages_stream(stream: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+    """Validly timed messages, identical values once; the state holds one digest for each of them.
 
-    The watermark follows ``clock``, which is null for messages dated ahead of their arrival
-    (``ahead``): they neither move it nor are late, and the few there are stay in the state.
+    Copies are told by their arrival, not by the time they give, so one that came ahead of its time
+    still rules out the next (``ahead`` marks it).  A digest leaves the state ``horizon`` after it came.
     """
     timed = parsed_stream(stream).where("is_object").where(F.col("event_time").isNotNull())
-    marked = timed.withColumn("ahead", ahead_of_arrival("event_time", "arrived_at"))
     return (
-        marked.withColumn("clock", F.when(~F.col("ahead"), F.col("event_time")))
-        .withWatermark("clock", lateness)
-        .dropDuplicates(["value", "clock"])
-        .select("msg_id", "name", "subscribed_to", "event_time", "ahead")
+        timed.withColumn("digest", F.unhex(F.sha2("value", 256)))
+        .withWatermark("arrived_at", horizon)
+        .dropDuplicatesWithinWatermark(["digest"])
+        .select("msg_id", "name", "subscribed_to", "event_time", ahead_of_arrival("event_time", "arrived_at").alias("ahead"))
     )
 
 
+def write_distinct(stream: DataFrame, root: str, **trigger):
+    """Keep the distinct messages as a table; those dated ahead lie apart, to be found without a search."""
+    return run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct", partition_by=["ahead"], **trigger)
+
+
 def _distinct_messages(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Stage one: de-duplicate the topic into a message table, then read that as a stream."""
     stream = distinct_timed_messages_stream(subscription_source(spark, path))
-    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct")
+    write_distinct(stream, root)
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 
 def category_counts(messages: DataFrame, length: str, slide: str | None = None) -> DataFrame:
-    """Events (one per listed slug) per event-time window and category."""
+    """Events (one per listed slug) per event-time window and category.
+
+    With a ``slide``, which has to go into ``length`` evenly, events are counted once per slide, and
+    overlapping windows add these counts up.
+    """
     events = messages.select("event_time", F.explode("subscribed_to").alias("category"))
-    w = F.window("event_time", length, slide) if slide else F.window("event_time", length)
-    return (
-        events.groupBy(w.alias("w"), "category")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("window_start"), "category", "count")
-    )
+    counts = events.groupBy(F.window("event_time", slide or length).alias("w"), "category").agg(F.count(F.lit(1)).alias("count"))
+    if slide:
+        counts = counts.groupBy(F.window("w", length, slide).alias("w"), "category").agg(F.sum("count").alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), "category", "count")
 
 
 def windowed_counts_stream(
@@ -334,11 +343,11 @@ def start_subscription_stream(
     """
     tune(spark)
     common = {"available_now": False, "processing_time": interval}
-    distinct = distinct_timed_messages_stream(subscription_source(spark, path), lateness)
+    distinct = distinct_timed_messages_stream(subscription_source(spark, path))
     queries = [
         run_stream(log_and_rejects(subscription_source(spark, path)), f"{work}/checkpoint-log",
                    handler=_log_and_reject_writer(work), **common),
-        run_stream(distinct, f"{work}/trends/checkpoint-distinct", sink=f"{work}/trends/distinct", **common),
+        write_distinct(distinct, f"{work}/trends", **common),
     ]
     staged = ensure_dir(spark, f"{work}/trends/distinct")
     counts = windowed_counts_stream(read_file_stream(spark, staged, distinct.schema), "3 seconds", lateness=lateness)
@@ -445,7 +454,7 @@ def dedupe_event_stream_job(spark: SparkSession, path: str, work: str | None = N
 def _distinct_interactions(spark: SparkSession, path: str, root: str) -> DataFrame:
     stream = dedupe_interactions_stream(interaction_source(spark, path))
     stream = stream.withColumn("ahead", ahead_of_arrival("ts", "ingested_at"))
-    run_stream(stream, f"{root}/checkpoint-distinct", sink=f"{root}/distinct")
+    write_distinct(stream, root)
     return read_file_stream(spark, f"{root}/distinct", stream.schema)
 
 

@@ -39,6 +39,7 @@ def run_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    partition_by: Sequence[str] = (),
 ):
     """Start a streaming write with a checkpoint; with ``available_now`` run it to completion.
 
@@ -52,7 +53,7 @@ def run_stream(
     if handler is not None:
         writer = writer.foreachBatch(handler)
     else:
-        writer = writer.format(fmt).option("path", sink)
+        writer = writer.partitionBy(*partition_by).format(fmt).option("path", sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -158,7 +158,7 @@ def test_dedupe_state_stays_bounded(spark, base_dir, interaction_parts):
     sizes = []
     for part in interaction_parts:
         land(spark, [part], landing)
-        stream = live.dedupe_interactions_stream(live.interaction_source(spark, landing))
+        stream = live.dedupe_interactions_stream(live.interaction_source(spark, landing), "10 minutes")
         query = run_stream(stream, f"{work}/checkpoint", sink=f"{work}/out")
         sizes.append(sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]))
     total = spark.read.parquet(f"{base_dir}/interactions.parquet").count()
@@ -180,3 +180,28 @@ def test_compaction_keeps_results_and_new_batches(spark, base_dir, msg_parts):
     final = live.trending_counts_job(spark, landing, work=work)
     batch = subs.trending_counts(subs.subscription_events(spark.read.parquet(f"{base_dir}/subscription_msgs.parquet")))
     assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch.select("ts", "category", "count")))
+
+
+def send(spark, folder, messages):
+    """Lands messages ``(id, arrival, named time)`` made up for the test; equal times make equal values."""
+    rows = [(i, 0, f"2016-02-16 {arrived}", f'{{"name": "n", "subscribed_to": ["a"], "timestamp": {at}}}') for i, arrived, at in messages]
+    made = spark.createDataFrame(rows, "msg_id bigint, topic_partition int, at string, value string")
+    made.select("msg_id", "topic_partition", F.to_timestamp("at").alias("arrived_at"), "value").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_a_copy_counts_once_whether_it_comes_ahead_of_its_time_or_on_time(spark, tmp_path):
+    landing, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    send(spark, landing, [(1, "12:00:00", 20160216150000), (2, "12:00:01", 20160216120001), (3, "12:00:02", 20160216120001)])
+    assert live.trending_counts_job(spark, landing, work=work).agg(F.sum("count")).first()[0] == 2
+    # The message dated 15:00 comes again on time, after a restart, and once more.
+    send(spark, landing, [(4, "15:00:00", 20160216150000), (5, "15:00:01", 20160216150000), (6, "15:00:02", 20160216145959)])
+    counts = live.trending_counts_job(spark, landing, work=work)
+    assert sorted(f"{r.ts:%H:%M:%S} {r['count']}" for r in counts.collect()) == ["12:00:00 1", "14:59:57 1", "15:00:00 1"]
+
+
+def test_sliding_windows_add_up_their_slides(spark, base_dir):
+    msgs = subs.timed_messages(spark.read.parquet(f"{base_dir}/subscription_msgs.parquet"))
+    added = live.category_counts(msgs, "30 seconds", "3 seconds")
+    events = msgs.select("event_time", F.explode("subscribed_to").alias("category"))
+    plain = events.groupBy(F.window("event_time", "30 seconds", "3 seconds").alias("w"), "category").count()
+    assert as_bag(spark_rows(added)) == as_bag(spark_rows(plain.select("w.start", "category", "count")))
