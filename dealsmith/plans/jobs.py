@@ -17,6 +17,7 @@ from dealsmith.operators.search_index import deals_to_write, index_actions
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
+from dealsmith.sources.bucketed import read_bucketed, split_by_keys, write_bucketed
 from dealsmith.sources.serving import write_clustered, write_serving_table
 from dealsmith.streaming.runner import numbered_folders
 from dealsmith.tables import read_table
@@ -121,15 +122,11 @@ CATALOGUE_COLUMNS = ["id", "updated_at", "price", "discount_percentage", "number
 def merge_catalogue(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Each deal id's latest version over the existing catalogue and a new batch of records.
 
-    Only ids present in the batch are resolved again: the batch's ids (broadcast when small)
-    split the catalogue into untouched rows, which pass through without a shuffle, and rows to
-    merge with the batch.
+    Only ids present in the batch are resolved again.  All other rows pass without a shuffle if the
+    catalogue lies in buckets of the id, however large the batch is.
     """
-    current = existing.select(*CATALOGUE_COLUMNS)
     incoming = batch.select(*CATALOGUE_COLUMNS)
-    touched_ids = incoming.select("id").distinct()
-    untouched = current.join(touched_ids, current["id"].eqNullSafe(touched_ids["id"]), "left_anti")
-    touched = current.join(touched_ids, current["id"].eqNullSafe(touched_ids["id"]), "left_semi")
+    untouched, touched = split_by_keys(existing.select(*CATALOGUE_COLUMNS), incoming, ["id"])
     staged = touched.unionByName(incoming).withColumn("updated_ts", parse_iso("updated_at"))
     merged = latest_per_key(staged, ["id"], DEAL_VERSION_ORDER).drop("updated_ts")
     return untouched.unionByName(merged)
@@ -138,7 +135,7 @@ def merge_catalogue(existing: DataFrame, batch: DataFrame) -> DataFrame:
 def upsert_catalogue(spark: SparkSession, root: str, batch: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Merge ``batch`` into the catalogue under ``root`` and write it as the next version.
 
-    Versions live in ``root/version=N``; the new version is written next to the one being read,
+    Versions live in ``root/version=N``, in buckets of the id; the new version is written next to the one being read,
     never over it.  A version that a failed run left incomplete is passed over, so a rerun is safe.
     """
     complete = numbered_folders(spark, root, "version")
@@ -146,10 +143,9 @@ def upsert_catalogue(spark: SparkSession, root: str, batch: DataFrame, existing:
     if existing is None:
         if not complete:
             raise ValueError(f"no catalogue version under {root}")
-        existing = spark.read.parquet(f"{root}/version={complete[-1]}")
-    merged = merge_catalogue(existing, batch)
-    merged.write.mode("errorifexists").parquet(f"{root}/version={version}")
-    return spark.read.parquet(f"{root}/version={version}")
+        existing = read_bucketed(spark, f"{root}/version={complete[-1]}", ["id"])
+    write_bucketed(merge_catalogue(existing, batch), f"{root}/version={version}", ["id"])
+    return read_bucketed(spark, f"{root}/version={version}", ["id"])
 
 
 def catalogue_upsert_job(

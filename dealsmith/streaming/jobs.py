@@ -176,20 +176,25 @@ def purchase_log_job(spark: SparkSession, path: str, work: str | None = None) ->
     return rows.select("msg_id", "name", "purchase_time", "purchased")
 
 
+PURCHASE_KEY = ["name", "purchase_time"]
+LAST_WRITE = [("arrived_at", "desc"), ("msg_id", "desc")]
+# How many batches a reader of the upserted purchases resolves at most before they are compacted.
+COMPACT_AFTER = 20
+
+
 def upsert_table_job(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     """The purchase log keyed by (name, purchase_time): a later write replaces the earlier.
 
     Each batch is written as a new version; keys resolve on read to the last write in arrival
-    order (batch, then arrival time, then message id), so a replayed batch changes nothing.
+    order (batch, then arrival time, then message id), so a replayed batch changes nothing.  What
+    earlier runs wrote is compacted now and then, so a read never resolves all versions ever written.
     """
     tune(spark)
     root = _work(spark, "purchase-upsert", work)
     stream = purchase_log_stream(subscription_source(spark, path))
+    compact_batches(spark, f"{root}/versions", stream.schema, PURCHASE_KEY, LAST_WRITE, after=COMPACT_AFTER)
     run_stream(stream, f"{root}/checkpoint", handler=batch_writer(f"{root}/versions"))
-    rows = read_batches(spark, f"{root}/versions", stream.schema)
-    latest = latest_per_key(
-        rows, ["name", "purchase_time"], [("batch_id", "desc"), ("arrived_at", "desc"), ("msg_id", "desc")]
-    )
+    latest = read_resolved(spark, f"{root}/versions", stream.schema, PURCHASE_KEY, order=LAST_WRITE)
     return latest.select("name", "purchase_time", "purchased")
 
 

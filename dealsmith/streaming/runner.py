@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dealsmith.operators.versions import latest_per_key
+from dealsmith.sources.bucketed import read_bucketed, split_by_keys, write_bucketed
 
 
 BATCH_COLUMN = "batch_id"
@@ -95,10 +96,6 @@ def read_sink(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-
-
-
-
 COMPACTED_SUFFIX = "__compacted"
 
 
@@ -118,37 +115,51 @@ def _compacted_versions(spark: SparkSession, path: str) -> list[int]:
     return numbered_folders(spark, f"{path}{COMPACTED_SUFFIX}", "upto")
 
 
-def compact_batches(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> int | None:
+def compact_batches(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence = (), after: int = 1
+) -> int | None:
     """Resolve a batch table up to its latest committed batch into a new compacted version.
 
-    The compacted rows are written to ``path__compacted/upto=M`` next to the batches; nothing is
-    removed, and readers switch to the new version once it is complete.  Returns M, or None when
-    there is nothing to compact.
+    The compacted rows are written to ``path__compacted/upto=M`` next to the batches, in buckets of their
+    keys; nothing is removed, and readers switch to the new version once it is complete.  Rows of the
+    version before are copied bucket by bucket, without a shuffle.  Returns M, or None when there is
+    nothing to compact.  Fewer than ``after`` new batches are left for later.
     """
-    batches = numbered_folders(spark, path, BATCH_COLUMN)
-    if not batches or batches[-1] in _compacted_versions(spark, path):
-        return batches[-1] if batches else None
+    batches, versions = numbered_folders(spark, path, BATCH_COLUMN), _compacted_versions(spark, path)
+    done = versions[-1] if versions else -1
+    if len([b for b in batches if b > done]) < after:
+        return versions[-1] if versions else None
     top = batches[-1]
     # A batch that is still being written has no part in it, nor in choosing the latest rows.
-    read_resolved(spark, path, schema, keys, with_batch=True, upto=top).write.mode("errorifexists").parquet(
-        f"{path}{COMPACTED_SUFFIX}/upto={top}"
-    )
+    resolved = read_resolved(spark, path, schema, keys, with_batch=True, upto=top, order=order)
+    write_bucketed(resolved, f"{path}{COMPACTED_SUFFIX}/upto={top}", keys)
     return top
 
 
 def read_resolved(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], with_batch: bool = False, upto: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: Sequence[str],
+    with_batch: bool = False,
+    upto: int | None = None,
+    order: Sequence = (),
 ) -> DataFrame:
-    """The latest row per key of a batch table: the newest compacted version, if any, plus the
-    batches committed after it (older batch folders are pruned by their ``batch_id``)."""
+    """The latest row per key of a batch table; ``order`` decides between rows of one batch.
+
+    Only batches later than the newest compacted version are resolved (older folders are pruned by
+    their ``batch_id``).  Of that version, all rows without a later one pass as they are.
+    """
+    latest_first = [(BATCH_COLUMN, "desc"), *order]
     batches = read_batches(spark, path, schema)
     if upto is not None:
         batches = batches.where(F.col(BATCH_COLUMN) <= upto)
     versions = _compacted_versions(spark, path)
-    if versions:
-        compacted_to = versions[-1]
-        full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, IntegerType())])
-        compacted = spark.read.schema(full).parquet(f"{path}{COMPACTED_SUFFIX}/upto={compacted_to}")
-        batches = compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > F.lit(compacted_to)))
-    latest = latest_per_key(batches, list(keys), [(BATCH_COLUMN, "desc")])
+    if not versions:
+        latest = latest_per_key(batches, list(keys), latest_first)
+    else:
+        compacted = read_bucketed(spark, f"{path}{COMPACTED_SUFFIX}/upto={versions[-1]}", keys)
+        newer = batches.where(F.col(BATCH_COLUMN) > F.lit(versions[-1]))
+        untouched, touched = split_by_keys(compacted, newer, keys)
+        latest = untouched.unionByName(latest_per_key(newer.unionByName(touched), list(keys), latest_first))
     return latest if with_batch else latest.drop(BATCH_COLUMN)
