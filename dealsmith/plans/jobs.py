@@ -18,8 +18,8 @@ from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, late
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
 from dealsmith.sources.bucketed import read_bucketed, split_by_keys, write_bucketed
+from dealsmith.sources.folders import numbered_folders
 from dealsmith.sources.serving import write_clustered, write_serving_table
-from dealsmith.streaming.runner import numbered_folders
 from dealsmith.tables import read_table
 
 log = logging.getLogger(__name__)

@@ -27,11 +27,11 @@ from dealsmith.operators.affinity import ACTIONS, event_key, score_from_marks
 from dealsmith.operators.subscriptions import parse_subscriptions, purchased_text
 from dealsmith.operators.versions import latest_per_key, top_n_per_partition
 from dealsmith.functions.times import to_compact
+from dealsmith.sources.folders import ensure_dir
 from dealsmith.sources.streams import read_event_stream, read_file_stream
 from dealsmith.streaming.runner import (
     batch_writer,
     compact_batches,
-    ensure_dir,
     read_batches,
     read_resolved,
     read_sink,

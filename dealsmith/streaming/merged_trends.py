@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealsmith.config import tune_streaming as tune, work_dir
 from dealsmith.operators.subscriptions import timed_messages
+from dealsmith.sources.folders import numbered_folders
 from dealsmith.streaming.jobs import subscription_source
 from dealsmith.streaming.runner import read_sink, run_stream
 from dealsmith.tables import with_utc_timestamps
@@ -32,18 +32,47 @@ def hourly_purchases(messages: DataFrame, name: str) -> DataFrame:
     return known.groupBy("hour_start", "category").agg(F.count(F.lit(1)).alias(name))
 
 
-def write_batch_view(archive: DataFrame, path: str) -> None:
-    """The hourly counts of all archived messages, and the keys of the messages they cover."""
-    spark = archive.sparkSession
-    keyed_messages(archive).dropDuplicates(["key"]).write.parquet(f"{path}/messages")
-    hourly_purchases(spark.read.parquet(f"{path}/messages"), "batch_count").write.parquet(f"{path}/hours")
+STEPS = "step"
+
+
+def batch_steps(spark: SparkSession, root: str) -> tuple[list[int], datetime | None]:
+    """The finished steps of the batch view, and the cut that they reach."""
+    steps = numbered_folders(spark, f"{root}/cuts", STEPS)
+    return steps, spark.read.parquet(f"{root}/cuts/{STEPS}={steps[-1]}").first()["cut"] if steps else None
+
+
+def archived_keys(spark: SparkSession, root: str, steps: list[int]) -> DataFrame:
+    return spark.read.parquet(*(f"{root}/messages/{STEPS}={n}" for n in steps)).select("key")
+
+
+def extend_batch_view(landed: DataFrame, root: str, cut: datetime) -> None:
+    """Add the messages that arrived between the last cut and this one to the batch view.
+
+    A step holds its new messages, so later copies are known, and their hourly counts.  It counts once
+    its cut is written; what a failed run left behind is passed over.
+    """
+    spark = landed.sparkSession
+    steps, last = batch_steps(spark, root)
+    if last is not None and last >= cut:
+        return
+    fresh = landed.where(F.col("arrived_at") < F.lit(cut))
+    if last is not None:
+        fresh = fresh.where(F.col("arrived_at") >= F.lit(last))
+    new = keyed_messages(fresh).dropDuplicates(["key"])
+    if steps:
+        new = new.join(archived_keys(spark, root, steps), "key", "left_anti")
+    number = max(numbered_folders(spark, f"{root}/messages", STEPS, complete=False), default=-1) + 1
+    new.write.parquet(f"{root}/messages/{STEPS}={number}")
+    written = spark.read.parquet(f"{root}/messages/{STEPS}={number}")
+    hourly_purchases(written, "batch_count").write.parquet(f"{root}/hours/{STEPS}={number}")
+    spark.createDataFrame([(cut,)], "cut timestamp").write.parquet(f"{root}/cuts/{STEPS}={number}")
 
 
 def merge_views(spark: SparkSession, batch_view: str, live: DataFrame) -> DataFrame:
     """Both views as one table of totals; live copies of messages in the batch view don't count."""
-    archived = spark.read.parquet(f"{batch_view}/messages").select("key")
-    later = live.dropDuplicates(["key"]).join(archived, "key", "left_anti")
-    views = spark.read.parquet(f"{batch_view}/hours").unionByName(
+    steps, _ = batch_steps(spark, batch_view)
+    later = live.dropDuplicates(["key"]).join(archived_keys(spark, batch_view, steps), "key", "left_anti")
+    views = spark.read.parquet(*(f"{batch_view}/hours/{STEPS}={n}" for n in steps)).unionByName(
         hourly_purchases(later, "live_count"), allowMissingColumns=True
     )
     counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("batch_count", "live_count")]
@@ -56,13 +85,14 @@ def trend_merge_job(spark: SparkSession, path: str, cut: datetime = CUT, work: s
 
     The live view keeps the messages themselves, since the stretch after the cut is short.  It needs
     no watermark, so no message is ever too late for it.  With the same ``work`` folder the stream goes
-    on where it stopped and a later cut moves messages into the batch view; a cut never moves back.
+    on where it stopped, and a later cut adds only what arrived since the last one to the batch view; a
+    cut never moves back.
     """
     tune(spark)
     root = work or work_dir(spark, "merged-trends")
     landed = with_utc_timestamps(spark.read.parquet(path))
-    batch_view = f"{root}/batch-view-{uuid.uuid4().hex[:12]}"
-    write_batch_view(landed.where(F.col("arrived_at") < F.lit(cut)), batch_view)
+    batch_view = f"{root}/batch-view"
+    extend_batch_view(landed, batch_view, cut)
 
     since_cut = F.col("arrived_at") >= F.lit(cut)
     stream = keyed_messages(subscription_source(spark, path).where(since_cut))

@@ -10,26 +10,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dealsmith.operators.versions import latest_per_key
 from dealsmith.sources.bucketed import read_bucketed, split_by_keys, write_bucketed
+from dealsmith.sources.folders import numbered_folders, path_exists
 
 
 BATCH_COLUMN = "batch_id"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def ensure_dir(spark: SparkSession, path: str) -> str:
-    """Create a folder (and its parents) if it is missing, on whatever file system holds it."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
-    return path
-
-
 def run_stream(
     stream: DataFrame,
     checkpoint: str,
@@ -99,17 +85,6 @@ def read_sink(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
 COMPACTED_SUFFIX = "__compacted"
 
 
-def numbered_folders(spark: SparkSession, root: str, name: str, complete: bool = True) -> list[int]:
-    """The numbers N of the folders ``root/name=N``, of those whose write completed by default."""
-    if not path_exists(spark, root):
-        return []
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    folders = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    numbers = [int(f.removeprefix(f"{name}=")) for f in folders if f.startswith(f"{name}=")]
-    return sorted(n for n in numbers if not complete or path_exists(spark, f"{root}/{name}={n}/_SUCCESS"))
-
-
 def _compacted_versions(spark: SparkSession, path: str) -> list[int]:
     """The batch ids up to which ``path`` has been compacted (one folder ``upto=M`` each)."""
     return numbered_folders(spark, f"{path}{COMPACTED_SUFFIX}", "upto")

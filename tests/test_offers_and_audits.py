@@ -154,3 +154,15 @@ def test_applied_index_actions_leave_nothing_to_do(spark):
     assert sorted(r["id"] for r in written) == [2, 3]
     synced = [hits[0], *((f"new {r['id']}", r["message"]) for r in written)]
     assert index_actions(flat, decode(synced)).count() == 0
+
+
+def test_a_later_cut_adds_only_what_came_since(spark, base_dir, tmp_path):
+    path, work = f"{base_dir}/subscription_msgs.parquet", str(tmp_path)
+    cuts = [datetime(2016, 2, 16, hour) for hour in (10, 12, 11)]
+    for cut in cuts:
+        got = merged_trends.trend_merge_job(spark, path, cut, work=work)
+    # The cut of 11:00 came too late to count.
+    assert as_bag(spark_rows(got)) == as_bag(spark_rows(merged_trends.trend_merge_job(spark, path, cuts[1])))
+    steps = [spark.read.parquet(f"{work}/batch-view/messages/step={n}") for n in (0, 1)]
+    assert steps[1].agg({"arrived_at": "min"}).first()[0] >= cuts[0]
+    assert steps[0].join(steps[1], "key").count() == 0

@@ -50,3 +50,22 @@ def test_word_search_ignores_case_order_and_repeats(spark, tmp_path):
     assert not by_search["creme"] and not by_search[""] and [i for _, i, _ in by_search["crème"]] == [1]
     plan = spark.read.parquet(f"{tmp_path}/words").where(F.col("word").isin("night"))._jdf.queryExecution().toString()
     assert re.search(r"PushedFilters: .*word", plan)
+
+
+def test_changed_deals_give_the_answers_of_a_full_refresh(spark, base_dir, tmp_path):
+    flat, labels, nodes = (read_table(spark, base_dir, t) for t in ("flat_deals", "category_labels", "category_nodes"))
+    old = current_deals(flat).where("sub_category is not null")
+    served, fresh = str(tmp_path / "served"), str(tmp_path / "fresh")
+    site_search.write_search_tables(old, served)
+    # Some of the best deals lose their discount, some move to another category, one is new.
+    first = old.where("discount_percentage > 0.8 and id % 3 = 0").withColumn("discount_percentage", F.lit(0.1))
+    again = old.where("id % 9 = 0").withColumns({"sub_category": F.lit("gadget_audio"), "discount_percentage": F.lit(0.95)})
+    added = old.limit(1).withColumns({"id": F.lit(-1).cast("bigint"), "price": F.lit(None).cast("double")})
+    again = again.unionByName(added)
+    site_search.add_changed_deals(first, served)
+    site_search.add_changed_deals(again, served)
+    now = old.join(first.union(again).select("id"), "id", "left_anti").unionByName(again)
+    now = now.unionByName(first.join(again.select("id"), "id", "left_anti"))
+    site_search.write_search_tables(now, fresh)
+    pages = [site_search.search_pages(spark, root, nodes, labels).collect() for root in (served, fresh)]
+    assert sorted(pages[0]) == sorted(pages[1]) and pages[0]
