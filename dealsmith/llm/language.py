@@ -32,6 +32,8 @@ SPACE = 32
 # Neighbouring triples overlap, so each one counts as a third of an independent observation.
 WEIGHT = 1 / 3
 PRIOR_DOCUMENTS = 20.0
+# A model has at most this many languages, those with the most documents; each takes 256 kB.
+MOST_LANGUAGES = 256
 EVEN = 0.01
 
 
@@ -83,17 +85,24 @@ def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(cells)), "cell": cells, "n": found[cells]})
 
 
+def main_language(tag: Column) -> Column:
+    """The language that a tag such as ``en-GB`` or ``en_us`` is a regional form of."""
+    return F.regexp_extract(F.lower(F.btrim(tag)), "^[^-_]*", 0)
+
+
 def train(documents: DataFrame, text: str = "text", declared: str = "lang", size: int = 2_000) -> TextModel:
     """Letter statistics from at most ``size`` documents of every declared language, by lowest hash.
 
-    Declarations may be wrong now and then.  A language is known however rare it is.
+    Declarations may be wrong now and then.  Regional forms belong to their language, and a language is
+    known however rare it is, as long as no more than ``MOST_LANGUAGES`` are declared.
     """
-    usable = documents.where((F.trim(declared) != "") & (F.length(whole_text(text)) > 0))
-    named = usable.select(F.lower(declared).alias("lang"), F.xxhash64(text).alias("order"), F.col(text).alias("text"))
+    usable = documents.where((main_language(F.col(declared)) != "") & (F.length(whole_text(text)) > 0))
+    named = usable.select(main_language(F.col(declared)).alias("lang"), F.xxhash64(text).alias("order"), F.col(text).alias("text"))
     # The cut-offs are found on hashes alone, so that no text is sorted.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     lowest = named.select("lang", "order").distinct().withColumn("rank", rank).where(F.col("rank") <= size)
-    last = lowest.groupBy("lang").agg(F.max("order").alias("last"))
+    last = lowest.groupBy("lang").agg(F.max("order").alias("last"), F.count("*").alias("n"))
+    last = last.orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).drop("n")
     sample = named.join(F.broadcast(last), "lang").where("order <= last").dropDuplicates(["lang", "order"])
     counted = sample.select("lang", "text").mapInArrow(count_triples, "lang string, cell bigint, n bigint")
     found = counted.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
@@ -156,7 +165,7 @@ def with_language(
     """
     n = len(model.languages)
     kept = [c for c in documents.columns if c.lower() != name.lower()]
-    said = F.lower(F.coalesce(F.col(declared), F.lit(""))) if declared else F.lit("")
+    said = main_language(F.coalesce(F.col(declared), F.lit(""))) if declared else F.lit("")
     host = host_of(F.coalesce(F.col(address), F.lit(""))) if address else F.lit("")
     rows = documents.select(
         *kept, text_evidence(whole_text(text), model).alias("__text"), said.alias("__said"), host.alias("__host")

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 32_768
-QUERY_ROWS = 256
+# Queries come in 64 blocks, but no block is smaller or larger than this.
+QUERY_BLOCKS, QUERY_ROWS, MOST_QUERY_ROWS = 64, 256, 8192
 BLOCK = "dims int, block int, n int, ids binary, lows binary, slices binary"
 
 
@@ -195,7 +196,10 @@ def exact_top_k(
     sound = vectors.select("vec_id", quantised(F.col("embedding"), scale).alias("numbers"), is_query.alias("asked"))
     sound = sound.where("vec_id is not null and numbers is not null")
     total, asked = sound.agg(F.count("*"), F.count_if("asked")).first()
+    query_rows = min(max(query_rows, ceil(asked / QUERY_BLOCKS)), MOST_QUERY_ROWS)
     blocks, query_blocks = ceil(total / block_rows) or 1, ceil(asked / query_rows) or 1
+    # Pairs of blocks share tasks when there are far more of them than the session has partitions.
+    tasks = min(query_blocks * blocks, 8 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     index = build_index(sound, blocks)
     spread = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
     queries = (
@@ -207,7 +211,7 @@ def exact_top_k(
         .select("dims", "query_block", F.col("rows.vec_id").alias("query_ids"), F.flatten("rows.numbers").alias("queries"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
-    pairs = index.join(queries, ["dims", "block"]).repartition(query_blocks * blocks, "query_block", "block")
+    pairs = index.join(queries, ["dims", "block"]).repartition(tasks, "query_block", "block")
     found = pairs.mapInArrow(
         lambda batches: search_pairs(batches, k), "query_id bigint, query_row bigint, vec_id bigint, score bigint"
     )

@@ -211,6 +211,23 @@ def test_languages_from_all_evidence(spark):
     assert empty.count() == 0
 
 
+def test_regional_tags_are_one_language(spark, monkeypatch):
+    chance = random.Random(4)
+    words = {"en": "the of and with house night over water".split(), "de": "der die und mit haus nacht über wasser".split()}
+    draw = lambda lang: " ".join(chance.choice(words[lang]) for _ in range(40))
+    # Documents made up for the test, half of them with regional tags and a few with senseless ones.
+    plain = [(i, draw("en" if i % 2 else "de"), "en" if i % 2 else "de", "site.org") for i in range(400)]
+    regional = [(i, t, (f"{lang}-US", f"{lang}_gb", f" {lang.upper()}", lang)[i // 2 % 4] if i > 20 else f"q{i}", s) for i, t, lang, s in plain]
+    monkeypatch.setattr(language, "MOST_LANGUAGES", 5)
+    for rows in (plain, regional):
+        table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+        model = language.train(table)
+        assert {"de", "en", "und"} <= set(model.languages) and len(model.languages) <= 6
+        known = language.with_language(table, model)
+        assert known.where(language.accepted(F.col("identified"))).count() == len(rows)
+        assert all(r.identified.language == ("en" if r.doc_id % 2 else "de") for r in known.where("doc_id > 20").collect())
+
+
 def test_a_rare_language_is_known(spark):
     # Made-up words in two alphabets; one document in 2,000 is in the second.
     rng = random.Random(5)
