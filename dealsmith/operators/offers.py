@@ -68,12 +68,14 @@ def nearest_merchants(users: DataFrame, flat: DataFrame, n: int = 5) -> DataFram
     )
     located = deals.where((F.col("merchant_id") != 0) & valid_place(F.col("m_lat"), F.col("m_lon")))
     branches = located.groupBy("merchant_id", "m_lat", "m_lon").agg(F.count(F.lit(1)).alias("deals")).checkpoint()
+    # At one spot all merchants are equally far, so only the n smallest ids there can be among the nearest.
+    spots = top_n_per_partition(branches, ["m_lat", "m_lon"], [("merchant_id", "asc")], n)
     people = users.where(valid_place(F.col("latitude"), F.col("longitude")))
     places = people.select("latitude", "longitude").distinct()
 
     cell = ["level", "x", "y", "z"]
     levels = F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL))).alias("level")
-    gridded = branches.select("merchant_id", "m_lat", "m_lon", levels).select(
+    gridded = spots.select("merchant_id", "m_lat", "m_lon", levels).select(
         "*", *grid_cell("m_lat", "m_lon", F.col("level"))
     )
     filled = gridded.select("merchant_id", *cell).distinct().groupBy(*cell).count().where(F.col("count") >= n)

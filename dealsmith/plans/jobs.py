@@ -171,7 +171,7 @@ def serving_refresh_job(spark: SparkSession, base: str, out_dir: str | None = No
     current.write.mode("errorifexists").parquet(f"{root}/current")
     deals = spark.read.parquet(f"{root}/current")
     site_search.write_search_tables(deals, root)
-    write_clustered(deals, f"{root}/deals_by_id", ["id"], [])
+    write_clustered(deals, f"{root}/deals_by_id", ["id"], [], find_by=["merchant_id"])
     write_clustered(latest_merchants(deals), f"{root}/merchants", ["merchant_id"], [])
     best_seller = [("number_sold", "desc"), ("id", "asc")]
     selling = deals.select("provider_name", "parent", "number_sold", "id", *PROVIDER_DETAIL_COLUMNS)

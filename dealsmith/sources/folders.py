@@ -29,3 +29,9 @@ def numbered_folders(spark: SparkSession, root: str, name: str, complete: bool =
     folders = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
     numbers = [int(f.removeprefix(f"{name}=")) for f in folders if f.startswith(f"{name}=")]
     return sorted(n for n in numbers if not complete or path_exists(spark, f"{root}/{name}={n}/_SUCCESS"))
+
+
+def newest_complete(spark: SparkSession, root: str, name: str) -> int | None:
+    """The highest number N of the folders ``root/name=N`` whose write completed."""
+    numbers = reversed(numbered_folders(spark, root, name, complete=False))
+    return next((n for n in numbers if path_exists(spark, f"{root}/{name}={n}/_SUCCESS")), None)

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dealsmith.operators.versions import latest_per_key
 from dealsmith.sources.bucketed import read_bucketed, split_by_keys, write_bucketed
-from dealsmith.sources.folders import numbered_folders, path_exists
+from dealsmith.sources.folders import newest_complete, numbered_folders, path_exists
 
 
 BATCH_COLUMN = "batch_id"
@@ -63,11 +63,15 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """All committed batches of a batch table, with their ``batch_id``."""
+    """All committed batches of a batch table, with their ``batch_id``.
+
+    Batches are written one after the other, so only the newest can still be under way.
+    """
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, IntegerType())])
-    if not path_exists(spark, path):
+    newest = newest_complete(spark, path, BATCH_COLUMN)
+    if newest is None:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).format(fmt).load(path)
+    return spark.read.schema(full).format(fmt).load(path).where(F.col(BATCH_COLUMN) <= newest)
 
 
 def resolve_latest(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -166,3 +166,12 @@ def test_a_later_cut_adds_only_what_came_since(spark, base_dir, tmp_path):
     steps = [spark.read.parquet(f"{work}/batch-view/messages/step={n}") for n in (0, 1)]
     assert steps[1].agg({"arrived_at": "min"}).first()[0] >= cuts[0]
     assert steps[0].join(steps[1], "key").count() == 0
+
+
+def test_many_merchants_at_one_spot_do_not_hide_a_nearer_branch(spark):
+    # Made-up merchants: twenty share a spot, and the last of them has a branch next to the user too.
+    spot = [{"id": i, "merchant_id": i, "merchant_latitude": "10.0", "merchant_longitude": "10.0", "updated_at": "2016-01-01T00:00:00Z"} for i in range(1, 21)]
+    flat = deals(spark, *spot, {**spot[-1], "id": 99, "merchant_latitude": "10.5"})
+    users = spark.createDataFrame([("u", 10.6, 10.0)], "time_of_creation string, latitude double, longitude double")
+    got = nearest_merchants(users, flat, n=3).orderBy("rank").collect()
+    assert [(r.merchant_id, r.deals) for r in got] == [(20, 2), (1, 1), (2, 1)]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from dealsmith.operators import search, site_search, text_index
 from dealsmith.operators.versions import current_deals
-from dealsmith.sources.serving import first_rows, leading_files, write_serving_table
+from dealsmith.sources.serving import find_rows, first_rows, leading_files, write_clustered, write_serving_table
 from dealsmith.tables import read_table
 
 
@@ -69,3 +70,17 @@ def test_changed_deals_give_the_answers_of_a_full_refresh(spark, base_dir, tmp_p
     site_search.write_search_tables(now, fresh)
     pages = [site_search.search_pages(spark, root, nodes, labels).collect() for root in (served, fresh)]
     assert sorted(pages[0]) == sorted(pages[1]) and pages[0]
+
+
+def test_lookups_skip_row_groups_by_bloom_filter(spark, tmp_path):
+    # Columns with few values have a dictionary instead, which serves the same end.
+    rows = spark.range(2_000_000).select("id", F.xxhash64("id").alias("merchant_id"))
+    plain, path = str(tmp_path / "plain"), str(tmp_path / "table")
+    write_clustered(rows, plain, ["id"], [])
+    write_clustered(rows, path, ["id"], [], find_by=["merchant_id"])
+    size = lambda folder: sum(f.stat().st_size for f in Path(folder).glob("part-*"))
+    assert size(path) > size(plain) + 1000
+    wanted = [r.merchant_id for r in rows.where("id % 100000 = 7").collect()] + [0]
+    got = find_rows(spark, path, "merchant_id", wanted)
+    assert sorted(r.id for r in got.collect()) == list(range(7, 2_000_000, 100_000))
+    assert find_rows(spark, path, "merchant_id", []).count() == 0
