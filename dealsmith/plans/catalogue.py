@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealsmith.config import work_dir
 from dealsmith.operators import catalogue as cat
-from dealsmith.operators import cleaning, search, taxonomy, timeline
+from dealsmith.operators import cleaning, search, site_search, taxonomy, timeline
 from dealsmith.operators.versions import current_deals, discount_reality
 from dealsmith.sources import files, pages
 from dealsmith.tables import read_table
@@ -207,15 +207,25 @@ def category_typeahead(spark: SparkSession, base: str) -> DataFrame:
 # --- serving searches ---------------------------------------------------------------------
 
 
+# The searches take ``served``, the folder of a ``serving_refresh_job``, to be answered from its tables.
+
+
 def search_by_discount(
-    spark: SparkSession, base: str, slug: str = "gadget_audio", min_discount: float = 0.7
+    spark: SparkSession, base: str, slug: str = "gadget_audio", min_discount: float = 0.7, served: str | None = None
 ) -> DataFrame:
     """The ten best discounts of a sub-category, formatted for display."""
+    if served:
+        return site_search.search_served(spark, served, _labels(spark, base), [slug], "discount", min_discount=min_discount)
     return search.search_by_discount(_flat(spark, base), _labels(spark, base), slug, min_discount)
 
 
-def search_by_price(spark: SparkSession, base: str, parent: str = "eat-drink", cap: float = 10.0) -> DataFrame:
+def search_by_price(
+    spark: SparkSession, base: str, parent: str = "eat-drink", cap: float = 10.0, served: str | None = None
+) -> DataFrame:
     """The ten cheapest deals of a parent category under a price cap, for display."""
+    if served:
+        slugs = taxonomy.restrict_taxonomy(_nodes(spark, base), [parent])
+        return site_search.search_served(spark, served, _labels(spark, base), site_search.names(slugs), "price", cap=cap)
     return search.search_by_price(_flat(spark, base), _nodes(spark, base), _labels(spark, base), parent, cap)
 
 
@@ -226,8 +236,13 @@ def search_deals_by_label(
     priority: str = "discount",
     cap: float = 10.0,
     min_discount: float = 0.7,
+    served: str | None = None,
 ) -> DataFrame:
     """A search by display name and priority (discount or price)."""
+    if served:
+        slugs = site_search.names(taxonomy.slugs_with_label(_labels(spark, base), label))
+        found = site_search.search_served(spark, served, _labels(spark, base), slugs, priority, min_discount, cap)
+        return found.drop("description", "fine_print")
     return search.search_deals_by_label(_flat(spark, base), _labels(spark, base), label, priority, cap, min_discount)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealsmith.operators import search, site_search, text_index
 from dealsmith.operators.versions import current_deals
+from dealsmith.plans import catalogue, jobs
 from dealsmith.sources.serving import find_rows, first_rows, leading_files, write_clustered, write_serving_table
 from dealsmith.tables import read_table
 
@@ -84,3 +85,16 @@ def test_lookups_skip_row_groups_by_bloom_filter(spark, tmp_path):
     got = find_rows(spark, path, "merchant_id", wanted)
     assert sorted(r.id for r in got.collect()) == list(range(7, 2_000_000, 100_000))
     assert find_rows(spark, path, "merchant_id", []).count() == 0
+
+
+def test_search_jobs_answer_from_a_serving_refresh(spark, base_dir, tmp_path):
+    root = str(tmp_path / "serving")
+    jobs.serving_refresh_job(spark, base_dir, root).count()
+    for job, asked in (
+        (catalogue.search_by_discount, {}),
+        (catalogue.search_by_price, {}),
+        (catalogue.search_deals_by_label, {}),
+        (catalogue.search_deals_by_label, {"priority": "price"}),
+        (catalogue.search_deals_by_label, {"label": "No such name"}),
+    ):
+        assert sorted(job(spark, base_dir, served=root, **asked).collect()) == sorted(job(spark, base_dir, **asked).collect())
