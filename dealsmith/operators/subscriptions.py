@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsmith.functions.json_text import is_json_object
+from dealsmith.functions.json_text import json_object_fields
 from dealsmith.functions.text import join_names
 from dealsmith.functions.times import display_time, parse_compact, to_compact
 from dealsmith.operators.taxonomy import with_labels
@@ -23,8 +23,6 @@ PURCHASE_TTL_SECONDS = 30
 RECOMMEND_SPAN_SECONDS = 30
 DEFAULT_AS_OF = datetime(2016, 2, 16, 12, 0, 0)
 
-_FIELDS = "map<string,string>"
-
 
 def parse_subscriptions(msgs: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``is_object``, ``name``, ``subscribed_to`` and ``event_time`` parsed from the message.
@@ -33,17 +31,15 @@ def parse_subscriptions(msgs: DataFrame, value_col: str = "value") -> DataFrame:
     ``yyyyMMddHHmmss`` timestamp (number or digit string, UTC) or null when invalid.  The JSON is
     parsed once into a column that every field reads.
     """
-    text = F.col(value_col).cast("string")
-    staged = msgs.withColumn("_fields", F.from_json(text, _FIELDS)).withColumn(
-        "_object", is_json_object(text) & F.col("_fields").isNotNull()
-    )
+    # As the row of a generator the parsed value is computed once; filters on it would repeat it.
+    parsed = F.explode(F.array(json_object_fields(F.col(value_col).cast("string"))))
     fields = F.col("_fields")
-    return staged.select(
+    return msgs.select("*", parsed.alias("_fields")).select(
         *[F.col(c) for c in msgs.columns],
-        F.col("_object").alias("is_object"),
-        F.when(F.col("_object"), fields["name"]).alias("name"),
-        F.when(F.col("_object"), F.from_json(fields["subscribed_to"], "array<string>")).alias("subscribed_to"),
-        F.when(F.col("_object"), parse_compact(fields["timestamp"])).alias("event_time"),
+        fields.isNotNull().alias("is_object"),
+        fields["name"].alias("name"),
+        F.from_json(fields["subscribed_to"], "array<string>").alias("subscribed_to"),
+        parse_compact(fields["timestamp"]).alias("event_time"),
     )
 
 
