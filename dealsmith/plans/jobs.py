@@ -17,7 +17,7 @@ from dealsmith.operators.search_index import deals_to_write, index_actions
 from dealsmith.operators.versions import DEAL_VERSION_ORDER, current_deals, latest_per_key
 from dealsmith.schemas import FLAT_DEAL_COLUMNS, NARROW_DEAL_COLUMNS
 from dealsmith.sources import files, pages
-from dealsmith.sources.bucketed import read_bucketed, split_by_keys, write_bucketed
+from dealsmith.sources.bucketed import append_bucketed, read_bucketed, split_by_keys, write_bucketed
 from dealsmith.sources.folders import numbered_folders
 from dealsmith.sources.serving import write_clustered, write_serving_table
 from dealsmith.tables import read_table
@@ -159,13 +159,28 @@ def catalogue_upsert_job(
     )
 
 
-def serving_refresh_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def keep_deal_history(spark: SparkSession, base: str, history: str) -> DataFrame:
+    """Add the landed deal records to a history in buckets of the deal id; returns all of it.
+
+    The versions of a deal then lie together, and finding the current ones moves no row.  A landing that
+    is added twice changes no result, as copies of a version don't count.
+    """
+    tune(spark)
+    return append_bucketed(read_table(spark, base, "flat_deals"), history, ["id"])
+
+
+def serving_refresh_job(
+    spark: SparkSession, base: str, out_dir: str | None = None, history: str | None = None
+) -> DataFrame:
     """Refresh every serving table from the current catalogue, computed once and written once,
     then re-read for each view; each view is clustered by its own key.  Merchants come from their
-    latest deal, providers with the merchant details of their best seller.  Returns row counts."""
+    latest deal, providers with the merchant details of their best seller.  Returns row counts.
+
+    ``history`` names what ``keep_deal_history`` keeps, to be read instead of the landed deals.
+    """
     tune(spark)
     root = out_dir or work_dir(spark, "serving")
-    flat = read_table(spark, base, "flat_deals")
+    flat = read_bucketed(spark, history, ["id"]) if history else read_table(spark, base, "flat_deals")
     nodes = read_table(spark, base, "category_nodes")
     current = taxonomy.assign_parent_category(current_deals(flat), nodes)
     current.write.mode("errorifexists").parquet(f"{root}/current")

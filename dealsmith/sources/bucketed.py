@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealsmith.sources.folders import path_exists
+
 MARKER = "_buckets-"
 
 
@@ -43,20 +45,38 @@ def bucket_count(spark: SparkSession, path: str) -> int | None:
     return next((int(n.removeprefix(MARKER)) for n in names if n.startswith(MARKER)), None)
 
 
-def read_bucketed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """A table that ``write_bucketed`` wrote with these keys, or any other Parquet table as it is."""
-    plain = spark.read.parquet(path)
-    buckets = bucket_count(spark, path)
-    if buckets is None:
-        return plain
+def _register(spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> str:
+    """The session's name for a bucketed table, by which alone Spark knows its buckets."""
     name = f"bucketed_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields)
+    fields = spark.read.parquet(path).schema.fields
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     keyed = ", ".join(f"`{k}`" for k in keys)
     place = path.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"CLUSTERED BY ({keyed}) SORTED BY ({keyed}) INTO {buckets} BUCKETS LOCATION '{place}'"
     )
+    return name
+
+
+def read_bucketed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """A table that ``write_bucketed`` wrote with these keys, or any other Parquet table as it is."""
+    buckets = bucket_count(spark, path)
+    return spark.read.parquet(path) if buckets is None else spark.table(_register(spark, path, keys, buckets))
+
+
+def append_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Add rows to a bucketed table, or begin it; returns the whole table."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        write_bucketed(df, path, keys, buckets)
+        return read_bucketed(spark, path, keys)
+    found = bucket_count(spark, path)
+    if found is None:
+        raise ValueError(f"{path} is no complete bucketed table")
+    name = _register(spark, path, keys, found)
+    df.select(spark.table(name).columns).write.insertInto(name)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

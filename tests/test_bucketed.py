@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from dealsmith.operators.versions import latest_per_key
+from dealsmith.operators.versions import current_deals, latest_per_key
+from dealsmith.plans import jobs
 from dealsmith.plans.jobs import merge_catalogue, upsert_catalogue
 from dealsmith.sources.bucketed import read_bucketed, write_bucketed
 from dealsmith.streaming import jobs as live
 from dealsmith.streaming.runner import batch_writer, compact_batches, read_resolved
+from dealsmith.tables import read_table
+from tests.compare import as_bag, spark_rows
 
 
 def plan(df) -> str:
@@ -62,3 +65,16 @@ def test_upserted_purchases_are_compacted_between_runs(spark, base_dir, tmp_path
     first = sorted(live.upsert_table_job(spark, source, work=work).collect())
     assert sorted(live.upsert_table_job(spark, source, work=work).collect()) == first
     assert os.listdir(f"{work}/versions__compacted")
+
+
+def test_current_deals_of_a_kept_history_need_no_shuffle(spark, base_dir, tmp_path):
+    history = str(tmp_path / "history")
+    for _ in range(2):
+        kept = jobs.keep_deal_history(spark, base_dir, history)
+    flat = read_table(spark, base_dir, "flat_deals")
+    assert kept.count() == 2 * flat.count()
+    current = current_deals(kept)
+    assert "description" in current.columns and "Exchange" not in plan(current)
+    assert as_bag(spark_rows(current)) == as_bag(spark_rows(current_deals(flat)))
+    sizes = [sorted(jobs.serving_refresh_job(spark, base_dir, str(tmp_path / ("kept" if h else "landed")), history=h).collect()) for h in (None, history)]
+    assert sizes[0] == sizes[1]
