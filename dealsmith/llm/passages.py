@@ -4,19 +4,23 @@ A changed, added or missing word costs a passage up to five shingles, so one tha
 still has a run of shingles word for word: 21 in a row for 50 words at a similarity of 0.8.
 
 Under a hash function, all stretches of a text whose smallest hash is the one at position c form a
-compact window.  Hashed are runs of half that length, and windows count from the other half on: every
-run of the full length then has such a centre, and it is the same in both documents.  No passage is
-left to chance.
+compact window, whose bounds a Cartesian tree over the hashes gives.  Windows of several functions
+are joined where they have runs of that length in common.  Such a joint window is known by its
+smallest hashes and their distances, its signature.  A run that two documents share lies in joint
+windows of one signature in both, whatever stands around it, so that no passage is left to chance.
 
-1. Every document sends the centres of its windows, keyed by their hash, the signature.
-2. In every group of equal signatures each centre is tied to one of the smallest document.
+1. Every document sends its joint windows, keyed by signature.
+2. In every group of equal signatures each window is tied to one of the smallest document.
 3. Ties between two documents that overlap at about the same offset are joined to candidate passages.
 4. The shingles of both sides are fetched and compared.  A passage begins and ends with common
    shingles, and it counts if it is long enough and the Jaccard similarity is high enough.
-5. Centres that no passage covers then, since the smallest document has only a part of it, are tied
-   to the smallest among themselves, and what is left after that to all smaller documents of the group.
+5. Windows that reach out of the passages found then, since the smallest document has only a part of
+   what others share, are tied to the smallest among themselves, and what is left after that to the
+   smallest that has two of the windows near each other.
 
-Shingles are five lower-cased words.  Hashes alone decide no passage; they only propose them.
+Every step ties a window to one document at most, or to one for each window near it, so the work grows
+with the texts, however many of them share a phrase.  Shingles are five lower-cased words.  Hashes alone
+decide no passage; they only propose them.
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ SHINGLE = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 SHIFT = 16
+# Windows after each one that it is paired with: as many as a passage of 50 words has.
+NEIGHBOURS = 6
+# Odd numbers that turn one hash of a shingle into another, one for each hash function.
+FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SECTION = 1 << 20
 TABLE_SIZE = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -105,38 +113,60 @@ def common_run(width: int, similarity: float) -> int:
     return math.ceil(common / (changes + 1))
 
 
-def document_windows(text: str, words: WordHashes, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(signature, at)`` of a text's windows; every ``run`` shingles in a row have a centre among them."""
-    hashes, half = shingles(text, words), (run + 1) // 2
-    n, width = max(len(hashes) - half + 1, 0), run - half + 1
-    runs = np.zeros(n, np.uint64)
-    for i in range(half):
-        runs = (runs ^ runs >> np.uint64(31)) * GOLDEN + hashes[i : i + n]
-    runs = (runs ^ runs >> np.uint64(32)) * GOLDEN
-    firsts = range(0, max(n - width + 1, 0), SECTION - width + 1)
-    at = np.unique(np.concatenate([np.empty(0, np.int64), *(compact_windows(runs[i : i + SECTION], width)[0] + i for i in firsts)]))
-    # Of one word over and over only the first and the last centre: any match reaches one of them.
-    found = runs[at]
-    same = np.concatenate([[False], found[1:] == found[:-1], [False]])
-    kept = ~(same[:-1] & same[1:])[: len(at)]
-    return found[kept].view(np.int64), at[kept]
+def joint_windows(hashes: np.ndarray, run: int) -> tuple[np.ndarray, ...]:
+    """``(signature, at, start, end)`` of the windows that all hash functions have in common.
+
+    Every ``run`` hashes in a row lie in one of them, between ``start`` and ``end``.  ``at`` is the
+    place of the smallest hash under the first function.
+    """
+    firsts, centres, values = [], [], []
+    for factor in FUNCTIONS:
+        mixed = (hashes ^ hashes >> np.uint64(29)) * np.uint64(factor)
+        at, start, _ = compact_windows(mixed, run)
+        # The first run in which the window's centre is the smallest; the next window has those after its last.
+        firsts.append(np.maximum(start, at - run + 1))
+        centres.append(at)
+        values.append(mixed[at])
+    if not len(centres[0]):
+        return np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 3
+    start = np.unique(np.concatenate(firsts))
+    end = np.append(start[1:] - 1, len(hashes) - run) + run
+    inside = [np.searchsorted(f, start, side="right") - 1 for f in firsts]
+    at = centres[0][inside[0]]
+    signature = np.zeros(len(start), np.uint64)
+    for i, centre, value in zip(inside, centres, values):
+        signature = (signature ^ signature >> np.uint64(31)) * GOLDEN + value[i] + (centre[i] - at).astype(np.uint64)
+    return (signature ^ signature >> np.uint64(32)) * GOLDEN, at, start, end
+
+
+def document_windows(text: str, words: WordHashes, run: int) -> tuple[np.ndarray, ...]:
+    """``joint_windows`` of a text's shingles, section by section."""
+    hashes = shingles(text, words)
+    firsts = range(0, max(len(hashes) - run + 1, 1), SECTION - run + 1)
+    parts = [(signature, at + i, start + i, end + i) for i in firsts for signature, at, start, end in [joint_windows(hashes[i : i + SECTION], run)]]
+    signature, *bounds = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts))
+    # Of one word over and over only the first and the last window: any match reaches one of them.
+    same = np.concatenate([[False], signature[1:] == signature[:-1], [False]])
+    kept = ~(same[:-1] & same[1:])[: len(signature)]
+    return signature[kept].view(np.int64), *(x[kept] for x in bounds)
 
 
 def windows(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
     words = WordHashes()
     for batch in batches:
         for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-            signature, at = document_windows(text.as_py(), words, run)
-            yield pa.RecordBatch.from_arrays([pa.array(signature), pa.array(np.full(len(at), doc, np.int64)), pa.array(at, pa.int32())], ["signature", "doc", "at"])
+            signature, *bounds = document_windows(text.as_py(), words, run)
+            columns = [pa.array(signature), pa.array(np.full(len(signature), doc, np.int64)), *(pa.array(x, pa.int32()) for x in bounds)]
+            yield pa.RecordBatch.from_arrays(columns, ["signature", "doc", "at", "start", "end"])
 
 
 def shared_windows(texts: DataFrame, run: int) -> DataFrame:
-    """``signature``, ``doc`` and ``at`` of the windows that several documents have, and the ``least`` of these."""
+    """The windows (``signature``, ``doc``, ``at``, ``start``, ``end``) of signatures that several documents have."""
     path = work_dir(texts.sparkSession, "passages")
-    texts.mapInArrow(lambda b: windows(b, run), "signature bigint, doc bigint, at int").write.parquet(path)
+    texts.mapInArrow(lambda b: windows(b, run), "signature bigint, doc bigint, at int, start int, end int").write.parquet(path)
     made = texts.sparkSession.read.parquet(path)
     groups = made.groupBy("signature").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
-    return saved(made.join(groups.drop("most"), "signature"))
+    return saved(made.join(groups.select("signature"), "signature"))
 
 
 def candidate_passages(tied: DataFrame, width: int) -> DataFrame:
@@ -265,15 +295,27 @@ def compared(texts: DataFrame, tied: DataFrame, width: int, similarity: float) -
 
 def tied_to_least(shared: DataFrame) -> DataFrame:
     """The windows of all but the smallest document of each signature, tied to one of that document."""
-    least = shared.groupBy("signature").agg(F.min("doc").alias("other_doc"))
-    first = shared.join(least, "signature").where("doc = other_doc").groupBy("signature", "other_doc").agg(F.min("at").alias("other_at"))
+    least = F.min(F.struct(F.col("doc").alias("other_doc"), F.col("at").alias("other_at")))
+    first = shared.groupBy("signature").agg(least.alias("least")).select("signature", "least.*")
     return shared.join(first, "signature").where("other_doc < doc")
 
 
 def uncovered(tied: DataFrame, found: DataFrame) -> DataFrame:
-    """The windows whose centre is in no passage found."""
-    spans = found.select(F.col("doc").alias("in_doc"), "start_word", "end_word").distinct()
-    return tied.select("signature", "doc", "at").join(spans, F.expr("doc = in_doc and at >= start_word and at < end_word"), "left_anti")
+    """The windows of ``tied`` that reach out of every passage found."""
+    spans = found.select(F.col("doc").alias("in_doc"), "start_word", (F.col("end_word") - SHINGLE + 1).alias("until")).distinct()
+    inside = F.expr("doc = in_doc and start >= start_word and end <= until")
+    return tied.select("signature", "doc", "at", "start", "end").join(spans, inside, "left_anti")
+
+
+def paired_windows(left: DataFrame, width: int) -> DataFrame:
+    """Windows keyed by their own signature and that of one of the next within ``width``, once for each of these."""
+    order = Window.partitionBy("doc").orderBy("at", "signature")
+    near = [
+        F.when(F.lead("at", i).over(order) - F.col("at") < width, F.xxhash64("signature", F.lead("signature", i).over(order)))
+        for i in range(1, NEIGHBOURS + 1)
+    ]
+    pairs = left.select("doc", "at", "start", "end", F.array_compact(F.array(*near)).alias("pairs"))
+    return pairs.select(F.explode("pairs").alias("signature"), "doc", "at", "start", "end")
 
 
 def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -285,13 +327,12 @@ def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity:
     Passages repeated within one document alone do not count.
     """
     width = words - SHINGLE + 1
-    shared = shared_windows(texts, common_run(width, similarity))
-    first = saved(compared(texts, tied_to_least(shared), width, similarity))
-    left = saved(uncovered(shared.where("doc > least"), first))
-    second = saved(compared(texts, tied_to_least(left), width, similarity))
-    left = uncovered(left, second)
-    others = shared.select("signature", F.col("doc").alias("other_doc"), F.col("at").alias("other_at"))
-    third = compared(texts, left.join(others, "signature").where("other_doc < doc"), width, similarity)
+    tied = saved(tied_to_least(shared_windows(texts, common_run(width, similarity))))
+    first = saved(compared(texts, tied, width, similarity))
+    tied = saved(tied_to_least(saved(uncovered(tied, first))))
+    second = saved(compared(texts, tied, width, similarity))
+    tied = tied_to_least(saved(paired_windows(uncovered(tied, second), width)))
+    third = compared(texts, tied, width, similarity)
     return first.unionByName(second).unionByName(third).distinct()
 
 

@@ -274,6 +274,23 @@ def test_compact_windows_equal_brute_force():
         assert list(zip(*(x.tolist() for x in passages.compact_windows(hashes, width)))) == expected
 
 
+@pytest.mark.parametrize("section", [1 << 20, 64])
+def test_a_common_run_has_one_signature_whatever_surrounds_it(section, monkeypatch):
+    monkeypatch.setattr(passages, "SECTION", section)
+    rng, run, words = random.Random(9), 21, passages.WordHashes()
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    for vocabulary in (10**9, 4):
+        common = [f"c{rng.randrange(vocabulary)}" for _ in range(run + passages.SHINGLE - 1)]
+        seen = []
+        for before, after in ((0, 0), (7, 90), (64, 3), (200, 200)):
+            found = passages.document_windows(" ".join(fresh(before) + common + fresh(after)), words, run)
+            inside = [(s, at - before) for s, at, start, end in zip(*(x.tolist() for x in found)) if start <= before and end >= before + run]
+            assert inside
+            seen.append(set(inside))
+        assert set.intersection(*seen)
+    assert [len(x) for x in passages.document_windows("too short", words, run)] == [0] * 4
+
+
 @pytest.mark.parametrize("length", [50, 55, 60, 70, 74, 120])
 def test_a_changed_word_hides_no_passage_wherever_it_is(length):
     words, width = passages.WordHashes(), 50 - passages.SHINGLE + 1
@@ -308,6 +325,32 @@ def test_an_earlier_part_of_a_passage_does_not_hide_later_copies(spark):
     assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == {(3 * i + 2, 3 * i + 1, 30, 90) for i in range(20)}
 
 
+def test_passages_that_overlap_are_found_in_both_documents(spark):
+    fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    texts = []
+    for i in range(20):
+        passage = fresh(f"same{i}", 66)
+        texts += [passage[:60] + fresh(f"a{i}", 40), fresh(f"b{i}", 20) + passage[14:] + fresh(f"c{i}", 9), fresh(f"d{i}", 30) + passage + fresh(f"e{i}", 30)]
+    rows = rows_of(spark, [" ".join(t) for t in texts])
+    found = {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in passages.document_passages(rows).collect()}
+    assert found == {x for i in range(20) for x in ((3 * i + 2, 3 * i, 30, 90), (3 * i + 2, 3 * i + 1, 44, 96))}
+
+
+def test_a_phrase_in_all_documents_hides_no_passage_and_ties_no_pairs(spark):
+    fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    phrase, texts = fresh("phrase", 30), []
+    for i in range(150):
+        before, after = fresh(f"b{i}", 15), fresh(f"c{i}", 15)
+        texts += [fresh(f"{side}{i}", 40) + before + phrase + after + fresh(f"{side}end{i}", 40) for side in "xy"]
+    found = passages.document_passages(rows_of(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == {(2 * i + 1, 2 * i, 40, 100) for i in range(150)}
+    # A passage that all documents share is found once or a few times in each, not once for every pair.
+    texts = [" ".join(fresh(f"x{i}", 30) + phrase + fresh("more", 40) + fresh(f"y{i}", 30)) for i in range(150)]
+    found = passages.document_passages(rows_of(spark, texts)).collect()
+    assert {r.doc_id for r in found} == set(range(1, 150)) and len(found) < 10 * 150
+    assert {(r.start_word, r.end_word) for r in found} == {(30, 100)}
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     random.seed(6)
     fresh = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
