@@ -16,11 +16,12 @@ windows of one signature in both, whatever stands around it, so that no passage
    shingles, and it counts if it is long enough and the Jaccard similarity is high enough.
 5. Windows that reach out of the passages found then, since the smallest document has only a part of
    what others share, are tied to the smallest among themselves, and what is left after that to the
-   smallest that has two of the windows near each other.
+   smallest that has both of two windows which together span a passage.
 
-Every step ties a window to one document at most, or to one for each window near it, so the work grows
-with the texts, however many of them share a phrase.  Shingles are five lower-cased words.  Hashes alone
-decide no passage; they only propose them.
+Every step ties a window, or a pair of them, to one document at most, so the work grows with the
+texts, however many of them share a phrase.  A passage can be missed only if it has a changed word and
+two smaller documents have just parts of it.  Shingles are five lower-cased words.  Hashes alone decide
+no passage; they only propose them.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ SHINGLE = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 SHIFT = 16
-# Windows after each one that it is paired with: as many as a passage of 50 words has.
-NEIGHBOURS = 6
+# Windows after each one that it may be paired with: more than 50 words have but by rare chance.
+NEIGHBOURS = 10
 # Odd numbers that turn one hash of a shingle into another, one for each hash function.
 FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SECTION = 1 << 20
@@ -308,13 +309,19 @@ def uncovered(tied: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def paired_windows(left: DataFrame, width: int) -> DataFrame:
-    """Windows keyed by their own signature and that of one of the next within ``width``, once for each of these."""
+    """Pairs of windows that span ``width`` shingles together, at the first one's place and keyed by both signatures.
+
+    Any ``width`` shingles in a row that two documents share have such a pair.  Windows of a shorter
+    phrase have none, so that a phrase in very many documents makes no rows.
+    """
     order = Window.partitionBy("doc").orderBy("at", "signature")
-    near = [
-        F.when(F.lead("at", i).over(order) - F.col("at") < width, F.xxhash64("signature", F.lead("signature", i).over(order)))
-        for i in range(1, NEIGHBOURS + 1)
-    ]
-    pairs = left.select("doc", "at", "start", "end", F.array_compact(F.array(*near)).alias("pairs"))
+
+    def pair(i: int) -> Column:
+        after = lambda name: F.lead(name, i).over(order)
+        spans = (after("end") - F.col("start") >= width) & (after("at") - F.col("at") < width)
+        return F.when(spans, F.xxhash64("signature", after("signature"), after("at") - F.col("at")))
+
+    pairs = left.select("doc", "at", "start", "end", F.array_compact(F.array(*map(pair, range(1, NEIGHBOURS + 1)))).alias("pairs"))
     return pairs.select(F.explode("pairs").alias("signature"), "doc", "at", "start", "end")
 
 

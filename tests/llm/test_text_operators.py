@@ -336,6 +336,17 @@ def test_passages_that_overlap_are_found_in_both_documents(spark):
     assert found == {x for i in range(20) for x in ((3 * i + 2, 3 * i, 30, 90), (3 * i + 2, 3 * i + 1, 44, 96))}
 
 
+def test_passages_are_found_where_two_earlier_documents_have_parts(spark):
+    fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    texts = []
+    for i in range(20):
+        passage = fresh(f"same{i}", 60)
+        parts = [passage[:40] + fresh(f"a{i}", 40), fresh(f"b{i}", 40) + passage[10:50], fresh(f"c{i}", 40) + passage[20:]]
+        texts += [*parts, fresh(f"d{i}", 20) + passage, fresh(f"e{i}", 30) + passage]
+    found = passages.document_passages(rows_of(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == {(5 * i + 4, 5 * i + 3, 30, 90) for i in range(20)}
+
+
 def test_a_phrase_in_all_documents_hides_no_passage_and_ties_no_pairs(spark):
     fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
     phrase, texts = fresh("phrase", 30), []
