@@ -19,9 +19,9 @@ windows of one signature in both, whatever stands around it, so that no passage
    smallest that has both of two windows which together span a passage.
 
 Every step ties a window, or a pair of them, to one document at most, so the work grows with the
-texts, however many of them share a phrase.  A passage can be missed only if it has a changed word and
-two smaller documents have just parts of it.  Shingles are five lower-cased words.  Hashes alone decide
-no passage; they only propose them.
+texts, however many of them share a phrase.  A passage can be missed only where smaller documents
+that have just parts of it come first in every try.  Shingles are five lower-cased words.  Hashes alone
+decide no passage; they only propose them.
 """
 
 from __future__ import annotations
