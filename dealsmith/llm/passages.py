@@ -15,13 +15,15 @@ windows of one signature in both, whatever stands around it, so that no passage
 4. The shingles of both sides are fetched and compared.  A passage begins and ends with common
    shingles, and it counts if it is long enough and the Jaccard similarity is high enough.
 5. Windows that reach out of the passages found then, since the smallest document has only a part of
-   what others share, are tied to the smallest among themselves, and what is left after that to the
-   smallest that has both of two windows which together span a passage.
-
-Every step ties a window, or a pair of them, to one document at most, so the work grows with the
-texts, however many of them share a phrase.  A passage can be missed only where smaller documents
-that have just parts of it come first in every try.  Shingles are five lower-cased words.  Hashes alone
-decide no passage; they only propose them.
+   what others share, are tied to the smallest among themselves.
+6. Whatever is left after that is looked up by a hash of all words of a passage, which ties it to the
+   smallest document that has the same words.
+
+Every step ties a window or stretch to one document at most, so the work grows with the texts, however
+many of them share a phrase.  The last step leaves out no passage that a smaller document has word for
+word.  One with a changed word can be missed where smaller documents that have just parts of it come
+first in steps 2 and 5.  Shingles are five lower-cased words.  Of hashes alone no passage is made; they
+only propose them.
 """
 
 from __future__ import annotations
@@ -43,8 +45,6 @@ SHINGLE = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 SHIFT = 16
-# Windows after each one that it may be paired with: more than 50 words have but by rare chance.
-NEIGHBOURS = 10
 # Odd numbers that turn one hash of a shingle into another, one for each hash function.
 FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SECTION = 1 << 20
@@ -65,10 +65,14 @@ class WordHashes(dict):
 
 def shingles(text: str, words: WordHashes) -> np.ndarray:
     """A hash of every five words in a row; none for shorter texts."""
-    hashes = np.fromiter(map(words.__getitem__, text.lower().split()), np.uint64)
-    n = max(len(hashes) - SHINGLE + 1, 0)
+    return in_a_row(np.fromiter(map(words.__getitem__, text.lower().split()), np.uint64), SHINGLE)
+
+
+def in_a_row(hashes: np.ndarray, count: int) -> np.ndarray:
+    """A hash of every ``count`` values in a row."""
+    n = max(len(hashes) - count + 1, 0)
     total = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
+    for i in range(count):
         total = (total ^ total >> np.uint64(31)) * GOLDEN + hashes[i : i + n]
     return (total ^ total >> np.uint64(32)) * GOLDEN
 
@@ -308,21 +312,45 @@ def uncovered(tied: DataFrame, found: DataFrame) -> DataFrame:
     return tied.select("signature", "doc", "at", "start", "end").join(spans, inside, "left_anti")
 
 
-def paired_windows(left: DataFrame, width: int) -> DataFrame:
-    """Pairs of windows that span ``width`` shingles together, at the first one's place and keyed by both signatures.
+def stretch_keys(batches: Iterator[pa.RecordBatch], width: int, run: int) -> Iterator[pa.RecordBatch]:
+    """A hash of every ``width`` shingles in a row that another document may have word for word.
 
-    Any ``width`` shingles in a row that two documents share have such a pair.  Windows of a shorter
-    phrase have none, so that a phrase in very many documents makes no rows.
+    All runs in such a stretch lie in ``shared`` windows.  It ``asks`` for a smaller document if one
+    of them lies in a window that is still ``open``.
     """
-    order = Window.partitionBy("doc").orderBy("at", "signature")
-
-    def pair(i: int) -> Column:
-        after = lambda name: F.lead(name, i).over(order)
-        spans = (after("end") - F.col("start") >= width) & (after("at") - F.col("at") < width)
-        return F.when(spans, F.xxhash64("signature", after("signature"), after("at") - F.col("at")))
-
-    pairs = left.select("doc", "at", "start", "end", F.array_compact(F.array(*map(pair, range(1, NEIGHBOURS + 1)))).alias("pairs"))
-    return pairs.select(F.explode("pairs").alias("signature"), "doc", "at", "start", "end")
+    words = WordHashes()
+    for batch in batches:
+        for doc, text, *found in zip(batch["doc"].to_pylist(), batch["text"], batch["shared"].to_pylist(), batch["open"].to_pylist()):
+            hashes = shingles(text.as_py(), words)
+            stretches = in_a_row(hashes, width)
+            runs = np.zeros((2, len(hashes) + 1), np.int64)
+            for marks, bounds in zip(runs, found):
+                before = None
+                for r in bounds or []:
+                    # Of equal windows in a row only the first and the last are there.
+                    start = before["start"] if before and before["signature"] == r["signature"] else r["start"]
+                    marks[start + 1 : r["end"] - run + 2] = 1
+                    before = r
+            total = np.cumsum(runs, axis=1)
+            shared, asks = total[:, width - run + 1 :][:, : len(stretches)] - total[:, : len(stretches)]
+            at = np.flatnonzero(shared == width - run + 1)
+            columns = [stretches[at].view(np.int64), np.full(len(at), doc, np.int64), at.astype(np.int32), asks[at] > 0]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "doc", "at", "asks"])
+
+
+def tied_word_for_word(texts: DataFrame, shared: DataFrame, left: DataFrame, width: int, run: int) -> DataFrame:
+    """The stretches in windows ``left``, tied to the smallest document that has them word for word.
+
+    Documents whose windows are all in passages found take part too, since others may share
+    stretches with them that lie across two of these passages.
+    """
+    bounds = F.sort_array(F.collect_set(F.struct("start", "end", "signature")))
+    docs = shared.join(left.select("signature").distinct(), "signature", "left_semi").select("doc").distinct()
+    windows = shared.join(docs, "doc", "left_semi").groupBy("doc").agg(bounds.alias("shared"))
+    windows = windows.join(left.groupBy("doc").agg(bounds.alias("open")), "doc", "left")
+    asked = texts.join(windows, "doc").select("doc", "text", "shared", "open")
+    keys = saved(asked.mapInArrow(lambda b: stretch_keys(b, width, run), "signature bigint, doc bigint, at int, asks boolean"))
+    return tied_to_least(keys).where("asks")
 
 
 def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -334,12 +362,14 @@ def repeated_passages(texts: DataFrame, words: int = PASSAGE_WORDS, similarity:
     Passages repeated within one document alone do not count.
     """
     width = words - SHINGLE + 1
-    tied = saved(tied_to_least(shared_windows(texts, common_run(width, similarity))))
+    run = common_run(width, similarity)
+    shared = shared_windows(texts, run)
+    tied = saved(tied_to_least(shared))
     first = saved(compared(texts, tied, width, similarity))
-    tied = saved(tied_to_least(saved(uncovered(tied, first))))
-    second = saved(compared(texts, tied, width, similarity))
-    tied = tied_to_least(saved(paired_windows(uncovered(tied, second), width)))
-    third = compared(texts, tied, width, similarity)
+    left = saved(uncovered(tied, first))
+    second = saved(compared(texts, tied_to_least(left), width, similarity))
+    left = saved(uncovered(left, second))
+    third = compared(texts, tied_word_for_word(texts, shared, left, width, run), width, similarity)
     return first.unionByName(second).unionByName(third).distinct()
 
 

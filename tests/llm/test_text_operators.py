@@ -347,6 +347,19 @@ def test_passages_are_found_where_two_earlier_documents_have_parts(spark):
     assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == {(5 * i + 4, 5 * i + 3, 30, 90) for i in range(20)}
 
 
+def test_no_number_of_earlier_parts_hides_a_passage(spark):
+    fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    texts, expected = [], set()
+    for i in range(12):
+        passage = fresh(f"same{i}", 60)
+        # Every 49 words of the passage stand in some earlier document, but no 50 do.
+        texts += [fresh(f"a{i}x{k}", 30) + passage[k : k + 49] + fresh(f"b{i}x{k}", 30) for k in random.Random(i).sample(range(12), 12)]
+        expected.add((len(texts) + 1, len(texts), 30, 90))
+        texts += [fresh(f"d{i}", 20) + passage + fresh(f"f{i}", 20), fresh(f"e{i}", 30) + passage + fresh(f"g{i}", 20)]
+    found = passages.document_passages(rows_of(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found} == expected
+
+
 def test_a_phrase_in_all_documents_hides_no_passage_and_ties_no_pairs(spark):
     fresh = lambda name, n: [f"{name}x{i}" for i in range(n)]
     phrase, texts = fresh("phrase", 30), []
