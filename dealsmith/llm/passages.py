@@ -31,9 +31,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +50,8 @@ SHIFT = 16
 # Odd numbers that turn one hash of a shingle into another, one for each hash function.
 FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SECTION = 1 << 20
+# Bytes of short texts or stretches that are worked on at once, fewer than a section has words.
+TOGETHER = 1 << 18
 TABLE_SIZE = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"\S+")
@@ -68,6 +72,38 @@ def shingles(text: str, words: WordHashes) -> np.ndarray:
     return in_a_row(np.fromiter(map(words.__getitem__, text.lower().split()), np.uint64), SHINGLE)
 
 
+def joined_shingles(texts: list[str], words: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """The ``shingles`` of texts one after another, a place for every word, and where each text begins.
+
+    ``begin`` also has the end of the last text.  Places with fewer than five words left hold zero,
+    which is smaller than any other hash and so keeps the windows of one text apart from the next.
+    """
+    parted = [text.lower().split() for text in texts]
+    begin = np.concatenate([[0], np.cumsum([len(p) for p in parted], dtype=np.int64)])
+    hashes = np.fromiter(map(words.__getitem__, chain.from_iterable(parted)), np.uint64, begin[-1])
+    joined = in_a_row(np.concatenate([hashes, np.zeros(SHINGLE - 1, np.uint64)]), SHINGLE)
+    joined[words_left(begin) < SHINGLE] = 0
+    return joined, begin
+
+
+def words_left(begin: np.ndarray) -> np.ndarray:
+    """How many words each text has from every place on."""
+    return np.repeat(begin[1:], np.diff(begin)) - np.arange(begin[-1])
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a part has few bytes in ``columns``, or one long row alone."""
+    for batch in batches:
+        first = size = 0
+        for i, added in enumerate(sum(pc.binary_length(batch[c]).to_numpy().astype(np.int64) for c in columns).tolist()):
+            if i > first and size + added > TOGETHER:
+                yield batch.slice(first, i - first)
+                first, size = i, 0
+            size += added
+        if batch.num_rows:
+            yield batch.slice(first)
+
+
 def in_a_row(hashes: np.ndarray, count: int) -> np.ndarray:
     """A hash of every ``count`` values in a row."""
     n = max(len(hashes) - count + 1, 0)
@@ -77,6 +113,18 @@ def in_a_row(hashes: np.ndarray, count: int) -> np.ndarray:
     return (total ^ total >> np.uint64(32)) * GOLDEN
 
 
+def long_stretches(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Like ``in_a_row`` for many values: hashes of stretches are joined to those of twice the length."""
+    size = 1
+    while size < count:
+        step = min(size, count - size)
+        first, second = hashes[:-step], hashes[step:]
+        hashes = (first ^ first >> np.uint64(31)) * GOLDEN + second
+        hashes = (hashes ^ hashes >> np.uint64(32)) * GOLDEN
+        size += step
+    return hashes
+
+
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` values in a row: block by block from both sides."""
     n = len(values) - width + 1
@@ -121,8 +169,8 @@ def common_run(width: int, similarity: float) -> int:
 def joint_windows(hashes: np.ndarray, run: int) -> tuple[np.ndarray, ...]:
     """``(signature, at, start, end)`` of the windows that all hash functions have in common.
 
-    Every ``run`` hashes in a row lie in one of them, between ``start`` and ``end``.  ``at`` is the
-    place of the smallest hash under the first function.
+    Every ``run`` hashes in a row without a zero lie in one of them, between ``start`` and ``end``.
+    ``at`` is the place of the smallest hash under the first function.
     """
     firsts, centres, values = [], [], []
     for factor in FUNCTIONS:
@@ -141,28 +189,36 @@ def joint_windows(hashes: np.ndarray, run: int) -> tuple[np.ndarray, ...]:
     signature = np.zeros(len(start), np.uint64)
     for i, centre, value in zip(inside, centres, values):
         signature = (signature ^ signature >> np.uint64(31)) * GOLDEN + value[i] + (centre[i] - at).astype(np.uint64)
-    return (signature ^ signature >> np.uint64(32)) * GOLDEN, at, start, end
+    # Zero is the smallest under every function.
+    kept = hashes[at] != 0
+    return ((signature ^ signature >> np.uint64(32)) * GOLDEN)[kept], at[kept], start[kept], end[kept]
 
 
 def document_windows(text: str, words: WordHashes, run: int) -> tuple[np.ndarray, ...]:
-    """``joint_windows`` of a text's shingles, section by section."""
-    hashes = shingles(text, words)
+    """``joint_windows`` of a text's shingles."""
+    signature, _, *bounds = text_windows([text], words, run)
+    return signature, *bounds
+
+
+def text_windows(texts: list[str], words: WordHashes, run: int) -> tuple[np.ndarray, ...]:
+    """``joint_windows`` of several texts, section by section, with the number of the text after the signature."""
+    hashes, begin = joined_shingles(texts, words)
     firsts = range(0, max(len(hashes) - run + 1, 1), SECTION - run + 1)
     parts = [(signature, at + i, start + i, end + i) for i in firsts for signature, at, start, end in [joint_windows(hashes[i : i + SECTION], run)]]
     signature, *bounds = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts))
     # Of one word over and over only the first and the last window: any match reaches one of them.
-    same = np.concatenate([[False], signature[1:] == signature[:-1], [False]])
+    text = np.searchsorted(begin, bounds[0], side="right") - 1
+    same = np.concatenate([[False], (signature[1:] == signature[:-1]) & (text[1:] == text[:-1]), [False]])
     kept = ~(same[:-1] & same[1:])[: len(signature)]
-    return signature[kept].view(np.int64), *(x[kept] for x in bounds)
+    return signature[kept].view(np.int64), text[kept], *((x - begin[text])[kept] for x in bounds)
 
 
 def windows(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
     words = WordHashes()
-    for batch in batches:
-        for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-            signature, *bounds = document_windows(text.as_py(), words, run)
-            columns = [pa.array(signature), pa.array(np.full(len(signature), doc, np.int64)), *(pa.array(x, pa.int32()) for x in bounds)]
-            yield pa.RecordBatch.from_arrays(columns, ["signature", "doc", "at", "start", "end"])
+    for batch in in_parts(batches, "text"):
+        signature, text, *bounds = text_windows(batch["text"].to_pylist(), words, run)
+        columns = [pa.array(signature), batch["doc"].take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in bounds)]
+        yield pa.RecordBatch.from_arrays(columns, ["signature", "doc", "at", "start", "end"])
 
 
 def shared_windows(texts: DataFrame, run: int) -> DataFrame:
@@ -204,48 +260,69 @@ def block_range(start: str, end: str, block: int = 64) -> Column:
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingle hashes in each range asked of a document."""
     words = WordHashes()
-    for batch in batches:
-        for doc, text, ranges in zip(batch["doc"].to_pylist(), batch["text"], batch["ranges"].to_pylist()):
-            hashes = opening_hashes(text.as_py(), words).astype("<u4")
-            cut = [hashes[r["low"] : r["high"]].tobytes() for r in ranges]
-            arrays = [pa.array([doc] * len(cut), pa.int64()), *(pa.array([r[k] for r in ranges], pa.int32()) for k in ("low", "high")), pa.array(cut, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc", "low", "high", "hashes"])
+    for batch in in_parts(batches, "text"):
+        joined, begin = joined_shingles(batch["text"].to_pylist(), words)
+        hashes = (joined >> np.uint64(32)).astype("<u4")
+        text, low, high = listed(batch["ranges"], "low", "high")
+        last = np.maximum(begin[text + 1] - SHINGLE + 1, begin[text])
+        bounds = (np.minimum(begin[text] + x, last).tolist() for x in (low, high))
+        cut = [hashes[start:end].tobytes() for start, end in zip(*bounds)]
+        arrays = [batch["doc"].take(pa.array(text)), pa.array(low), pa.array(high), pa.array(cut, pa.binary())]
+        yield pa.RecordBatch.from_arrays(arrays, ["doc", "low", "high", "hashes"])
+
+
+def listed(lists: pa.ListArray, *names: str) -> tuple[np.ndarray, ...]:
+    """The fields ``names`` of all structs in ``lists``, after the number of the list each is in."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    rows = lists.flatten()
+    return np.repeat(np.arange(len(lists)), sizes), *(rows.field(name).to_numpy() for name in names)
 
 
-def places(mine: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``mine`` are in ``other``, and where: of several places the one nearest to the usual offset."""
+def places(mine: np.ndarray, other: np.ndarray, begin: np.ndarray, other_begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``mine`` are in ``other``, and where those are: of several places the one nearest to the usual offset.
+
+    Both hold the sides of many pairs one after another, from ``begin`` and ``other_begin`` on.
+    """
     bits = np.uint64(32)
     known = np.sort((other.astype(np.uint64) << bits) + np.arange(len(other), dtype=np.uint64))
+    pair = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
 
-    def nearest(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wanted = (mine.astype(np.uint64) << bits) + np.clip(targets, 0, len(other)).astype(np.uint64)
-        after = np.searchsorted(known, wanted)
+    def nearest(index: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        wanted, low, high = mine[index], other_begin[pair[index]], other_begin[pair[index] + 1]
+        after = np.searchsorted(known, (wanted.astype(np.uint64) << bits) + np.clip(targets, low, high).astype(np.uint64))
         sides = [known[np.clip(after - i, 0, len(known) - 1)] for i in (0, 1)]
         at = [(x & np.uint64(0xFFFFFFFF)).astype(np.int64) for x in sides]
-        far = [np.where(x >> bits == mine, np.abs(y - targets), 1 << 40) for x, y in zip(sides, at)]
+        far = [np.where((x >> bits == wanted) & (y >= low) & (y < high), np.abs(y - targets), 1 << 40) for x, y in zip(sides, at)]
         return np.minimum(*far) < 1 << 40, np.where(far[0] < far[1], *at)
 
-    index = np.arange(len(mine))
-    shared, first = nearest(np.zeros(len(mine), np.int64))
-    _, last = nearest(np.full(len(mine), len(other)))
+    shared, where = nearest(np.arange(len(mine)), other_begin[pair])
+    index = np.flatnonzero(shared)
+    pair_of, first = pair[index], where[index]
     # Shingles that occur once there tell the offset for those after them.
-    sure = np.flatnonzero(shared & (first == last))
-    if not len(sure):
-        return shared, nearest(index)[1]
-    before = sure[np.maximum(np.searchsorted(sure, index, side="right") - 1, 0)]
-    return shared, nearest(index + first[before] - before)[1]
-
-
-def common_stretches(mine: np.ndarray, other: np.ndarray, width: int, similarity: float) -> Iterator[tuple[int, int, float]]:
+    sure = np.flatnonzero(first == nearest(index, other_begin[pair_of + 1])[1])
+    before = np.searchsorted(sure, np.arange(len(index)), side="right") - 1
+    before = np.maximum(before, np.searchsorted(pair_of[sure], pair_of))
+    before = np.append(sure, -1)[before]
+    told = (before >= 0) & (pair_of[before] == pair_of)
+    offset = np.where(told, first[before] - index[before], other_begin[pair_of] - begin[pair_of])
+    where[index] = nearest(index, index + offset)[1]
+    return shared, where
+
+
+def common_stretches(
+    mine: np.ndarray, other: np.ndarray, width: int, similarity: float, begin: np.ndarray | None = None, other_begin: np.ndarray | None = None
+) -> Iterator[tuple[int, int, float]]:
     """``(start, end, likeness)`` of the stretches of ``mine`` that ``other`` has nearly alike.
 
     Every ``width`` shingles in a row that begin and end with shared ones and are similar enough make
     a passage, wherever the change in them is.  Overlapping ones are joined as long as the whole
-    stays similar enough; what goes beyond that is in a further stretch, which may overlap.
+    stays similar enough; what goes beyond that is in a further stretch, which may overlap.  Many
+    pairs can stand in ``mine`` and ``other`` one after another, as for ``places``.
     """
-    if len(mine) < width:
+    if len(mine) < width or not len(other):
         return
-    shared, where = places(mine, other)
+    begin, other_begin = (np.array([0, len(x)]) if b is None else b for x, b in ((mine, begin), (other, other_begin)))
+    shared, where = places(mine, other, begin, other_begin)
     total = np.concatenate([[0], np.cumsum(shared)])
 
     def alike(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -254,33 +331,39 @@ def common_stretches(mine: np.ndarray, other: np.ndarray, width: int, similarity
         common = np.minimum(total[end] - total[start], theirs)
         return common / (end - start + theirs - common)
 
+    last = np.repeat(begin[1:], np.diff(begin)) - width
     starts = np.flatnonzero(shared[: len(mine) - width + 1] & shared[width - 1 :])
+    starts = starts[starts <= last[starts]]
     starts = starts[alike(starts, starts + width) >= similarity]
     # Word for word the same text around both ends belongs to the passage too.
-    turns = np.flatnonzero(~(shared[1:] & shared[:-1] & (np.diff(where) == 1))) + 1
-    turns = np.concatenate([[0], turns, [len(mine)]])
-    for group in np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1):
+    turned = np.concatenate([[True], ~(shared[1:] & shared[:-1] & (np.diff(where) == 1)), [True]])
+    turned[begin] = True
+    turns = np.flatnonzero(turned)
+    apart = (np.diff(starts) > width) | (np.diff(last[starts]) != 0)
+    for group in np.split(starts, np.flatnonzero(apart) + 1):
         while len(group):
             start = turns[np.searchsorted(turns, group[0], side="right") - 1]
             ends = turns[np.searchsorted(turns, group + width)]
             likeness = alike(start, ends)
-            last = max(np.flatnonzero(likeness >= similarity), default=0)
-            yield int(start), int(ends[last]), float(likeness[last])
-            group = group[group + width > ends[last]]
+            best = max(np.flatnonzero(likeness >= similarity), default=0)
+            yield int(start), int(ends[best]), float(likeness[best])
+            group = group[group + width > ends[best]]
 
 
 def verify(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            mine, other = (np.frombuffer(row[k], "<u4") for k in ("hashes", "other_hashes"))
-            if len(mine) and len(other):
-                for start, end, likeness in common_stretches(mine, other, width, similarity):
-                    # Shingles reach four words beyond their last position.
-                    rows.append((row["doc"], row["low"] + start, row["low"] + end + SHINGLE - 1, row["other_doc"], likeness, int(mine[start])))
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64())
-        names = ["doc", "start_word", "end_word", "other_doc", "similarity", "opening"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
+    names = ["doc", "start_word", "end_word", "other_doc", "similarity", "opening"]
+    for batch in in_parts(batches, "hashes", "other_hashes"):
+        sides = [batch[k].to_pylist() for k in ("hashes", "other_hashes")]
+        mine, other = (np.frombuffer(b"".join(side), "<u4") for side in sides)
+        begin, other_begin = (np.concatenate([[0], np.cumsum([len(x) // 4 for x in side])]) for side in sides)
+        found = list(common_stretches(mine, other, width, similarity, begin, other_begin))
+        start, end, likeness = (np.array(x, t) for x, t in zip(zip(*found) if found else [[]] * 3, (np.int64, np.int64, np.float64)))
+        pair = np.searchsorted(begin, start, side="right") - 1
+        moved = batch["low"].to_numpy()[pair] - begin[pair]
+        doc, other_doc = (batch[k].take(pa.array(pair)) for k in ("doc", "other_doc"))
+        # Shingles reach four words beyond their last position.
+        spans = (pa.array((x + moved).astype(np.int32)) for x in (start, end + SHINGLE - 1))
+        yield pa.RecordBatch.from_arrays([doc, *spans, other_doc, pa.array(likeness), pa.array(mine[start].astype(np.int64))], names)
 
 
 def compared(texts: DataFrame, tied: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -312,30 +395,35 @@ def uncovered(tied: DataFrame, found: DataFrame) -> DataFrame:
     return tied.select("signature", "doc", "at", "start", "end").join(spans, inside, "left_anti")
 
 
+def runs_inside(windows: pa.ListArray, begin: np.ndarray, run: int) -> np.ndarray:
+    """How many runs before each place of the joined texts lie in ``windows``."""
+    text, signature, start, end = listed(windows, "signature", "start", "end")
+    # Of equal windows in a row only the first and the last are there.
+    same = np.flatnonzero((signature[1:] == signature[:-1]) & (text[1:] == text[:-1])) + 1
+    first = start.copy()
+    first[same] = start[same - 1]
+    edges = (np.minimum(begin[text] + x, begin[text + 1]) for x in (first, end - run + 1))
+    opened, closed = (np.bincount(x, minlength=begin[-1] + 1) for x in edges)
+    return np.concatenate([[0], np.cumsum(np.cumsum(opened - closed) > 0)])
+
+
 def stretch_keys(batches: Iterator[pa.RecordBatch], width: int, run: int) -> Iterator[pa.RecordBatch]:
     """A hash of every ``width`` shingles in a row that another document may have word for word.
 
     All runs in such a stretch lie in ``shared`` windows.  It ``asks`` for a smaller document if one
     of them lies in a window that is still ``open``.
     """
-    words = WordHashes()
-    for batch in batches:
-        for doc, text, *found in zip(batch["doc"].to_pylist(), batch["text"], batch["shared"].to_pylist(), batch["open"].to_pylist()):
-            hashes = shingles(text.as_py(), words)
-            stretches = in_a_row(hashes, width)
-            runs = np.zeros((2, len(hashes) + 1), np.int64)
-            for marks, bounds in zip(runs, found):
-                before = None
-                for r in bounds or []:
-                    # Of equal windows in a row only the first and the last are there.
-                    start = before["start"] if before and before["signature"] == r["signature"] else r["start"]
-                    marks[start + 1 : r["end"] - run + 2] = 1
-                    before = r
-            total = np.cumsum(runs, axis=1)
-            shared, asks = total[:, width - run + 1 :][:, : len(stretches)] - total[:, : len(stretches)]
-            at = np.flatnonzero(shared == width - run + 1)
-            columns = [stretches[at].view(np.int64), np.full(len(at), doc, np.int64), at.astype(np.int32), asks[at] > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "doc", "at", "asks"])
+    words, runs = WordHashes(), width - run + 1
+    for batch in in_parts(batches, "text"):
+        hashes, begin = joined_shingles(batch["text"].to_pylist(), words)
+        stretches = long_stretches(hashes, width)
+        before = (runs_inside(batch[name], begin, run) for name in ("shared", "open"))
+        shared, asks = (x[runs:][: len(stretches)] - x[: len(stretches)] for x in before)
+        whole = words_left(begin)[: len(stretches)] >= width + SHINGLE - 1
+        at = np.flatnonzero(whole & (shared == runs))
+        text = np.searchsorted(begin, at, side="right") - 1
+        columns = [pa.array(stretches[at].view(np.int64)), batch["doc"].take(pa.array(text)), pa.array((at - begin[text]).astype(np.int32)), pa.array(asks[at] > 0)]
+        yield pa.RecordBatch.from_arrays(columns, ["signature", "doc", "at", "asks"])
 
 
 def tied_word_for_word(texts: DataFrame, shared: DataFrame, left: DataFrame, width: int, run: int) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -291,6 +292,29 @@ def test_a_common_run_has_one_signature_whatever_surrounds_it(section, monkeypat
     assert [len(x) for x in passages.document_windows("too short", words, run)] == [0] * 4
 
 
+def test_short_texts_are_searched_together_with_the_windows_and_passages_of_each(monkeypatch):
+    rng, run, width, calls = random.Random(12), 21, 46, []
+    count = lambda name, real: monkeypatch.setattr(passages, name, lambda *a: calls.append(name) or real(*a))
+    passage = [f"same{i}" for i in range(60)]
+    texts = ["", " ", "one two", "a b c d e", "x " * 90, *(" ".join(rng.choice("abcd") for _ in range(rng.randrange(150))) for _ in range(200))]
+    texts += [" ".join([f"w{rng.randrange(10**9)}" for _ in range(rng.randrange(40))] + passage[rng.randrange(9) :]) for _ in range(200)]
+    expected = [(i, *row) for i, t in enumerate(texts) for row in zip(*(x.tolist() for x in passages.document_windows(t, passages.WordHashes(), run)))]
+    hashes = [passages.opening_hashes(t, passages.WordHashes()).astype("<u4") for t in texts]
+    pairs = [(i, rng.randrange(len(texts))) for i in range(len(texts))] + [(i, i - 1) for i in range(206, len(texts))]
+    alike = [(i, s, e + passages.SHINGLE - 1, j, x) for i, j in pairs for s, e, x in passages.common_stretches(hashes[i], hashes[j], width, 0.8)]
+
+    count("joint_windows", passages.joint_windows)
+    count("places", passages.places)
+    batch = pa.RecordBatch.from_pydict({"doc": range(len(texts)), "text": texts})
+    found = [tuple(r.values()) for b in passages.windows(iter([batch]), run) for r in b.select(["doc", "signature", "at", "start", "end"]).to_pylist()]
+    assert found == expected and len(alike) > 200
+    sides = {"hashes": [hashes[i].tobytes() for i, _ in pairs], "other_hashes": [hashes[j].tobytes() for _, j in pairs]}
+    batch = pa.RecordBatch.from_pydict({"doc": [i for i, _ in pairs], "other_doc": [j for _, j in pairs], "low": [0] * len(pairs), **sides})
+    found = [tuple(r.values())[:5] for b in passages.verify(iter([batch]), width, 0.8) for r in b.to_pylist()]
+    assert found == alike
+    assert len(calls) < 10
+
+
 @pytest.mark.parametrize("length", [50, 55, 60, 70, 74, 120])
 def test_a_changed_word_hides_no_passage_wherever_it_is(length):
     words, width = passages.WordHashes(), 50 - passages.SHINGLE + 1
