@@ -52,19 +52,14 @@ FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SECTION = 1 << 20
 # Bytes of short texts or stretches that are worked on at once, fewer than a section has words.
 TOGETHER = 1 << 18
-TABLE_SIZE = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"\S+")
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once while the table has room."""
+class WordHashes:
+    """64-bit hashes of words, computed anew each time: that is faster than to look them up in a large table."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= TABLE_SIZE:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+    __getitem__ = staticmethod(xxhash.xxh64_intdigest)
 
 
 def shingles(text: str, words: WordHashes) -> np.ndarray:
